@@ -154,8 +154,14 @@ def _train_group(table: pa.Table, model_bc, seed: int, epoch: int, batch_size: i
             "weight": pa.array(weights, pa.int64()),
         }
     )
-    for b in out.to_batches(max_chunksize=4096):
-        yield pa.Table.from_batches([b])
+    return out
+
+
+def _group_trainer(model_bc, seed: int, epoch: int, batch_size: int, lr: float):
+    def run(table: pa.Table) -> pa.Table:
+        return _train_group(table, model_bc, seed, epoch, batch_size, lr)
+
+    return run
 
 
 def train(
@@ -193,7 +199,7 @@ def train(
     for epoch in range(first_epoch, epochs + 1):
         bc = sc.broadcast(model)
         deltas = sharded.groupBy("shard").applyInArrow(
-            lambda t, bc=bc, epoch=epoch: _train_group(t, bc, seed, epoch, batch_size, lr), DELTA_SCHEMA
+            _group_trainer(bc, seed, epoch, batch_size, lr), DELTA_SCHEMA
         )
         width = F.size(F.first("values"))
         combined = deltas.groupBy("tensor", "row").agg(

@@ -569,3 +569,33 @@ def train_evaluator_resume(
     state_dir = f"{new_work_dir(spark, 'train-state')}"
     T.train_with_state(spark, examples, state_dir, hidden=hidden, epochs=stop_after, seed=seed)
     return T.train_with_state(spark, examples, state_dir, hidden=hidden, epochs=epochs, seed=seed)
+
+
+# ---------------------------------------------------------------------- streaming
+
+
+def stream_collect_games(spark: SparkSession, root: str) -> DataFrame:
+    from boardstats.streaming import ingest
+
+    ensure_checkpoint_dir(spark)
+    work = new_work_dir(spark, "stream-games")
+    ingest.run_collect_games(spark, root, root, work)
+    return ingest.games_table(spark, work)
+
+
+def stream_position_stats(spark: SparkSession, root: str) -> DataFrame:
+    from boardstats.streaming import ingest
+
+    ensure_checkpoint_dir(spark)
+    work = new_work_dir(spark, "stream-positions")
+    ingest.run_position_stats(spark, root, root, work)
+    return ingest.position_table(spark, work)
+
+
+def stream_monthly_stats(spark: SparkSession, root: str, titles: Iterable[str] | None = ("GM",)) -> DataFrame:
+    from boardstats.streaming import ingest
+
+    ensure_checkpoint_dir(spark)
+    work = new_work_dir(spark, "stream-monthly")
+    stats_path = ingest.run_monthly_stats(spark, root, root, work, titles)
+    return spark.read.parquet(stats_path).select("year", "month", "position", "total", "result")
