@@ -26,11 +26,15 @@ def dedup_games(games: DataFrame) -> DataFrame:
 def first_copy_per_uuid(entries: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Each uuid once, taken from its copy with the smallest (fetch_id, entry_no).
 
-    A min over a struct is a mergeable aggregate, so a uuid with many copies
-    is reduced map-side before the shuffle.
+    A uuid has only a few copies (archives of its two players and refetches),
+    so hashing on uuid cannot skew; the explicit partition count keeps the
+    replay that usually follows spread over every core.
     """
+    from boardstats.session import task_partitions
+
     pick = F.min(F.struct("fetch_id", "entry_no", "pgn", *extra)).alias("c")
-    return entries.groupBy("uuid").agg(pick).select("uuid", "c.*")
+    n = task_partitions(entries.sparkSession)
+    return entries.repartition(n, "uuid").groupBy("uuid").agg(pick).select("uuid", "c.*")
 
 
 def duplicate_games(rated: DataFrame) -> DataFrame:

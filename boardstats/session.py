@@ -58,3 +58,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     path = f"{shared_root(spark)}/boardstats-checkpoints"
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def task_partitions(spark: SparkSession) -> int:
+    """Partition count for CPU-heavy stages: the shuffle setting, at least one per core.
+
+    Adaptive execution coalesces shuffle partitions by bytes, which would put
+    a whole month of (small) PGN rows into a few tasks before the replay; an
+    explicit `repartition(n, key)` is kept at n.
+    """
+    try:
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except ValueError:  # a non-numeric setting such as "auto"
+        configured = 0
+    return max(configured, spark.sparkContext.defaultParallelism)

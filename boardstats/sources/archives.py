@@ -104,8 +104,13 @@ def parsed_entries(spark: SparkSession, root: str) -> DataFrame:
         F.when(is_object, rated).alias("rated"),
         F.when(is_object, end_time).alias("end_time"),
     )
-    # Rows landed twice are identical, so any copy of a key will do.
-    return out.dropDuplicates(["fetch_id", "entry_no"])
+    # Rows landed twice are identical, so any copy of a key will do. Hashing on
+    # the key first makes the dedup reuse that partitioning and keeps enough
+    # tasks for the Python stages downstream.
+    from boardstats.session import task_partitions
+
+    n = task_partitions(spark)
+    return out.repartition(n, "fetch_id", "entry_no").dropDuplicates(["fetch_id", "entry_no"])
 
 
 def rated_filter() -> Column:
