@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One rank of a placement: pieces (optionally marked promoted with ~) and digits.
@@ -62,28 +62,41 @@ def _king_square(board: Column, king: str) -> Column:
     return F.when(hit > 0, F.lit(64) - hit).otherwise(F.lit(-1))
 
 
-def halfkp_columns(position: Column) -> list[Column]:
-    """white_indices and black_indices of a position, as array<int> columns.
+def with_halfkp(df: DataFrame, position: str = "position") -> DataFrame:
+    """Adds white_indices and black_indices (array<int>) for the `position` column.
 
     index = king * 640 + (type * 2 + opp) * 64 + rel with type P0 N1 B2 R3 Q4,
     opp 1 for the other side's pieces, rel the square for White and
     square XOR 56 for Black; Black's king square is not mirrored.
+
+    The 64-square board, the occupied squares and both king squares are
+    projected once as columns, so the array lambdas only read them.
     """
-    board = board64(position)
-    squares = F.sequence(F.lit(0), F.lit(63))
-    occupied = F.filter(squares, lambda s: F.substring(board, s + 1, 1).isin(*"PNBRQpnbrq"))
+    board = F.col("_hk_board")
+    staged = df.withColumn("_hk_board", board64(F.col(position)))
+    staged = staged.withColumns(
+        {
+            "_hk_squares": F.filter(
+                F.sequence(F.lit(0), F.lit(63)), lambda s: F.substring(board, s + 1, 1).isin(*"PNBRQpnbrq")
+            ),
+            "_hk_white_king": _king_square(board, "K"),
+            "_hk_black_king": _king_square(board, "k"),
+        }
+    )
 
     def side(king: str, order: str, mirror: int) -> Column:
-        k = _king_square(board, king)
+        k = F.col(king)
         idx = F.transform(
-            occupied,
+            F.col("_hk_squares"),
             lambda s: (
                 k * 640 + (F.instr(F.lit(order), F.substring(board, s + 1, 1)) - 1) * 64 + s.bitwiseXOR(F.lit(mirror))
             ).cast("int"),
         )
         return F.when(k >= 0, idx).otherwise(F.array().cast("array<int>"))
 
-    return [
-        side("K", "PpNnBbRrQq", 0).alias("white_indices"),
-        side("k", "pPnNbBrRqQ", 56).alias("black_indices"),
-    ]
+    return staged.withColumns(
+        {
+            "white_indices": side("_hk_white_king", "PpNnBbRrQq", 0),
+            "black_indices": side("_hk_black_king", "pPnNbBrRqQ", 56),
+        }
+    ).drop("_hk_board", "_hk_squares", "_hk_white_king", "_hk_black_king")

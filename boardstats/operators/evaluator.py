@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from boardstats.functions.fen import halfkp_columns, is_valid_fen
+from boardstats.functions.fen import is_valid_fen, with_halfkp
 from boardstats.operators import evaluator_kernels as K
 
 MAX_MODEL_BYTES = 1 << 30
@@ -30,7 +30,7 @@ MAX_MODEL_BYTES = 1 << 30
 
 def halfkp_features(df: DataFrame) -> DataFrame:
     """Adds white_indices and black_indices to rows whose position is valid FEN."""
-    return df.where(is_valid_fen(F.col("position"))).select("*", *halfkp_columns(F.col("position")))
+    return with_halfkp(df.where(is_valid_fen(F.col("position"))))
 
 
 def trainable_rows(features: DataFrame) -> DataFrame:

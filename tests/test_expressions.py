@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from boardstats.functions.fen import halfkp_columns, is_valid_fen, position_key
+from boardstats.functions.fen import is_valid_fen, position_key, with_halfkp
 from boardstats.functions.tags import headers, outcome, tag
 from boardstats.operators.evaluator import parse_result_text
 
@@ -56,7 +56,7 @@ def test_fen_syntax(spark):
 
 def test_halfkp_start_position(spark):
     df = spark.createDataFrame([(START,)], "position string")
-    row = df.select(*halfkp_columns(F.col("position"))).first()
+    row = with_halfkp(df).first()
     assert len(row.white_indices) == 30 and len(row.black_indices) == 30
     assert row.white_indices[:3] == [2944, 2689, 2818]
     assert row.black_indices[:3] == [38904, 38649, 38778]
@@ -64,7 +64,7 @@ def test_halfkp_start_position(spark):
 
 def test_halfkp_missing_king_and_bare_kings(spark):
     df = spark.createDataFrame([("8/8/8/8/8/8/8/4K2R w - -",), ("4k3/8/8/8/8/8/8/4K3 w - -",)], "position string")
-    rows = df.select(*halfkp_columns(F.col("position"))).collect()
+    rows = with_halfkp(df).collect()
     assert rows[0].white_indices == [4 * 640 + 3 * 2 * 64 + 7] and rows[0].black_indices == []
     assert rows[1].white_indices == [] and rows[1].black_indices == []
 
