@@ -61,13 +61,18 @@ def load_weights(weights: DataFrame) -> dict[str, np.ndarray]:
     if missing:
         raise ValueError(f"weights lack tensors {missing}")
     model = {name: np.zeros(dims[name], dtype=np.float32) for name in K.TENSORS}
-    table = weights.select("tensor", "row", "values").toArrow()
-    names = table.column("tensor").to_pylist()
-    rows = table.column("row").to_pylist()
-    values = table.column("values").to_pylist()
-    for name, row, vals in zip(names, rows, values):
-        if name in model:
-            model[name][row] = np.asarray(vals, dtype=np.float32)
+    # Fetch in row ranges so neither JVM nor Python holds the whole table twice.
+    step = 8192
+    for name in K.TENSORS:
+        for lo in range(0, dims[name][0], step):
+            part = weights.where(
+                (F.col("tensor") == name) & (F.col("row") >= lo) & (F.col("row") < lo + step)
+            ).select("row", "values").toArrow()
+            rows = np.asarray(part.column("row").to_numpy(), dtype=np.int64)
+            values = part.column("values").combine_chunks()
+            if len(rows):
+                flat = np.asarray(values.flatten().to_numpy(zero_copy_only=False), dtype=np.float32)
+                model[name][rows] = flat.reshape(len(rows), dims[name][1])
     for bias in ("mlp.0.bias", "mlp.2.bias", "mlp.4.bias"):
         model[bias] = model[bias].reshape(-1)
     return model
@@ -247,22 +252,38 @@ WEIGHTS_SCHEMA = T.StructType(
 )
 
 
-def save_weights(spark: SparkSession, model: dict[str, np.ndarray], path: str) -> None:
-    """Write the model as a (tensor, row, values) Parquet table, overwriting."""
-    frames = []
-    for name in K.TENSORS:
-        arr = model[name]
-        arr2 = arr.reshape(1, -1) if arr.ndim == 1 else arr
-        frames.append(
-            pa.table(
-                {
-                    "tensor": pa.array([name] * arr2.shape[0], pa.string()),
-                    "row": pa.array(np.arange(arr2.shape[0], dtype=np.int32)),
-                    "values": pa.FixedSizeListArray.from_arrays(pa.array(arr2.reshape(-1).astype(np.float32)), arr2.shape[1]).cast(
-                        pa.list_(pa.float32())
-                    ),
-                }
-            )
+def _weight_rows(batches, model_bc):
+    model = model_bc.value
+    for batch in batches:
+        names = batch.column("tensor").to_pylist()
+        rows = batch.column("row").to_numpy()
+        vals = []
+        for name, r in zip(names, rows):
+            arr = model[name]
+            vals.append(arr if arr.ndim == 1 else arr[int(r)])
+        flat = np.concatenate(vals).astype(np.float32) if vals else np.zeros(0, np.float32)
+        offsets = np.concatenate([[0], np.cumsum([len(v) for v in vals])]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("tensor"), batch.column("row"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
+            names=["tensor", "row", "values"],
         )
-    table = pa.concat_tables(frames)
-    spark.createDataFrame(table).write.mode("overwrite").parquet(path)
+
+
+def save_weights(spark: SparkSession, model: dict[str, np.ndarray], path: str) -> None:
+    """Write the model as a (tensor, row, values) Parquet table, overwriting.
+
+    The model is broadcast and the rows are cut out of it by tasks, so the
+    driver never builds the table itself.
+    """
+    from boardstats.session import ship_helpers
+
+    ship_helpers()
+    bc = spark.sparkContext.broadcast(model)
+    counts = [(name, model[name].shape[0] if model[name].ndim == 2 else 1) for name in K.TENSORS]
+    index = spark.createDataFrame(counts, "tensor string, n int").select(
+        "tensor", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("row")
+    )
+    parts = max(1, sum(n for _, n in counts) // 8192)
+    rows = index.repartition(parts).mapInArrow(lambda it: _weight_rows(it, bc), WEIGHTS_SCHEMA)
+    rows.write.mode("overwrite").parquet(path)
+    bc.unpersist()
