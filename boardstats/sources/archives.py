@@ -76,14 +76,19 @@ def fetches(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "archive_fetches")
 
 
-def parsed_entries(spark: SparkSession, root: str) -> DataFrame:
+def parsed_entries(spark: SparkSession, root: str, fetch_subset: DataFrame | None = None) -> DataFrame:
     """Archive entries once per (fetch_id, entry_no), with their fetch and parsed game.
 
     Columns: fetch_id, entry_no, username (the fetch's), year, month, status,
     fetched_at, is_object, uuid, pgn, rated, end_time.
+
+    `fetch_subset` (rows of archive_fetches) restricts the entries before any
+    JSON is parsed: the small fetch side is filtered first and the join keeps
+    only its entries (Spark may also push a runtime filter into the scan).
     """
     entries = read_table(spark, root, "archive_entries").select("fetch_id", "entry_no", "game")
-    fetch = fetches(spark, root).select("fetch_id", "username", "year", "month", "status", "fetched_at")
+    chosen = fetch_subset if fetch_subset is not None else fetches(spark, root)
+    fetch = chosen.select("fetch_id", "username", "year", "month", "status", "fetched_at")
     parsed = entries.join(fetch, "fetch_id").withColumn("j", parse_game(F.col("game")))
     is_object = F.col("j").isNotNull() & F.col("j._corrupt_record").isNull()
     rated = F.when(
@@ -146,10 +151,10 @@ def archive_games(
     chosen = check_titles(titles)
     if roster is None:
         roster = roster_names(read_table(spark, root, "roster_pages"), chosen).select("username")
-    month_entries = parsed_entries(spark, root).where(
+    month_fetches = fetches(spark, root).where(
         (F.col("year") == year) & (F.col("month") == month) & (F.col("status") == 200)
-    )
-    return month_entries.join(roster.select("username"), "username", "left_semi")
+    ).join(roster.select("username"), "username", "left_semi")
+    return parsed_entries(spark, root, fetch_subset=month_fetches)
 
 
 def archive_games_columns(df: DataFrame) -> DataFrame:
