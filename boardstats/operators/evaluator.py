@@ -78,33 +78,55 @@ def load_weights(weights: DataFrame) -> dict[str, np.ndarray]:
     return model
 
 
-def score(spark: SparkSession, features: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
-    """(example_id, prediction) for every feature row, scored with one broadcast model."""
+def score(
+    spark: SparkSession, features: DataFrame, model: dict[str, np.ndarray], keep: tuple[str, ...] = ("example_id",)
+) -> DataFrame:
+    """`keep` columns plus `prediction` for every feature row, scored with one broadcast model.
+
+    Passing the columns a caller needs through the scoring task avoids
+    joining predictions back to their rows.
+    """
     from boardstats.session import ship_helpers
 
     ship_helpers()
     bc = spark.sparkContext.broadcast(model)
-    schema = T.StructType([T.StructField("example_id", T.LongType()), T.StructField("prediction", T.DoubleType())])
-    return features.select("example_id", "white_indices", "black_indices").mapInArrow(
-        lambda it: K.score_batches(it, bc), schema
-    )
+    keep = list(keep)
+    source = features.select(*keep, "white_indices", "black_indices")
+    schema = T.StructType([source.schema[c] for c in keep] + [T.StructField("prediction", T.DoubleType())])
+    return source.mapInArrow(lambda it: K.score_batches(it, bc, keep), schema)
 
 
-def error_metrics(labelled: DataFrame, predictions: DataFrame, keys: tuple[str, ...] = ("split",)) -> DataFrame:
-    """n, bad_rows, mse and mae per key; good rows have a valid position and finite result."""
-    joined = labelled.join(predictions, "example_id", "left")
-    good = (
-        is_valid_fen(F.col("position"))
-        & F.col("result").isNotNull()
-        & ~F.isnan("result")
-        & F.col("prediction").isNotNull()
-    )
-    err = F.when(good, F.col("prediction") - F.col("result"))
-    return joined.groupBy(*keys).agg(
+def error_metrics(
+    spark: SparkSession, labelled: DataFrame, model: dict[str, np.ndarray], keys: tuple[str, ...] = ("split",)
+) -> DataFrame:
+    """n, bad_rows, mse and mae per key; good rows have a valid position and finite result.
+
+    Valid rows are scored with their key and label passed through; invalid
+    rows are only counted. The two per-key aggregates are then joined, so no
+    row-level join is needed.
+    """
+    valid = is_valid_fen(F.col("position"))
+    scored = score(spark, with_halfkp(labelled.where(valid)), model, keep=(*keys, "result"))
+    finite = F.col("result").isNotNull() & ~F.isnan("result")
+    err = F.when(finite, F.col("prediction") - F.col("result"))
+    scored_agg = scored.groupBy(*keys).agg(
         F.count(err).alias("n"),
-        F.count_if(~good).alias("bad_rows"),
-        F.avg(err * err).alias("mse"),
-        F.avg(F.abs(err)).alias("mae"),
+        F.count_if(~finite).alias("bad_scored"),
+        F.sum(err * err).alias("sse"),
+        F.sum(F.abs(err)).alias("sae"),
+    )
+    invalid_agg = labelled.where(~valid).groupBy(*keys).agg(F.count(F.lit(1)).alias("bad_invalid"))
+    if keys:
+        both = scored_agg.join(invalid_agg, list(keys), "full")
+    else:
+        both = scored_agg.crossJoin(invalid_agg)
+    n = F.coalesce(F.col("n"), F.lit(0))
+    return both.select(
+        *keys,
+        n.alias("n"),
+        (F.coalesce(F.col("bad_scored"), F.lit(0)) + F.coalesce(F.col("bad_invalid"), F.lit(0))).alias("bad_rows"),
+        F.when(n > 0, F.col("sse") / n).alias("mse"),
+        F.when(n > 0, F.col("sae") / n).alias("mae"),
     )
 
 

@@ -54,12 +54,13 @@ def forward(model: dict[str, np.ndarray], white: pa.Array, black: pa.Array) -> n
     return (h2 @ model["mlp.4.weight"].T.astype(np.float64) + model["mlp.4.bias"])[:, 0]
 
 
-def score_batches(batches: Iterator[pa.RecordBatch], model_bc) -> Iterator[pa.RecordBatch]:
+def score_batches(batches: Iterator[pa.RecordBatch], model_bc, keep: list[str]) -> Iterator[pa.RecordBatch]:
+    """Pass `keep` columns through and add the prediction of each row."""
     model = model_bc.value
     for batch in batches:
         pred = forward(model, batch.column("white_indices"), batch.column("black_indices"))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("example_id"), pa.array(pred, type=pa.float64())], names=["example_id", "prediction"]
+            [batch.column(c) for c in keep] + [pa.array(pred, type=pa.float64())], names=list(keep) + ["prediction"]
         )
 
 
@@ -87,7 +88,7 @@ class Adam:
     """Adam with lazy (touched rows only) updates for the embedding tables."""
 
     def __init__(self, model: dict[str, np.ndarray], lr: float = 1e-3, b1: float = 0.9, b2: float = 0.999,
-                 eps: float = 1e-8, state: dict | None = None) -> None:
+                 eps: float = 1e-8) -> None:
         self.lr, self.b1, self.b2, self.eps = lr, b1, b2, eps
         self.m = {k: np.zeros_like(v) for k, v in model.items()}
         self.v = {k: np.zeros_like(v) for k, v in model.items()}
@@ -117,12 +118,6 @@ class Adam:
         param[rows] -= (self.lr * mhat / (np.sqrt(vhat) + self.eps)).astype(param.dtype)
 
 
-def _lists(arr: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    offsets = np.asarray(arr.offsets, dtype=np.int64)
-    values = np.asarray(arr.values.to_numpy(zero_copy_only=False), dtype=np.int64)
-    return offsets, values
-
-
 def train_shard(model: dict[str, np.ndarray], white: list[np.ndarray], black: list[np.ndarray],
                 target: np.ndarray, order: np.ndarray, batch_size: int, lr: float) -> tuple[float, set, set]:
     """One local pass of mini-batch Adam over `order`; returns (sum of squared errors, touched rows)."""

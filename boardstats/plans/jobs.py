@@ -519,25 +519,21 @@ def score_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def error_metrics(spark: SparkSession, root: str) -> DataFrame:
-    labelled = _labelled_csv(spark, root)
-    feats = E.halfkp_features(labelled)
-    preds = E.score(spark, feats, _model(spark, root))
-    return E.error_metrics(labelled, preds).select("split", "n", "bad_rows", "mse", "mae")
+    return E.error_metrics(spark, _labelled_csv(spark, root), _model(spark, root)).select(
+        "split", "n", "bad_rows", "mse", "mae"
+    )
 
 
 def evaluate_evaluator(spark: SparkSession, root: str) -> DataFrame:
     test = _labelled_csv(spark, root).where(F.col("split") == "test")
-    preds = E.score(spark, E.halfkp_features(test), _model(spark, root))
-    return E.error_metrics(test, preds, keys=()).select("n", "bad_rows", "mse", "mae")
+    return E.error_metrics(spark, test, _model(spark, root), keys=()).select("n", "bad_rows", "mse", "mae")
 
 
 def evaluator_vs_statistics(spark: SparkSession, root: str) -> DataFrame:
     supported = S.valid_positions(S.min_support(S.merge_stats(_batches(spark, root)), 10))
-    keyed = supported.withColumn("example_id", F.xxhash64("position"))
-    preds = E.score(spark, E.halfkp_features(keyed), _model(spark, root))
-    joined = keyed.join(preds, "example_id")
+    scored = E.score(spark, E.halfkp_features(supported), _model(spark, root), keep=("total", "result"))
     d = F.col("prediction") - F.col("result")
-    return joined.agg(
+    return scored.agg(
         F.count(F.lit(1)).alias("positions"),
         F.sum("total").cast("bigint").alias("occurrences"),
         F.avg(d * d).alias("mse"),

@@ -55,16 +55,30 @@ def test_support_curve_monotone(spark):
     assert all(a.positions >= b.positions for a, b in zip(curve, curve[1:]))
 
 
+def _constant_model(bias):
+    import numpy as np
+
+    from boardstats.operators import evaluator_kernels as K
+
+    model = {k: np.zeros_like(v) for k, v in K.init_model(2, 0, input_dim=40960).items()}
+    model["mlp.4.bias"][:] = bias
+    return model
+
+
 def test_error_metrics_worked_example(spark):
+    # A model whose output is always 0 against labels 1, -1, 0.5 and a null label,
+    # plus one row whose position is not FEN.
     start = "rnbqkbnr/pppppppp/8/8/8/8/PPPPPPPP/RNBQKBNR w KQkq -"
     labelled = spark.createDataFrame(
-        [(1, "t", start, 1.0), (2, "t", start, -1.0), (3, "t", start, 1.0), (4, "t", start, None)],
+        [(1, "t", start, 1.0), (2, "t", start, -1.0), (3, "t", start, 0.5), (4, "t", start, None),
+         (5, "t", "not a board", 0.0), (6, "u", start, float("nan"))],
         "example_id long, split string, position string, result double",
     )
-    preds = spark.createDataFrame([(1, 0.5), (2, -0.5), (3, 0.0), (4, 0.2)], "example_id long, prediction double")
-    r = E.error_metrics(labelled, preds).first()
-    assert (r.n, r.bad_rows) == (3, 1)
-    assert r.mse == pytest.approx(0.5) and r.mae == pytest.approx(2 / 3)
+    rows = {r.split: r for r in E.error_metrics(spark, labelled, _constant_model(0.0)).collect()}
+    r = rows["t"]
+    assert (r.n, r.bad_rows) == (3, 2)
+    assert r.mse == pytest.approx((1 + 1 + 0.25) / 3) and r.mae == pytest.approx(2.5 / 3)
+    assert (rows["u"].n, rows["u"].bad_rows, rows["u"].mse) == (0, 1, None)
 
 
 def test_check_batches_reasons(spark):
