@@ -155,7 +155,9 @@ def dedup_games(
 
 
 def player_results(spark: SparkSession, root: str) -> DataFrame:
-    return G.player_results(G.first_copy_per_uuid(A.rated_games(spark, root)))
+    """Per-player results over one copy of each game that has a non-empty PGN."""
+    with_pgn = A.rated_games(spark, root).where(F.col("pgn") != "")
+    return G.player_results(G.first_copy_per_uuid(with_pgn))
 
 
 # ---------------------------------------------------------------------- replay

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boardstats.operators import evaluator as E
 from boardstats.operators import evaluator_kernels as K
+from boardstats.session import path_exists
 
 
 def _load_state(spark: SparkSession, state_dir: str):
     """The newest saved (epoch, weights, losses), or None when nothing was saved."""
-    try:
-        ledger = spark.read.parquet(f"{state_dir}/epochs").orderBy("epoch").collect()
-    except Exception:  # nothing saved yet
+    if not path_exists(spark, f"{state_dir}/epochs"):
         return None
+    ledger = spark.read.parquet(f"{state_dir}/epochs").orderBy("epoch").collect()
     if not ledger:
         return None
     last = ledger[-1]

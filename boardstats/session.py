@@ -72,3 +72,11 @@ def task_partitions(spark: SparkSession) -> int:
     except ValueError:  # a non-numeric setting such as "auto"
         configured = 0
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the Hadoop file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from boardstats.functions.tags import outcome
 from boardstats.operators.replay import positions_of, replay
 from boardstats.operators.stats import merge_stats, position_stats
+from boardstats.session import path_exists
 from boardstats.sources import archives as A
 from boardstats.sources import files as io
 
@@ -64,10 +65,9 @@ def parse_stream(entries: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def _earlier(spark: SparkSession, ledger: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(ledger).where(F.col("batch") < batch_id)
-    except Exception:  # no ledger yet: nothing earlier
+    if not path_exists(spark, ledger):
         return None
+    return spark.read.parquet(ledger).where(F.col("batch") < batch_id)
 
 
 def _write_batch(df: DataFrame, ledger: str, batch_id: int) -> None:
