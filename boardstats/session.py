@@ -22,10 +22,11 @@ def ship_helpers() -> None:
 
     import boardstats.functions.board as board
     import boardstats.functions.movetext as movetext
+    import boardstats.operators.evaluator as evaluator
     import boardstats.operators.evaluator_kernels as kernels
     import boardstats.operators.replay as replay
 
-    for module in (board, movetext, replay, kernels):
+    for module in (board, movetext, replay, kernels, evaluator):
         cloudpickle.register_pickle_by_value(module)
     _SHIPPED = True
 
