@@ -18,6 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,15 +137,32 @@ DELTA_SCHEMA = T.StructType(
     [
         T.StructField("tensor", T.StringType()),
         T.StructField("row", T.IntegerType()),
+        T.StructField("shard", T.IntegerType()),
         T.StructField("values", T.ArrayType(T.DoubleType())),
-        T.StructField("weight", T.LongType()),
     ]
 )
 
 
-def _train_group(table: pa.Table, model_bc, seed: int, epoch: int, batch_size: int, lr: float):
-    model = {k: v.copy() for k, v in model_bc.value.items()}
-    start = {k: v for k, v in model_bc.value.items()}
+def _rows_table(name: str, rows: np.ndarray, shard: int, values: np.ndarray) -> pa.Table:
+    """(tensor, row, shard, values) rows from a 2-D array, built column-wise."""
+    values = np.ascontiguousarray(values, dtype=np.float64)
+    width = values.shape[1] if values.ndim == 2 else 1
+    flat = pa.array(values.reshape(-1))
+    offsets = pa.array(np.arange(0, len(rows) * width + 1, width, dtype=np.int32))
+    return pa.table(
+        {
+            "tensor": pa.array([name] * len(rows), pa.string()),
+            "row": pa.array(np.asarray(rows, dtype=np.int32)),
+            "shard": pa.array(np.full(len(rows), shard, dtype=np.int32)),
+            "values": pa.ListArray.from_arrays(offsets, flat),
+        }
+    )
+
+
+def _train_group(table: pa.Table, model_bc, seed: int, epoch: int, batch_size: int, lr: float) -> pa.Table:
+    """Train one shard locally and return its size-weighted changes of touched rows."""
+    start = model_bc.value
+    model = {k: v.copy() for k, v in start.items()}
     table = table.sort_by("example_id")
     n = table.num_rows
     shard = int(table.column("shard")[0].as_py())
@@ -154,41 +172,68 @@ def _train_group(table: pa.Table, model_bc, seed: int, epoch: int, batch_size: i
     rng = np.random.default_rng([seed, epoch, shard])
     order = rng.permutation(n)
     sse, tw, tb = K.train_shard(model, white, black, target, order, batch_size, lr)
-    names, rows, values, weights = [], [], [], []
+    parts = []
     for name in K.TENSORS:
+        new, old = model[name], start[name]
         if name in K.EMBEDDINGS:
-            touched = sorted(tw if name == "white_embed.weight" else tb)
+            rows = np.asarray(sorted(tw if name == "white_embed.weight" else tb), dtype=np.int64)
+            delta = new[rows].astype(np.float64) - old[rows].astype(np.float64)
+        elif new.ndim == 1:
+            rows = np.zeros(1, dtype=np.int64)
+            delta = (new.astype(np.float64) - old.astype(np.float64)).reshape(1, -1)
         else:
-            touched = range(model[name].shape[0] if model[name].ndim == 2 else 1)
-        for r in touched:
-            if model[name].ndim == 1:
-                delta = (model[name] - start[name]).astype(np.float64)
-            else:
-                delta = (model[name][r] - start[name][r]).astype(np.float64)
-            names.append(name)
-            rows.append(int(r))
-            values.append(delta * n)
-            weights.append(n)
-    names.append("__loss__")
-    rows.append(shard)
-    values.append(np.asarray([sse], dtype=np.float64))
-    weights.append(n)
-    out = pa.table(
+            rows = np.arange(new.shape[0])
+            delta = new.astype(np.float64) - old.astype(np.float64)
+        parts.append(_rows_table(name, rows, shard, delta * n))
+    parts.append(_rows_table("__loss__", np.asarray([shard]), shard, np.asarray([[sse]])))
+    return pa.concat_tables(parts)
+
+
+def _partition_trainer(model_bc, seed: int, epoch: int, batch_size: int, lr: float):
+    """Train every shard found in one stored partition (shards never span partitions)."""
+
+    def run(batches):
+        table = pa.Table.from_batches(list(batches))
+        if table.num_rows == 0:
+            return
+        shard_ids = sorted(set(table.column("shard").to_pylist()))
+        for shard in shard_ids:
+            part = table.filter(pc.equal(table.column("shard"), shard))
+            yield from _train_group(part, model_bc, seed, epoch, batch_size, lr).to_batches()
+
+    return run
+
+
+SUM_SCHEMA = T.StructType(
+    [
+        T.StructField("tensor", T.StringType()),
+        T.StructField("row", T.IntegerType()),
+        T.StructField("values", T.ArrayType(T.DoubleType())),
+    ]
+)
+
+
+def _sum_rows(table: pa.Table) -> pa.Table:
+    """Sum the shards' changes per row of one block, in (row, shard) order for repeatability."""
+    table = table.sort_by([("row", "ascending"), ("shard", "ascending")])
+    rows = table.column("row").to_numpy()
+    values = table.column("values").combine_chunks()
+    width = len(values[0]) if len(values) else 0
+    flat = np.asarray(values.flatten().to_numpy(zero_copy_only=False), dtype=np.float64).reshape(len(rows), width)
+    uniq, first = np.unique(rows, return_index=True)
+    sums = np.add.reduceat(flat, first, axis=0) if len(rows) else flat
+    offsets = pa.array(np.arange(0, len(uniq) * width + 1, width, dtype=np.int32))
+    return pa.table(
         {
-            "tensor": pa.array(names, pa.string()),
-            "row": pa.array(rows, pa.int32()),
-            "values": pa.array([v.tolist() for v in values], pa.list_(pa.float64())),
-            "weight": pa.array(weights, pa.int64()),
+            "tensor": pa.array([table.column("tensor")[0].as_py()] * len(uniq), pa.string()),
+            "row": pa.array(uniq.astype(np.int32)),
+            "values": pa.ListArray.from_arrays(offsets, pa.array(sums.reshape(-1))),
         }
     )
-    return out
-
 
-def _group_trainer(model_bc, seed: int, epoch: int, batch_size: int, lr: float):
-    def run(table: pa.Table) -> pa.Table:
-        return _train_group(table, model_bc, seed, epoch, batch_size, lr)
 
-    return run
+def hidden_width(model: dict[str, np.ndarray]) -> int:
+    return int(model["white_embed.weight"].shape[1])
 
 
 def train(
@@ -206,8 +251,8 @@ def train(
 ) -> tuple[dict[str, np.ndarray], list[tuple[int, int, float]]]:
     """Fit the evaluator to `examples` (example_id, white_indices, black_indices, target).
 
-    `examples` should already be persisted (written or checkpointed) so each
-    epoch rereads features instead of recomputing them. Returns the model and
+    The sharded features are checkpointed once, so each epoch rereads them
+    without recomputing or reshuffling. Returns the model and
     (epoch, examples, loss) per epoch; `on_epoch(epoch, model, losses)` is
     called after each epoch, e.g. to save a resumable state.
     """
@@ -218,35 +263,42 @@ def train(
     if n_total == 0:
         raise ValueError("no training examples")
     shards = max(1, math.ceil(n_total / rows_per_shard))
-    sharded = examples.withColumn("shard", F.pmod(F.xxhash64("example_id", F.lit(seed)), F.lit(shards)).cast("int"))
+    # Shard once and checkpoint: each stored partition holds whole shards, so
+    # every epoch trains partition by partition without reshuffling features.
+    from boardstats.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    shard = F.pmod(F.xxhash64("example_id", F.lit(seed)), F.lit(shards)).cast("int")
+    sharded = examples.withColumn("shard", shard).repartition(shards, "shard").checkpoint(eager=True)
     if model is None:
         model = K.init_model(hidden, seed)
     losses: list[tuple[int, int, float]] = []
     sc = spark.sparkContext
     for epoch in range(first_epoch, epochs + 1):
         bc = sc.broadcast(model)
-        deltas = sharded.groupBy("shard").applyInArrow(
-            _group_trainer(bc, seed, epoch, batch_size, lr), DELTA_SCHEMA
-        )
-        width = F.size(F.first("values"))
-        combined = deltas.groupBy("tensor", "row").agg(
-            F.aggregate(
-                F.collect_list("values"),
-                F.array_repeat(F.lit(0.0), width),
-                lambda acc, x: F.zip_with(acc, x, lambda p, q: p + q),
-            ).alias("values")
+        deltas = sharded.mapInArrow(_partition_trainer(bc, seed, epoch, batch_size, lr), DELTA_SCHEMA)
+        # Rows of a block come from at most `shards` shards, so a group holds
+        # at most block_rows * shards rows of H values.
+        block_rows = max(1, (1 << 22) // (shards * max(hidden_width(model), 32)))
+        combined = deltas.groupBy("tensor", (F.col("row") / block_rows).cast("int").alias("block")).applyInArrow(
+            _sum_rows, SUM_SCHEMA
         )
+        table = combined.toArrow()
+        names = table.column("tensor").to_pylist()
+        rows = table.column("row").to_numpy()
+        values = table.column("values")
         sse = 0.0
-        for r in combined.toLocalIterator():
-            if r["tensor"] == "__loss__":
-                sse += r["values"][0]
+        for i, name in enumerate(names):
+            vals = np.asarray(values[i].values.to_numpy(zero_copy_only=False), dtype=np.float64)
+            if name == "__loss__":
+                sse += float(vals[0])
                 continue
-            update = np.asarray(r["values"], dtype=np.float64) / n_total
-            target = model[r["tensor"]]
+            update = (vals / n_total).astype(np.float32)
+            target = model[name]
             if target.ndim == 1:
-                target += update.astype(np.float32)
+                target += update
             else:
-                target[r["row"]] += update.astype(np.float32)
+                target[rows[i]] += update
         bc.unpersist()
         losses.append((epoch, n_total, sse / n_total))
         if on_epoch is not None:

@@ -26,6 +26,16 @@ TENSORS = (
 EMBEDDINGS = ("white_embed.weight", "black_embed.weight")
 
 
+def segment_sum(values: np.ndarray, segments: np.ndarray, count: int) -> np.ndarray:
+    """Row sums of `values` per segment id; `segments` must be sorted ascending."""
+    out = np.zeros((count, values.shape[1]), dtype=values.dtype)
+    if len(segments) == 0:
+        return out
+    starts = np.flatnonzero(np.r_[True, segments[1:] != segments[:-1]])
+    out[segments[starts]] = np.add.reduceat(values, starts, axis=0)
+    return out
+
+
 def pooled(table: np.ndarray, lists: pa.Array) -> np.ndarray:
     """Sum of `table` rows per list of indices (Arrow list array), in float64."""
     lists = lists.cast(pa.list_(pa.int32())) if lists.type != pa.list_(pa.int32()) else lists
@@ -39,12 +49,11 @@ def pooled(table: np.ndarray, lists: pa.Array) -> np.ndarray:
         lengths = np.diff(offsets) * valid
     else:
         lengths = np.diff(offsets)
-    out = np.zeros((n, h), dtype=np.float64)
-    if values.size:
-        seg = np.repeat(np.arange(n), np.diff(offsets))
-        keep = np.repeat(lengths > 0, np.diff(offsets))
-        np.add.at(out, seg[keep], table[values[keep]].astype(np.float64))
-    return out
+    if not values.size:
+        return np.zeros((n, h), dtype=np.float64)
+    seg = np.repeat(np.arange(n), np.diff(offsets))
+    keep = np.repeat(lengths > 0, np.diff(offsets))
+    return segment_sum(table[values[keep]].astype(np.float64), seg[keep], n)
 
 
 def forward(model: dict[str, np.ndarray], white: pa.Array, black: pa.Array) -> np.ndarray:
@@ -108,14 +117,18 @@ class Adam:
 
     def step_rows(self, name: str, param: np.ndarray, rows: np.ndarray, grad: np.ndarray) -> None:
         self.t[name][rows] += 1
-        t = self.t[name][rows][:, None].astype(np.float64)
-        m = self.b1 * self.m[name][rows] + (1 - self.b1) * grad
-        v = self.b2 * self.v[name][rows] + (1 - self.b2) * grad * grad
+        t = self.t[name][rows]
+        bias1 = (1 - self.b1**t).astype(np.float32)[:, None]
+        bias2 = (1 - self.b2**t).astype(np.float32)[:, None]
+        m = self.m[name][rows]
+        m *= self.b1
+        m += (1 - self.b1) * grad
+        v = self.v[name][rows]
+        v *= self.b2
+        v += (1 - self.b2) * grad * grad
         self.m[name][rows] = m
         self.v[name][rows] = v
-        mhat = m / (1 - self.b1**t)
-        vhat = v / (1 - self.b2**t)
-        param[rows] -= (self.lr * mhat / (np.sqrt(vhat) + self.eps)).astype(param.dtype)
+        param[rows] -= self.lr * (m / bias1) / (np.sqrt(v / bias2) + self.eps)
 
 
 def train_shard(model: dict[str, np.ndarray], white: list[np.ndarray], black: list[np.ndarray],
@@ -139,10 +152,8 @@ def train_shard(model: dict[str, np.ndarray], white: list[np.ndarray], black: li
         bseg = np.repeat(np.arange(b), [len(x) for x in bl])
         wv = np.concatenate(wl) if b else np.zeros(0, dtype=np.int64)
         bv = np.concatenate(bl) if b else np.zeros(0, dtype=np.int64)
-        xw = np.zeros((b, h), dtype=np.float32)
-        xb = np.zeros((b, h), dtype=np.float32)
-        np.add.at(xw, wseg, Ew[wv])
-        np.add.at(xb, bseg, Eb[bv])
+        xw = segment_sum(Ew[wv], wseg, b)
+        xb = segment_sum(Eb[bv], bseg, b)
         x = np.concatenate([xw, xb], axis=1)
         z1 = x @ A.T + a
         h1 = np.maximum(z1, 0)
@@ -171,8 +182,8 @@ def train_shard(model: dict[str, np.ndarray], white: list[np.ndarray], black: li
             if vals.size == 0:
                 continue
             rows, inverse = np.unique(vals, return_inverse=True)
-            g = np.zeros((len(rows), h), dtype=np.float32)
-            np.add.at(g, inverse, dpart[seg])
+            by_row = np.argsort(inverse, kind="stable")
+            g = segment_sum(dpart[seg][by_row], inverse[by_row], len(rows))
             opt.step_rows(name, table, rows, g)
             touched.update(rows.tolist())
     return sse, touched_w, touched_b
