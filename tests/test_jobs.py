@@ -177,3 +177,38 @@ def test_resumed_training_follows_the_same_schedule(spark, sf0001):
     resumed = [tuple(r) for r in T.train_with_state(spark, examples, state, hidden=8, epochs=4, seed=5).collect()]
     _, straight = E.train(spark, examples, hidden=8, epochs=4, seed=5)
     assert [(e, n, round(x, 9)) for e, n, x in resumed] == [(e, n, round(x, 9)) for e, n, x in straight]
+
+
+def test_python_tasks_need_no_installed_package(data_dir, tmp_path):
+    """Replay, scoring and training run when executors cannot import the package.
+
+    A fresh driver process runs from an unrelated folder, so Python workers only
+    see what the session ships to them.
+    """
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    repo = Path(__file__).resolve().parents[1]
+    script = f"""
+import sys
+sys.path.insert(0, {str(repo)!r})
+from pyspark.sql import SparkSession
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2")
+         .config("spark.checkpoint.dir", {str(tmp_path / "ckpt")!r})
+         .config("spark.sql.warehouse.dir", {str(tmp_path / "wh")!r}).getOrCreate())
+from boardstats.plans import jobs
+from boardstats.operators import evaluator as E
+root = {str(data_dir / "sf0.001")!r}
+assert jobs.expand_positions(spark, root).count() > 0
+assert jobs.score_positions(spark, root).count() > 0
+_, losses = E.train(spark, jobs._persisted_examples(spark, root), hidden=4, epochs=1)
+assert len(losses) == 1
+print("shipped-ok")
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run(
+        [sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600
+    )
+    assert "shipped-ok" in out.stdout, out.stderr[-3000:]
