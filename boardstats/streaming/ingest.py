@@ -1,12 +1,14 @@
 """Structured Streaming ingest of landed archive entries.
 
-Each job reads archive entries as a stream, joins the (static) fetch table,
-and in `foreachBatch` writes the batch's contribution to a ledger folder
-keyed by batch id. Writing batch k always overwrites `batch=k`, and what
-batch k contributes is decided against batches < k only, so a batch replayed
-after a restart produces the same rows: no loss and no double counting.
-Progress lives in the stream checkpoint; the "seen" sets (copies, uuids)
-live in the ledgers, which are partitioned so lookups prune by batch.
+Each job reads archive entries as a stream and joins the static fetch table.
+"Seen" sets live in Structured Streaming state: a stateful `dropDuplicates`
+on the job's key ((fetch_id, entry_no) for copies, uuid for games, or
+(year, month, uuid) for monthly games) passes each key once, however late or
+often it arrives, and its state is committed together with the batch. In
+`foreachBatch` the batch's contribution is written to a ledger folder keyed
+by batch id (`batch=k` is overwritten, never appended), so a batch re-run
+after a restart reproduces the same rows: no loss and no double counting.
+Per-batch work is proportional to the batch, not to the history.
 
 The current tables are aggregates over the ledgers:
 
@@ -25,7 +27,6 @@ from pyspark.sql import functions as F
 from boardstats.functions.tags import outcome
 from boardstats.operators.replay import positions_of, replay
 from boardstats.operators.stats import merge_stats, position_stats
-from boardstats.session import path_exists
 from boardstats.sources import archives as A
 from boardstats.sources import files as io
 
@@ -64,12 +65,6 @@ def parse_stream(entries: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
-def _earlier(spark: SparkSession, ledger: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, ledger):
-        return None
-    return spark.read.parquet(ledger).where(F.col("batch") < batch_id)
-
-
 def _write_batch(df: DataFrame, ledger: str, batch_id: int) -> None:
     df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
@@ -83,26 +78,26 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _rated_stream(spark: SparkSession, root: str, source: str) -> DataFrame:
+    return parse_stream(entries_stream(spark, source), A.fetches(spark, root)).where(A.rated_filter())
+
+
 # ------------------------------------------------------------------ games table
 
 
 def run_collect_games(spark: SparkSession, root: str, source: str, work: str) -> None:
-    """Stream rated copies into the copies ledger under `work`."""
+    """Stream each rated copy once into the copies ledger under `work`."""
     ledger = f"{work}/copies"
-    fetches = A.fetches(spark, root)
+    copies = _rated_stream(spark, root, source).select("uuid", "fetch_id", "entry_no", "year", "month", "pgn")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rated = batch.where(A.rated_filter()).select("uuid", "fetch_id", "entry_no", "year", "month", "pgn")
-        fresh = rated.dropDuplicates(["fetch_id", "entry_no"])
-        earlier = _earlier(spark, ledger, batch_id)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select("fetch_id", "entry_no"), ["fetch_id", "entry_no"], "left_anti")
-        _write_batch(fresh, ledger, batch_id)
+        _write_batch(batch, ledger, batch_id)
 
-    _run(parse_stream(entries_stream(spark, source), fetches), handle, f"{work}/checkpoint-games")
+    _run(copies.dropDuplicates(["fetch_id", "entry_no"]), handle, f"{work}/checkpoint-games")
 
 
 def games_table(spark: SparkSession, work: str) -> DataFrame:
+    """One row per uuid: its smallest (fetch_id, entry_no) copy and the number of copies."""
     copies = spark.read.parquet(f"{work}/copies")
     first = F.min(F.struct("fetch_id", "entry_no", "year", "month", "pgn")).alias("c")
     return copies.groupBy("uuid").agg(first, F.count(F.lit(1)).alias("copies")).select(
@@ -113,40 +108,21 @@ def games_table(spark: SparkSession, work: str) -> DataFrame:
 # -------------------------------------------------------------- position stats
 
 
-def _new_games(spark: SparkSession, rated: DataFrame, ledger: str, batch_id: int, keys: Iterable[str]) -> DataFrame:
-    """Games of this batch whose key (e.g. uuid, or month and uuid) no earlier batch counted."""
-    keys = list(keys)
-    pick = F.min(F.struct("fetch_id", "entry_no", "pgn")).alias("c")
-    games = rated.groupBy(*keys).agg(pick).select(*keys, "c.pgn")
-    earlier = _earlier(spark, ledger, batch_id)
-    if earlier is not None:
-        games = games.join(earlier.where(F.col("kind") == "game").select(*keys), keys, "left_anti")
-    return games
-
-
 def run_position_stats(spark: SparkSession, root: str, source: str, work: str) -> None:
+    """Replay each uuid's first arriving copy once and append its position counts."""
     ledger = f"{work}/deltas"
-    fetches = A.fetches(spark, root)
+    games = _rated_stream(spark, root, source).select("uuid", "pgn").dropDuplicates(["uuid"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rated = batch.where(A.rated_filter())
-        games = _new_games(spark, rated, ledger, batch_id, ["uuid"]).withColumn("result", outcome(F.col("pgn")))
-        games = games.checkpoint()
-        occ = positions_of(replay(games, keep=("uuid", "result")))
-        stats = position_stats(occ).select(
-            F.lit("stats").alias("kind"), F.lit(None).cast("string").alias("uuid"), "position", "total", "result"
-        )
-        seen = games.select(
-            F.lit("game").alias("kind"), "uuid", F.lit(None).cast("string").alias("position"),
-            F.lit(None).cast("bigint").alias("total"), F.lit(None).cast("double").alias("result"),
-        )
-        _write_batch(stats.unionByName(seen), ledger, batch_id)
-
-    _run(parse_stream(entries_stream(spark, source), fetches), handle, f"{work}/checkpoint-positions")
+        counted = batch.withColumn("result", outcome(F.col("pgn")))
+        occ = positions_of(replay(counted, keep=("uuid", "result")))
+        _write_batch(position_stats(occ), ledger, batch_id)
+
+    _run(games, handle, f"{work}/checkpoint-positions")
 
 
 def position_table(spark: SparkSession, work: str) -> DataFrame:
-    deltas = spark.read.parquet(f"{work}/deltas").where(F.col("kind") == "stats")
+    deltas = spark.read.parquet(f"{work}/deltas")
     return merge_stats(deltas.select("position", "total", "result"))
 
 
@@ -159,33 +135,29 @@ def run_monthly_stats(
     """Stream entries into per-month deltas and rewrite each touched month's partition."""
     ledger = f"{work}/deltas"
     stats_path = f"{work}/stats"
-    fetches = A.fetches(spark, root)
     roster = A.roster_names(A.read_table(spark, root, "roster_pages"), titles).select("username").distinct()
+    games = (
+        _rated_stream(spark, root, source)
+        .join(roster, "username", "left_semi")
+        .select("year", "month", "uuid", "pgn")
+        .dropDuplicates(["year", "month", "uuid"])
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rated = batch.where(A.rated_filter()).join(roster, "username", "left_semi")
-        games = _new_games(spark, rated, ledger, batch_id, ["year", "month", "uuid"])
-        games = games.withColumn("result", outcome(F.col("pgn"))).checkpoint()
-        occ = positions_of(replay(games, keep=("year", "month", "uuid", "result")))
-        stats = position_stats(occ, keys=("year", "month", "position")).select(
-            F.lit("stats").alias("kind"), "year", "month", F.lit(None).cast("string").alias("uuid"),
-            "position", "total", "result",
-        )
-        seen = games.select(
-            F.lit("game").alias("kind"), "year", "month", "uuid", F.lit(None).cast("string").alias("position"),
-            F.lit(None).cast("bigint").alias("total"), F.lit(None).cast("double").alias("result"),
-        )
-        _write_batch(stats.unionByName(seen), ledger, batch_id)
-        touched = [(int(r["year"]), int(r["month"])) for r in games.select("year", "month").distinct().collect()]
+        counted = batch.withColumn("result", outcome(F.col("pgn"))).checkpoint()
+        occ = positions_of(replay(counted, keep=("year", "month", "result")))
+        _write_batch(position_stats(occ, keys=("year", "month", "position")), ledger, batch_id)
+        # A handful of (year, month) pairs: the months this batch touched.
+        touched = [(int(r["year"]), int(r["month"])) for r in counted.select("year", "month").distinct().collect()]
         if not touched:
             return
         cond = None
         for y, m in touched:
             c = (F.col("year") == y) & (F.col("month") == m)
             cond = c if cond is None else (cond | c)
-        month_rows = spark.read.parquet(ledger).where((F.col("kind") == "stats") & (F.col("batch") <= batch_id))
-        month_stats = merge_stats(month_rows.where(cond), keys=("year", "month", "position"))
+        month_rows = spark.read.parquet(ledger).where((F.col("batch") <= batch_id) & cond)
+        month_stats = merge_stats(month_rows, keys=("year", "month", "position"))
         io.write_stats(month_stats.select("position", "total", "result", "year", "month"), stats_path)
 
-    _run(parse_stream(entries_stream(spark, source), fetches), handle, f"{work}/checkpoint-monthly")
+    _run(games, handle, f"{work}/checkpoint-monthly")
     return stats_path

@@ -212,3 +212,22 @@ print("shipped-ok")
         [sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600
     )
     assert "shipped-ok" in out.stdout, out.stderr[-3000:]
+
+
+def test_streamed_monthly_stats_equal_backfill(spark, sf0001):
+    cols = ["year", "month", "position", "total", "result"]
+    streamed = Counter(tuple(r) for r in jobs.stream_monthly_stats(spark, sf0001).select(cols).collect())
+    batch = Counter(tuple(r) for r in jobs.backfill_monthly_stats(spark, sf0001).select(cols).collect())
+    assert streamed == batch
+
+
+def test_streamed_games_table_equals_batch(spark, sf0001):
+    from boardstats.sources import archives as A
+
+    streamed = {r.uuid: r for r in jobs.stream_collect_games(spark, sf0001).collect()}
+    rated = A.rated_entries(spark, sf0001).collect()
+    assert set(streamed) == {r.uuid for r in rated}
+    for uuid, row in streamed.items():
+        copies = sorted((r.fetch_id, r.entry_no, r.year, r.month, r.pgn) for r in rated if r.uuid == uuid)
+        assert row.copies == len(copies)
+        assert (row.fetch_id, row.entry_no, row.year, row.month, row.pgn) == copies[0]
