@@ -179,7 +179,7 @@ select b.bin::integer as bin, r.lo + b.bin * ((r.hi - r.lo) / 20) as lower,
 from b, r
 """
 
-ORACLES: dict[str, str] = {
+EXPECTED_BY_JOB: dict[str, str] = {
     "rated_games": RATED_GAMES_SQL,
     "game_outcome": GAME_OUTCOME_SQL,
     "titled_players": TITLED_PLAYERS_SQL,

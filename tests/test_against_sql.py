@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from boardstats.plans import jobs
-from boardstats.plans.reference_sql import ORACLES
+from boardstats.plans.expected_sql import EXPECTED_BY_JOB
 
 TABLES = ("roster_pages", "archive_fetches", "archive_entries", "stats_batches", "labelled_positions")
 
@@ -35,15 +35,15 @@ def duck(sf001):
     return con
 
 
-JOB = {name: getattr(jobs, name if name != "position_key" else "position_key_job") for name in ORACLES}
+JOB = {name: getattr(jobs, name if name != "position_key" else "position_key_job") for name in EXPECTED_BY_JOB}
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(EXPECTED_BY_JOB))
 def test_job_matches_sql(spark, duck, sf001, name):
     df = JOB[name](spark, sf001)
     columns = df.columns
     got = _rows([r.asDict() for r in df.collect()], columns)
-    cur = duck.execute(ORACLES[name])
+    cur = duck.execute(EXPECTED_BY_JOB[name])
     names = [d[0] for d in cur.description]
     expected = _rows([dict(zip(names, r)) for r in cur.fetchall()], columns)
     assert got == expected
