@@ -57,13 +57,17 @@ def write_dataset_csv(df: DataFrame, path: str, single_file: bool = False) -> No
 
 
 def read_dataset_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Header CSV read as strings; the caller casts by column name."""
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    return (
-        spark.read.schema(schema)
-        .options(header="true", multiLine="true", quote='"', escape='"', enforceSchema="false")
-        .csv(path)
-    )
+    """Header CSV read as strings and selected by header name, in any file column order.
+
+    The caller casts each column by name; values are never inferred.
+    """
+    raw = spark.read.options(
+        header="true", inferSchema="false", multiLine="true", quote='"', escape='"'
+    ).csv(path)
+    missing = [c for c in columns if c not in raw.columns]
+    if missing:
+        raise ValueError(f"CSV at {path} lacks columns {missing}; it has {raw.columns}")
+    return raw.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
 
 
 def write_stats(stats: DataFrame, path: str) -> None:

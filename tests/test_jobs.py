@@ -231,3 +231,13 @@ def test_streamed_games_table_equals_batch(spark, sf0001):
         copies = sorted((r.fetch_id, r.entry_no, r.year, r.month, r.pgn) for r in rated if r.uuid == uuid)
         assert row.copies == len(copies)
         assert (row.fetch_id, row.entry_no, row.year, row.month, row.pgn) == copies[0]
+
+
+def test_dataset_csv_reads_by_header_name(spark):
+    from boardstats.sources import files as io
+
+    path = f"{new_work_dir(spark, 'test-csv')}/set"
+    df = spark.createDataFrame([(" 0.5 ", 3, "8/8/8/8/8/8/8/8 w - -")], "result string, total long, position string")
+    io.write_dataset_csv(df, path)
+    row = io.read_dataset_csv(spark, path, ["position", "total", "result"]).first()
+    assert (row.position, row.total, row.result) == ("8/8/8/8/8/8/8/8 w - -", "3", " 0.5 ")
