@@ -210,6 +210,23 @@ def position_transitions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def opening_book(spark: SparkSession, root: str, per_position: int = 3) -> DataFrame:
+    """The most played continuations of every position, as an engine's opening book.
+
+    Ranks each position's next positions by transitions (ties by next
+    position); a position's group holds at most its legal moves, so the
+    window partition is small however hot the position is.
+    """
+    from pyspark.sql import Window
+
+    transitions = position_transitions(spark, root)
+    w = Window.partitionBy("position").orderBy(F.col("transitions").desc(), F.col("next_position"))
+    ranked = transitions.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= per_position).select(
+        "position", "rank", "next_position", "transitions", "games", "score"
+    )
+
+
 def position_stats_by_rating(spark: SparkSession, root: str, width: int = 200) -> DataFrame:
     firsts = G.game_headers(G.first_copy_per_uuid(A.rated_games(spark, root)).where(F.col("pgn") != ""))
     rated = firsts.select(

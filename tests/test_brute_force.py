@@ -207,3 +207,17 @@ def test_quantiles_within_rank_bound(spark, sf001):
     for p, v in ((0.25, q.q1), (0.5, q.median), (0.75, q.q3)):
         ranks = [i for i, x in enumerate(values) if x == v]
         assert ranks and min(abs(i - p * n) for i in ranks) <= 0.01 * n + 1
+
+
+def test_opening_book(spark, sf001, rated):
+    counts = Counter()
+    for r in _first_copies(rated).values():
+        fens, _ = replay_pgn(r[6])
+        for a, b in zip(fens, fens[1:]):
+            counts[(position_key(a), position_key(b))] += 1
+    by_position = defaultdict(list)
+    for (a, b), n in counts.items():
+        by_position[a].append((-n, b))
+    expected = {(a, i + 1, b) for a, lst in by_position.items() for i, (_, b) in enumerate(sorted(lst)[:3])}
+    got = {(r.position, r.rank, r.next_position) for r in jobs.opening_book(spark, sf001).collect()}
+    assert got == expected
