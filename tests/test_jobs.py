@@ -1,6 +1,5 @@
 """Laws of the composed jobs on the small landed tables."""
 
-import json
 import os
 import shutil
 import tempfile

@@ -1,7 +1,6 @@
 """Statistics operators: merge laws, profiles and error metrics."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from boardstats.operators import evaluator as E
 from boardstats.operators import stats as S
