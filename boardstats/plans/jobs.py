@@ -344,7 +344,7 @@ def merge_monthly_stats(spark: SparkSession, root: str) -> DataFrame:
 def fold_month_into_merged(spark: SparkSession, root: str, month: tuple[int, int] = FOLD_MONTH) -> DataFrame:
     stats_path = _stored_batches(spark, root)
     merged_root = f"{new_work_dir(spark, 'folded')}/merged"
-    M.fold_months(spark, stats_path, merged_root, [m for m in _month_range(MERGE_FIRST, MERGE_LAST)])
+    M.fold_months(spark, stats_path, merged_root, _month_range(MERGE_FIRST, MERGE_LAST))
     M.fold_months(spark, stats_path, merged_root, [month])
     M.fold_months(spark, stats_path, merged_root, [month])  # folding again changes nothing
     return M.read_merged_version(spark, merged_root).select("position", "total", "result")
