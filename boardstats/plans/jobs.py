@@ -20,6 +20,7 @@ from boardstats.functions.tags import outcome
 from boardstats.operators import evaluator as E
 from boardstats.operators import games as G
 from boardstats.operators import stats as S
+from boardstats.operators.heavy_hitters import heavy_hitters
 from boardstats.operators.replay import positions_of, rejects_of, replay
 from boardstats.plans import monthly as M
 from boardstats.plans import training as T
@@ -408,17 +409,13 @@ def approx_distinct_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_positions(spark: SparkSession, root: str, share: float = 0.005) -> DataFrame:
-    """Positions holding at least `share` of all occurrences.
+    """Positions holding at least `share` of all occurrences, found with bounded-memory summaries.
 
-    Totals are pre-aggregated map-side, so each task holds at most one
-    counter per distinct position of its input, and the result is exact,
-    which meets any error bound on the reported counts.
+    Each task keeps 1,000 Misra-Gries counters; the merged summaries name the
+    candidates and a broadcast semi-join totals them exactly.
     """
-    merged = _batches(spark, root).groupBy("position").agg(F.sum("total").alias("t"))
-    grand = _batches(spark, root).agg(F.sum("total").alias("n"))
-    return merged.crossJoin(grand).where(F.col("t") >= F.lit(share) * F.col("n")).select(
-        "position", F.col("t").cast("double").alias("approx_total")
-    )
+    hits = heavy_hitters(_batches(spark, root), "position", "total", share, k=1000)
+    return hits.select("position", F.col("t").cast("double").alias("approx_total"))
 
 
 # ----------------------------------------------------------------- training sets

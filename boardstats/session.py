@@ -24,9 +24,10 @@ def ship_helpers() -> None:
     import boardstats.functions.movetext as movetext
     import boardstats.operators.evaluator as evaluator
     import boardstats.operators.evaluator_kernels as kernels
+    import boardstats.operators.heavy_hitters as heavy
     import boardstats.operators.replay as replay
 
-    for module in (board, movetext, replay, kernels, evaluator):
+    for module in (board, movetext, replay, kernels, evaluator, heavy):
         cloudpickle.register_pickle_by_value(module)
     _SHIPPED = True
 

@@ -221,3 +221,26 @@ def test_opening_book(spark, sf001, rated):
     expected = {(a, i + 1, b) for a, lst in by_position.items() for i, (_, b) in enumerate(sorted(lst)[:3])}
     got = {(r.position, r.rank, r.next_position) for r in jobs.opening_book(spark, sf001).collect()}
     assert got == expected
+
+
+def test_top_positions_share_matches_exact(spark, sf001):
+    con = duckdb.connect()
+    rows = con.execute(
+        f"""with m as (select position, sum(total) t from read_parquet('{sf001}/stats_batches.parquet') group by 1)
+            select position, t from m where t >= 0.005 * (select sum(t) from m)"""
+    ).fetchall()
+    got = {(r.position, r.approx_total) for r in jobs.approx_top_positions(spark, sf001).collect()}
+    assert got == {(p, float(t)) for p, t in rows}
+
+
+def test_heavy_hitters_find_a_hot_key_among_many(spark):
+    from boardstats.operators.heavy_hitters import heavy_hitters
+
+    # Made-up weights: one key holds a third of the weight, a few hold 1% each,
+    # and thousands of light keys fill 16 partitions.
+    rows = [("hot", 5) for _ in range(6000)]
+    rows += [(f"warm{i}", 1) for i in range(4) for _ in range(900)]
+    rows += [(f"light{i}", 1) for i in range(20000)]
+    df = spark.createDataFrame(rows, "key string, w long").repartition(16)
+    got = {r.key: r.t for r in heavy_hitters(df, "key", "w", share=0.01, k=200).collect()}
+    assert got == {"hot": 30000, **{f"warm{i}": 900 for i in range(4)}}
