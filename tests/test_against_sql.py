@@ -27,11 +27,17 @@ def _rows(rows, columns):
     return Counter(tuple(_norm(r[c]) for c in columns) for r in rows)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    """The sf0.01 tables, and the small copy with nulls, repeated rows and repeated keys."""
+    return str(data_dir / request.param)
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
+def duck(tables):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"create view {t} as select * from read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"create view {t} as select * from read_parquet('{tables}/{t}.parquet')")
     return con
 
 
@@ -39,8 +45,8 @@ JOB = {name: getattr(jobs, name if name != "position_key" else "position_key_job
 
 
 @pytest.mark.parametrize("name", sorted(EXPECTED_BY_JOB))
-def test_job_matches_sql(spark, duck, sf001, name):
-    df = JOB[name](spark, sf001)
+def test_job_matches_sql(spark, duck, tables, name):
+    df = JOB[name](spark, tables)
     columns = df.columns
     got = _rows([r.asDict() for r in df.collect()], columns)
     cur = duck.execute(EXPECTED_BY_JOB[name])
