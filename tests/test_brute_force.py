@@ -12,6 +12,12 @@ from boardstats.functions.movetext import replay_pgn, split_tags
 from boardstats.plans import jobs
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request, data_dir):
+    """The sf0.01 tables, and the small copy with nulls, repeated rows and repeated keys."""
+    return str(data_dir / request.param)
+
+
 @pytest.fixture(scope="module")
 def rated(sf001):
     """Rated games decoded with the standard json module: (fetch_id, entry_no, owner, year, month, uuid, pgn)."""
