@@ -126,13 +126,21 @@ def outcome_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_games(spark: SparkSession, root: str) -> DataFrame:
-    """HyperLogLog estimates of distinct uuids per month and overall, without a uuid shuffle."""
+    """HyperLogLog estimates of distinct uuids per month and overall, without a uuid shuffle.
+
+    Each month's sketch (lgConfigK 16, about 0.4% standard error) is built
+    with partial aggregation; the overall estimate unions the month sketches,
+    so the data is read once.
+    """
     rated = A.rated_entries(spark, root).select("year", "month", "uuid")
-    per_month = rated.groupBy("year", "month").agg(F.approx_count_distinct("uuid", 0.004).alias("n"))
-    overall = rated.agg(F.approx_count_distinct("uuid", 0.004).alias("n")).select(
-        F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"), "n"
+    sketches = rated.groupBy("year", "month").agg(F.hll_sketch_agg("uuid", 16).alias("s"))
+    per_month = sketches.select("year", "month", F.hll_sketch_estimate("s").cast("double").alias("estimate"))
+    overall = sketches.agg(F.hll_union_agg("s").alias("s")).select(
+        F.lit(None).cast("int").alias("year"),
+        F.lit(None).cast("int").alias("month"),
+        F.hll_sketch_estimate("s").cast("double").alias("estimate"),
     )
-    return per_month.unionByName(overall).select("year", "month", F.col("n").cast("double").alias("estimate"))
+    return per_month.unionByName(overall)
 
 
 # ------------------------------------------------------------------- game tables
