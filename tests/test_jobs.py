@@ -240,3 +240,20 @@ def test_dataset_csv_reads_by_header_name(spark):
     io.write_dataset_csv(df, path)
     row = io.read_dataset_csv(spark, path, ["position", "total", "result"]).first()
     assert (row.position, row.total, row.result) == ("8/8/8/8/8/8/8/8 w - -", "3", " 0.5 ")
+
+
+def test_interrupted_month_swap_is_repaired(spark, sf0001):
+    work = new_work_dir(spark, "test-swap")
+    stats_path = f"{work}/stats"
+    M.backfill_monthly_stats(spark, sf0001, stats_path, work_dir=work)
+    cols = ["year", "month", "position", "total", "result"]
+    before = Counter(tuple(r) for r in spark.read.parquet(stats_path).select(cols).collect())
+    # Stop a swap after its first rename: the live month is moved aside only.
+    fs, live = M._fs(spark, f"{stats_path}/year=2025/month=3")
+    _, backup = M._fs(spark, M._replaced_dir(stats_path, 2025, 3))
+    fs.rename(live, backup)
+    M.recover_month(spark, stats_path, 2025, 3, f"{work}/kept")
+    assert Counter(tuple(r) for r in spark.read.parquet(stats_path).select(cols).collect()) == before
+    fs.rename(live, backup)
+    M.refresh_month(spark, sf0001, 2025, 3, stats_path)
+    assert Counter(tuple(r) for r in spark.read.parquet(stats_path).select(cols).collect()) == before
