@@ -193,3 +193,28 @@ def grouped(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         held.append(batch.slice(last))
     if held:
         yield pa.Table.from_batches(held)
+
+
+class SharedFolder:
+    """A folder every executor reaches, opened from its URI or path inside a task."""
+
+    def __init__(self, uri: str):
+        from pyarrow import fs
+
+        self.files, self.root = fs.FileSystem.from_uri(uri) if ":/" in uri else (fs.LocalFileSystem(), uri)
+        self.files.create_dir(self.root, recursive=True)
+
+    def publish(self, name: str, data: bytes) -> None:
+        """Write a file under a temporary name, then give it its own. A repeated task finds the same file and keeps it."""
+        import uuid
+
+        final, temporary = f"{self.root}/{name}", f"{self.root}/.{uuid.uuid4().hex}.tmp"
+        with self.files.open_output_stream(temporary) as out:
+            out.write(data)
+        if self.files.get_file_info(final).is_file:
+            self.files.delete_file(temporary)
+        else:
+            self.files.move(temporary, final)
+
+    def open(self, name: str):
+        return self.files.open_input_file(f"{self.root}/{name}")
