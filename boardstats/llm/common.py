@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(boardstats.llm)
 # The ASCII white space that separates words: space and the controls 9 to 13.
 SPACE_CLASS = r"[\x20\x09-\x0D]"
 SLICE_BYTES = 4 << 20
+KEY_BUCKETS = 1 << 18
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -102,6 +103,26 @@ def components(edges: DataFrame) -> DataFrame:
     return current.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
 
 
+def possible(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those whose `key` may occur in the one-column table `wanted`, and those where it cannot.
+
+    Compares hashes of keys modulo KEY_BUCKETS, so the broadcast table has at
+    most that many rows. It spares most rows the shuffle of an exact join,
+    which has to follow for the first part.
+    """
+    buckets = wanted.select(F.pmod(F.xxhash64(wanted.columns[0]), F.lit(KEY_BUCKETS)).alias("_bucket")).distinct()
+    same = F.pmod(F.xxhash64(rows[key]), F.lit(KEY_BUCKETS)) == F.col("_bucket")
+    buckets = F.broadcast(stored(buckets, "buckets"))
+    return rows.join(buckets, same, "left_semi"), rows.join(buckets, same, "left_anti")
+
+
+def without(documents: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not in the one-column table `gone`; a null id stays."""
+    gone = stored(gone.toDF("_gone"), "gone")
+    maybe, clear = possible(documents, "doc_id", gone)
+    return clear.union(maybe.join(gone, maybe["doc_id"] == gone["_gone"], "left_anti"))
+
+
 class Texts:
     """UTF-8 bytes of some texts side by side, with NumPy views of their words."""
 

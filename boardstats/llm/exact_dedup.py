@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardstats.llm.common import SPACE_CLASS, read_table, stored
+from boardstats.llm.common import SPACE_CLASS, possible, read_table, stored, without
 
 BLOCK = 4096
 
@@ -72,7 +72,8 @@ def exact_duplicates(documents: DataFrame, block: int = BLOCK) -> DataFrame:
     base = base.withColumn("text_sha256", F.sha2(F.col("normal").cast("binary"), 256))
     facts = stored(base.select("doc_id", "points", "text_sha256").groupBy("doc_id", "text_sha256").agg(F.max("points").alias("points")), "texts")
     shared = facts.groupBy("text_sha256").agg(F.count("*").alias("n")).where("n > 1").select("text_sha256")
-    names = text_identities(base.join(shared, "text_sha256", "left_semi"), block)
+    maybe, _ = possible(base, "text_sha256", shared)
+    names = text_identities(maybe.join(shared, "text_sha256", "left_semi"), block)
     names = names.select(F.col("doc_id").alias("d"), F.col("text_sha256").alias("s"), "level", "name")
     same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_sha256") == F.col("s"))
     copies = stored(facts.join(names, same).drop("d", "s"), "copies")
@@ -92,8 +93,7 @@ def exact_duplicates(documents: DataFrame, block: int = BLOCK) -> DataFrame:
 
 def keep_one_copy(documents: DataFrame) -> DataFrame:
     """The documents without their exact copies, all columns unchanged."""
-    gone = exact_duplicates(documents).where("not kept").select(F.col("doc_id").alias("_gone"))
-    return documents.join(gone, documents["doc_id"] == gone["_gone"], "left_anti")
+    return without(documents, exact_duplicates(documents).where("not kept").select("doc_id"))
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,17 +21,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardstats.llm.common import Texts, WordHasher, components, grouped, mixed, read_table, slices, stored
+from boardstats.llm.common import Texts, WordHasher, components, grouped, mixed, possible, read_table, slices, stored, without
 
 WORDS = 5
 PERCENT = 75
 SKETCH = 64
-LEAF = 64  # documents that are compared exhaustively
-TREES = 5
+CELL = 64  # documents of a large node that the first pass compares with each other
+LEAF = 1024  # documents that are compared exhaustively
+TREES = 4
 BRANCHES = 2
 DEPTH = 8
 # Sketches of sets with the required similarity agree in fewer places than this share of it once in a million pairs.
 SLACK = 2 / 3
+LEAST = int(SKETCH * PERCENT / 100 * SLACK)
 
 _FACTORS = mixed(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -88,8 +90,6 @@ def _candidates(cells: DataFrame) -> DataFrame:
 
     `cells` has cell, doc, label and sketch, and few documents to a cell.
     """
-    least = int(SKETCH * PERCENT / 100 * SLACK)
-
     def resembling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in grouped(batches, "cell"):
             part = part.combine_chunks()
@@ -103,11 +103,11 @@ def _candidates(cells: DataFrame) -> DataFrame:
                 near = near[label[near] != label[near + step]]
                 for at in range(0, len(near), 50_000):
                     pair = near[at : at + 50_000]
-                    pair = pair[(sketches[pair] == sketches[pair + step]).sum(axis=1) >= least]
+                    pair = pair[(sketches[pair] == sketches[pair + step]).sum(axis=1) >= LEAST]
                     hit[pair] = hit[pair + step] = True
-            yield pa.RecordBatch.from_arrays([pa.array(cell[hit]), part.column("doc").combine_chunks().filter(pa.array(hit)), pa.array(label[hit])], ["cell", "doc", "label"])
+            yield from part.filter(pa.array(hit)).to_batches()
 
-    schema = f"cell long, doc {cells.schema['doc'].dataType.simpleString()}, label {cells.schema['label'].dataType.simpleString()}"
+    schema = f"cell long, doc {cells.schema['doc'].dataType.simpleString()}, label {cells.schema['label'].dataType.simpleString()}, sketch array<int>"
     ordered = cells.select("cell", "doc", "label", "sketch").repartition("cell").sortWithinPartitions("cell", "doc")
     return ordered.mapInArrow(resembling, schema)
 
@@ -118,36 +118,33 @@ def _confirmed(candidates: DataFrame, documents: DataFrame) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for part in grouped(batches, "cell"):
-            cells, labels, docs = (part.column(c).to_pylist() for c in ("cell", "label", "doc"))
+            part = part.combine_chunks()
+            docs, labels = part.column("doc").to_pylist(), part.column("label").to_numpy()
+            sketches = part.column("sketch").combine_chunks().flatten().to_numpy().reshape(len(docs), SKETCH)
             edges = np.flatnonzero(np.diff(part.column("cell").to_numpy())) + 1
             found: list[tuple] = []
-            for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(cells)], strict=True):
+            for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(docs)], strict=True):
                 sets = shingle_sets(part.column("text").slice(a, b - a).combine_chunks(), hasher)
-                group = {label: label for label in labels[a:b]}
-
-                def root(x, group=group):
-                    while group[x] != x:
-                        x = group[x]
-                    return x
-
-                for i in range(b - a):
-                    for j in range(i):
-                        x, y = root(labels[a + i]), root(labels[a + j])
-                        small, large = sorted((len(sets[i]), len(sets[j])))
-                        if x == y or 100 * small < PERCENT * large:
+                size, group, sketch = np.array([len(x) for x in sets]), labels[a:b].copy(), sketches[a:b]
+                for i in range(1, b - a):
+                    fits = (group[:i] != group[i]) & (100 * np.minimum(size[:i], size[i]) >= PERCENT * np.maximum(size[:i], size[i]))
+                    near = np.flatnonzero(fits)
+                    for j in near[(sketch[near] == sketch[i]).sum(axis=1) >= LEAST].tolist():
+                        if group[i] == group[j]:
                             continue
                         both = np.concatenate([sets[i], sets[j]])
                         both.sort()
-                        common = int((both[1:] == both[:-1]).sum())
-                        if 100 * common >= PERCENT * (small + large - common):
-                            group[x] = y
+                        common = int(np.count_nonzero(both[1:] == both[:-1]))
+                        if 100 * common >= PERCENT * (len(both) - common):
+                            group[group == group[j]] = group[i]
                             found.append((docs[a + i], docs[a + j]))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, part.schema.field("doc").type) for x in zip(*found, strict=True)], ["a", "b"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    texts = candidates.join(documents.select(F.col("doc_id").alias("doc"), "text"), "doc")
-    return texts.select("cell", "doc", "label", "text").repartition("cell").sortWithinPartitions("cell", "doc").mapInArrow(link, f"a {kind}, b {kind}")
+    maybe, _ = possible(documents.select(F.col("doc_id").alias("doc"), "text"), "doc", candidates.select("doc"))
+    texts = candidates.join(maybe, "doc")
+    return texts.select("cell", "doc", "label", "sketch", "text").repartition("cell").sortWithinPartitions("cell", "doc").mapInArrow(link, f"a {kind}, b {kind}")
 
 
 def _branches(parent: Column, count: int) -> Column:
@@ -169,7 +166,7 @@ def _random_cells(sets: DataFrame) -> DataFrame:
     """Documents by the first nodes of two trees; large nodes are dealt into cells at random."""
     rows = sets.select("doc", "label", _roots(range(2)).alias("node"))
     sizes = rows.groupBy("node").agg(F.count("*").alias("m")).where("m > 1")
-    dealt = F.pmod(F.xxhash64("doc", "node"), F.ceil(F.col("m") / LEAF))
+    dealt = F.pmod(F.xxhash64("doc", "node"), F.ceil(F.col("m") / CELL))
     return rows.join(sizes, "node").select("doc", "label", F.xxhash64("node", dealt).alias("cell"))
 
 
@@ -229,11 +226,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         return stored(_confirmed(stored(_candidates(full), "candidates"), documents), "links")
 
     first = links(_random_cells(members), members)
-    united = components(first).select(F.col("node").alias("doc"), "component")
+    groups = components(first)
+    united = groups.select(F.col("node").alias("doc"), "component")
     labelled = members.drop("label").join(united, "doc", "left")
     labelled = stored(labelled.select("doc", "sketch", F.coalesce("component", "doc").alias("label")), "labelled")
     second = links(_tree_cells(labelled), labelled)
-    united = components(first.union(second)).select(F.col("node").alias("doc"), "component")
+    united = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(second)).select(F.col("node").alias("doc"), "component")
     groups = sets.join(united, "doc", "left").select(*name, F.coalesce("component", "doc").alias("component_id"))
     out = facts.drop("sketch").join(groups, name, "left")
     out = out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -242,8 +240,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents without near duplicates of a smaller id, all columns unchanged."""
-    gone = near_duplicates(documents).where("not kept").select(F.col("doc_id").alias("_gone"))
-    return documents.join(gone, documents["doc_id"] == gone["_gone"], "left_anti")
+    return without(documents, near_duplicates(documents).where("not kept").select("doc_id"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardstats.llm.common import Texts, WordHasher, held_out, read_table, slices, stored
+from boardstats.llm.common import Texts, WordHasher, held_out, read_table, slices, stored, without
 
 FOURIER_FEATURES = 384
 RIDGE = 1e-3
@@ -226,5 +226,4 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_good(documents: DataFrame, labels: DataFrame, accepted: float = ACCEPTED) -> DataFrame:
     """The documents that the classifier accepts, all columns unchanged."""
-    gone = quality_scores(documents, labels, accepted).where("predicted = 0").select(F.col("doc_id").alias("_gone"))
-    return documents.join(gone, documents["doc_id"] == gone["_gone"], "left_anti")
+    return without(documents, quality_scores(documents, labels, accepted).where("predicted = 0").select("doc_id"))
