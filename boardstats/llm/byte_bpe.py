@@ -72,13 +72,13 @@ class RankedWords(SpacedWords):
 
         self.split = regex.compile(pattern).findall
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(ranks))
-        self.ranks, self.known, self.used = ranks, {}, 0
+        self.ranks = ranks
+        self.forget()
         # The inverse mapping, from the model's own pieces.
         self.spelling = [self.model.id_to_piece(i).translate({256 + b: b for b in range(256)}).encode("latin-1") for i in range(len(ranks))]
 
     def learn(self, words: Iterable) -> None:
         words = list(words)
-        self.used += sum(len(w) + 100 for w in words)
         parts = [[p.encode() for p in self.split(self.whole(w))] for w in words]
         new = list({p for part in parts for p in part})
         # A pre-token that is itself in the vocabulary is that token.
@@ -109,7 +109,7 @@ def encoded(documents: DataFrame, ranks: str, pattern: str = PATTERN, with_ids:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = RankedWords(parse_ranks(sent.value), pattern)
-        for batch in slices(batches, most=16 << 20):
+        for batch in slices(batches):
             ids = encoder(batch.column("text").to_pylist())
             columns = [
                 batch.column("doc_id"),

@@ -14,11 +14,12 @@ from collections.abc import Iterable
 
 import numpy as np
 
-CACHED_BYTES = 48 << 20
+KNOWN_WORDS = 400_000
 _CUT = re.compile(r"(?<=\S) ")
 _RUN = re.compile(r"[\s\x85] ")
-# Letters that Unicode normalisation leaves alone and that every version of the tables calls letters.
-_LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+").fullmatch
+# Latin letters, then ASCII symbols. The split pattern cuts between the two and nowhere else; it treats ' and digits
+# in other ways. Unicode normalisation leaves these letters alone.
+_PARTS = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 # Byte-level vocabularies write a byte that has no visible Latin-1 character as one from 256 up.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
 _VISIBLE = {b: 256 + i for i, b in enumerate(_HIDDEN)}
@@ -34,7 +35,6 @@ class SpacedWords:
     """Encoder for byte-level BPE whose words carry the space before them."""
 
     suffix = ""
-    marks = {".": ".", ",": ","}
     before = "\u0120"  # how the vocabulary writes a space
 
     def __init__(self, file_text: str):
@@ -46,8 +46,10 @@ class SpacedWords:
         self.byte_length = np.zeros(max(vocabulary.values()) + 2, np.int64)
         for token, i in vocabulary.items():
             self.byte_length[i] = len(token.removesuffix(self.suffix) if self.suffix else token)
-        self.known: dict = {}
-        self.used = 0
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.stems, self.tails = {}, {}, {}
 
     def words(self, text: str) -> list:
         parts = _CUT.split(text) if _RUN.search(text) else text.split(" ")
@@ -66,26 +68,28 @@ class SpacedWords:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def letters(self, word) -> str | None:
-        """The word in the vocabulary's spelling when it has Latin letters only: the split pattern leaves it whole."""
-        if not (isinstance(word, str) and _LETTERS(word)):
-            return None
-        return word if word.isascii() else word.encode().decode("latin-1").translate(_VISIBLE)
+    def plain(self, word) -> str:
+        """The word as text, or nothing when it has no space before it."""
+        return word if isinstance(word, str) else ""
 
     def learn(self, words: Iterable) -> None:
-        """Encode new words: letters by the merge rules alone, with or without a final mark; others in long texts."""
-        self.used += sum(len(w) + 100 for w in words)
-        merge, stops = self.tokenizer.model.tokenize, {m: array("I", [self.tokenizer.token_to_id(m + self.suffix)]) for m in ".,"}
-        others = []
+        """Encode new words: letters by the merge rules alone, symbols after them once per kind, others in long texts."""
+        merge, known, others = self.tokenizer.model.tokenize, self.known, []
         for word in words:
-            letters, stop = self.letters(word), None
-            if letters is None and word and word[-1:] in self.marks:
-                letters, stop = self.letters(word[:-1]), stops[self.marks[word[-1:]]]
-            if letters:
-                ids = array("I", [t.id for t in merge(self.before + letters)])
-                self.known[word] = (ids + stop if stop else ids).tobytes()
-            else:
+            parts = _PARTS(self.plain(word))
+            if not parts:
                 others.append(word)
+                continue
+            letters, tail = parts.groups()
+            ids = self.stems.get(letters)
+            if ids is None:
+                spelling = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_VISIBLE)
+                ids = self.stems[letters] = array("I", [t.id for t in merge(self.before + spelling)]).tobytes()
+            if tail:
+                if tail not in self.tails:
+                    self.tails[tail] = self._encode([tail])[0]
+                ids += self.tails[tail]
+            known[word] = ids
         self.learn_others(others)
 
     def learn_others(self, words: list) -> None:
@@ -107,8 +111,8 @@ class SpacedWords:
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        if self.used > CACHED_BYTES:
-            self.known, self.used = {}, 0
+        if len(self.known) > KNOWN_WORDS:
+            self.forget()
         cut = [self.words(t) if t else [] for t in texts]
         self.learn(set().union(*cut) - self.known.keys())
         ids = self.known.__getitem__
@@ -119,11 +123,10 @@ class BareWords(SpacedWords):
     """Encoder for BPE with word ends that drops white space and case."""
 
     suffix = "</w>"
-    marks = {b".": ".", b",": ","}
     before = ""
 
-    def letters(self, word: bytes) -> str | None:
-        return word.decode() if word.isalpha() else super().letters(word.decode().lower())
+    def plain(self, word: bytes) -> str:
+        return word.decode().lower()
 
     def words(self, text: str) -> list:
         return text.encode().lower().split()  # bytes: only ASCII letters and white space are touched
