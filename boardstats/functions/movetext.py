@@ -31,8 +31,8 @@ TOKEN_RE = re.compile(
     | (?P<close>\))
     | (?P<nag>\$\d+)
     | (?P<result>(?:1-0|0-1|1/2-1/2|\*)(?=[\s(){};]|$))
-    | (?P<number>\d+\.+)
-    | (?P<word>[^\s{}();]+)
+    | (?P<number>\d+(?:\.+|(?=\s|$)))
+    | (?P<word>[^\s{}();$]+)
     """,
     re.VERBOSE,
 )
@@ -65,7 +65,10 @@ def split_tags(pgn: str) -> tuple[dict[str, str], str]:
 
 
 def mainline_moves(movetext: str) -> list[str]:
-    """Move tokens of the mainline, stripped of numbers and annotation suffixes."""
+    """Move tokens of the mainline, stripped of numbers and annotation suffixes.
+
+    The game ends at its result token; whatever follows is another game.
+    """
     moves: list[str] = []
     depth = 0
     for m in TOKEN_RE.finditer(movetext):
@@ -74,14 +77,12 @@ def mainline_moves(movetext: str) -> list[str]:
             depth += 1
         elif kind == "close":
             depth = max(depth - 1, 0)
+        elif kind == "result" and depth == 0:
+            break
         elif kind == "word" and depth == 0:
             word = SUFFIX_RE.sub("", m.group(kind))
-            lead = re.match(r"^\d+\.+", word)
-            if lead:
-                word = word[lead.end():]
-            if not word:
-                continue
-            moves.append(word)
+            if word:
+                moves.append(word)
     return moves
 
 

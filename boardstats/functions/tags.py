@@ -6,15 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _tag_pattern(name: str) -> str:
-    # A tag pair on its own line: [Name "value"]; the first occurrence counts.
-    return r'(?m)^[ \t]*\[' + name + r'[ \t]+"([^"\r\n]*)"[ \t]*\][ \t]*\r?$'
+def tag_section(pgn: Column) -> Column:
+    """The lines before the movetext: tag pairs, blank lines and % lines."""
+    return F.regexp_extract(pgn, r"^(?:[ \t]*+(?:[\[%][^\r\n]*+)?+(?:\r?\n|\r|$))*+", 0)
 
 
 def tag(pgn: Column, name: str) -> Column:
-    """Value of tag `name` (case-sensitive), or null when the tag is absent."""
-    pattern = _tag_pattern(name)
-    return F.when(pgn.rlike(pattern), F.regexp_extract(pgn, pattern, 1))
+    """Value of tag `name` (case-sensitive), or null when the tag is absent.
+
+    The first pair [Name "value"] on a line of its own before the movetext
+    counts. A backslash in the value escapes a quote or another backslash.
+    """
+    pattern = r'(?m)^[ \t]*\[' + name + r'[ \t]+"((?:[^"\\\r\n]|\\.)*+)"[ \t]*\][ \t]*\r?$'
+    section = tag_section(pgn)
+    value = F.regexp_replace(F.regexp_extract(section, pattern, 1), r'\\(["\\])', "$1")
+    return F.when(section.rlike(pattern), value)
 
 
 def final_result_token(pgn: Column) -> Column:

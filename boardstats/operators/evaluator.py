@@ -184,7 +184,8 @@ def _train_group(table: pa.Table, model_bc, seed: int, epoch: int, batch_size: i
         else:
             rows = np.arange(new.shape[0])
             delta = new.astype(np.float64) - old.astype(np.float64)
-        parts.append(_rows_table(name, rows, shard, delta * n))
+        # The last value is the weight: a row's changes are averaged over the shards that touched it.
+        parts.append(_rows_table(name, rows, shard, np.column_stack([delta * n, np.full(len(rows), n)])))
     parts.append(_rows_table("__loss__", np.asarray([shard]), shard, np.asarray([[sse]])))
     return pa.concat_tables(parts)
 
@@ -193,9 +194,10 @@ def _partition_trainer(model_bc, seed: int, epoch: int, batch_size: int, lr: flo
     """Train every shard found in one stored partition (shards never span partitions)."""
 
     def run(batches):
-        table = pa.Table.from_batches(list(batches))
-        if table.num_rows == 0:
+        filled = [batch for batch in batches if batch.num_rows]
+        if not filled:
             return
+        table = pa.Table.from_batches(filled)
         shard_ids = sorted(set(table.column("shard").to_pylist()))
         for shard in shard_ids:
             part = table.filter(pc.equal(table.column("shard"), shard))
@@ -284,21 +286,20 @@ def train(
             _sum_rows, SUM_SCHEMA
         )
         table = combined.toArrow()
-        names = table.column("tensor").to_pylist()
-        rows = table.column("row").to_numpy()
-        values = table.column("values")
         sse = 0.0
-        for i, name in enumerate(names):
-            vals = np.asarray(values[i].values.to_numpy(zero_copy_only=False), dtype=np.float64)
+        for name in (*K.TENSORS, "__loss__"):
+            part = table.filter(pc.equal(table.column("tensor"), name)).combine_chunks()
+            if not part.num_rows:
+                continue
+            sums = part.column("values").combine_chunks().flatten().to_numpy().reshape(part.num_rows, -1)
             if name == "__loss__":
-                sse += float(vals[0])
+                sse = float(sums.sum())
                 continue
-            update = (vals / n_total).astype(np.float32)
-            target = model[name]
-            if target.ndim == 1:
-                target += update
+            update = (sums[:, :-1] / sums[:, -1:]).astype(np.float32)
+            if model[name].ndim == 1:
+                model[name] += update[0]
             else:
-                target[rows[i]] += update
+                model[name][part.column("row").to_numpy()] += update
         bc.unpersist()
         losses.append((epoch, n_total, sse / n_total))
         if on_epoch is not None:

@@ -142,7 +142,7 @@ def quarantine(entries: DataFrame, bodies: DataFrame) -> DataFrame:
         "username",
         F.when(~F.col("is_object"), F.lit("bad_json"))
         .when(F.col("uuid").isNull(), F.lit("no_uuid"))
-        .when(F.col("pgn").isNull(), F.lit("no_pgn"))
+        .when(F.col("lacks_pgn"), F.lit("no_pgn"))
         .alias("reason"),
     ).where(F.col("reason").isNotNull())
     return fetch_level.unionByName(entry_level)

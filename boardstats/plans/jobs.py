@@ -132,7 +132,7 @@ def approx_distinct_games(spark: SparkSession, root: str) -> DataFrame:
     with partial aggregation; the overall estimate unions the month sketches,
     so the data is read once.
     """
-    rated = A.rated_entries(spark, root).select("year", "month", "uuid")
+    rated = A.landed_rated_ids(spark, root)
     sketches = rated.groupBy("year", "month").agg(F.hll_sketch_agg("uuid", 16).alias("s"))
     per_month = sketches.select("year", "month", F.hll_sketch_estimate("s").cast("double").alias("estimate"))
     overall = sketches.agg(F.hll_union_agg("s").alias("s")).select(
@@ -268,7 +268,7 @@ def _backfilled(spark: SparkSession, root: str, titles: Iterable[str] | None = (
 
 
 def backfill_monthly_stats(spark: SparkSession, root: str, titles: Iterable[str] | None = ("GM",)) -> DataFrame:
-    return spark.read.parquet(_backfilled(spark, root, titles)).select("year", "month", "position", "total", "result")
+    return io.read_stats(spark, _backfilled(spark, root, titles)).select("year", "month", "position", "total", "result")
 
 
 def refresh_month_stats(
@@ -278,7 +278,7 @@ def refresh_month_stats(
     """Backfill every month, then recompute one month from all current landings."""
     stats_path = _backfilled(spark, root, titles)
     M.refresh_month(spark, root, year, month, stats_path, titles)
-    return spark.read.parquet(stats_path).select("year", "month", "position", "total", "result")
+    return io.read_stats(spark, stats_path).select("year", "month", "position", "total", "result")
 
 
 def stage_counts(
@@ -288,7 +288,7 @@ def stage_counts(
     work = new_work_dir(spark, "stages")
     stats_path = f"{work}/stats"
     M.monthly_position_stats(spark, root, year, month, stats_path, titles, work_dir=work)
-    roster = spark.read.schema("username string").csv(f"{work}/roster")
+    roster = io.read_roster_csv(spark, f"{work}/roster")
     games = io.read_games_csv(spark, f"{work}/games")
     stats = io.read_stats(spark, stats_path, (year, month), (year, month))
     supported = S.min_support(stats, 10)
@@ -403,7 +403,7 @@ def probe_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_time_stats(spark: SparkSession, root: str, titles: Iterable[str] | None = ("GM",)) -> DataFrame:
-    games_stats = spark.read.parquet(_backfilled(spark, root, titles)).select("position", "total", "result")
+    games_stats = io.read_stats(spark, _backfilled(spark, root, titles)).select("position", "total", "result")
     both = _batches(spark, root).select("position", "total", "result").unionByName(games_stats)
     path = f"{new_work_dir(spark, 'all-time')}/merged"
     io.write_merged(S.merge_stats(both), path)
@@ -618,4 +618,4 @@ def stream_monthly_stats(spark: SparkSession, root: str, titles: Iterable[str] |
     ensure_checkpoint_dir(spark)
     work = new_work_dir(spark, "stream-monthly")
     stats_path = ingest.run_monthly_stats(spark, root, root, work, titles)
-    return spark.read.parquet(stats_path).select("year", "month", "position", "total", "result")
+    return io.read_stats(spark, stats_path).select("year", "month", "position", "total", "result")

@@ -36,7 +36,8 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder this library may write scratch tables under.
 
     It is the session's `spark.checkpoint.dir`; when that is unset, the SQL
-    warehouse folder is used instead. Both are locations every executor sees.
+    warehouse folder is used instead, unless it lies on the driver's own disk
+    while executors run elsewhere.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -44,6 +45,9 @@ def shared_root(spark: SparkSession) -> str:
         root = root.get() if root.isDefined() else None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        on_this_machine = spark.sparkContext.master.startswith("local")
+        if not on_this_machine and (root.startswith("file:") or "://" not in root):
+            raise ValueError(f"executors cannot share {root}; set spark.checkpoint.dir to a folder they all reach")
     return root.rstrip("/")
 
 
@@ -82,3 +86,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file matches a Hadoop glob pattern."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return found is not None and len(found) > 0

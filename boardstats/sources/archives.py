@@ -15,16 +15,6 @@ from pyspark.sql import functions as F
 
 TITLES = ("GM", "WGM", "IM", "WIM", "FM", "WFM", "NM", "WNM", "CM", "WCM")
 
-# The parts of a game object the pipeline reads. uuid, pgn and rated are kept
-# as variants so their JSON type can be checked (a string "true" or a number 1
-# is not the JSON boolean true); a malformed object lands in _corrupt_record.
-GAME_SCHEMA = (
-    "uuid variant, pgn variant, rated variant, end_time variant, "
-    "white struct<username: string, rating: bigint, result: string>, "
-    "black struct<username: string, rating: bigint, result: string>, "
-    "rules string, time_class string, _corrupt_record string"
-)
-
 # An archive response body, when it was landed whole.
 BODY_SCHEMA = "games variant, _corrupt_record string"
 
@@ -68,54 +58,63 @@ def _json_string(field: Column) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", F.variant_get(field, "$", "string"))
 
 
-def parse_game(game: Column) -> Column:
-    return F.from_json(game, GAME_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+def game_fields(game: Column) -> dict[str, Column]:
+    """What the pipeline reads of a game object's JSON text, each null unless it has the right JSON type.
+
+    A game is an object when its whole text is one JSON object; fields nobody
+    reads may hold anything. The text is parsed inside a wrapper whose second
+    field is lost when something follows the object.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"game":'), game, F.lit(',"whole":1}')))
+    is_object = F.coalesce((F.try_variant_get(wrapped, "$.whole", "int") == 1) & game.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+    uuid, pgn, rated = (F.try_variant_get(wrapped, f"$.game.{name}", "variant") for name in ("uuid", "pgn", "rated"))
+    is_true_or_false = F.schema_of_variant(rated) == "BOOLEAN"
+    return {
+        "is_object": is_object,
+        "uuid": F.when(is_object, _json_string(uuid)),
+        "pgn": F.when(is_object, _json_string(pgn)),
+        "lacks_pgn": is_object & F.coalesce(F.schema_of_variant(pgn) == "VOID", F.lit(True)),
+        "rated": F.when(is_object & is_true_or_false, F.try_variant_get(rated, "$", "boolean")),
+        "end_time": F.when(is_object, F.try_variant_get(wrapped, "$.game.end_time", "bigint")),
+    }
 
 
 def fetches(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "archive_fetches")
 
 
-def parsed_entries(spark: SparkSession, root: str, fetch_subset: DataFrame | None = None) -> DataFrame:
+def _landed_entries(spark: SparkSession, root: str, fetch_subset: DataFrame | None) -> DataFrame:
+    entries = read_table(spark, root, "archive_entries").select("fetch_id", "entry_no", "game")
+    chosen = fetch_subset if fetch_subset is not None else fetches(spark, root)
+    fetch = chosen.select("fetch_id", "username", "year", "month", "status", "fetched_at")
+    fields = [column.alias(name) for name, column in game_fields(F.col("game")).items()]
+    return entries.join(fetch, "fetch_id").select(
+        "fetch_id", "entry_no", "username", "year", "month", "status", "fetched_at", *fields
+    )
+
+
+def parsed_entries(
+    spark: SparkSession, root: str, fetch_subset: DataFrame | None = None, only_rated: bool = False
+) -> DataFrame:
     """Archive entries once per (fetch_id, entry_no), with their fetch and parsed game.
 
     Columns: fetch_id, entry_no, username (the fetch's), year, month, status,
-    fetched_at, is_object, uuid, pgn, rated, end_time.
+    fetched_at, is_object, uuid, pgn, lacks_pgn, rated, end_time.
 
     `fetch_subset` (rows of archive_fetches) restricts the entries before any
     JSON is parsed: the small fetch side is filtered first and the join keeps
     only its entries (Spark may also push a runtime filter into the scan).
+    `only_rated` drops all other games before the rows are shuffled.
     """
-    entries = read_table(spark, root, "archive_entries").select("fetch_id", "entry_no", "game")
-    chosen = fetch_subset if fetch_subset is not None else fetches(spark, root)
-    fetch = chosen.select("fetch_id", "username", "year", "month", "status", "fetched_at")
-    parsed = entries.join(fetch, "fetch_id").withColumn("j", parse_game(F.col("game")))
-    is_object = F.col("j").isNotNull() & F.col("j._corrupt_record").isNull()
-    rated = F.when(
-        F.schema_of_variant(F.col("j.rated")) == "BOOLEAN", F.variant_get(F.col("j.rated"), "$", "boolean")
-    )
-    end_time = F.try_variant_get(F.col("j.end_time"), "$", "bigint")
-    out = parsed.select(
-        "fetch_id",
-        "entry_no",
-        "username",
-        "year",
-        "month",
-        "status",
-        "fetched_at",
-        is_object.alias("is_object"),
-        F.when(is_object, _json_string(F.col("j.uuid"))).alias("uuid"),
-        F.when(is_object, _json_string(F.col("j.pgn"))).alias("pgn"),
-        F.when(is_object, rated).alias("rated"),
-        F.when(is_object, end_time).alias("end_time"),
-    )
+    out = _landed_entries(spark, root, fetch_subset)
+    if only_rated:
+        out = out.where(rated_filter())
     # Rows landed twice are identical, so any copy of a key will do. Hashing on
-    # the key first makes the dedup reuse that partitioning and keeps enough
+    # the fetch first makes the dedup reuse that partitioning and keeps enough
     # tasks for the Python stages downstream.
     from boardstats.session import task_partitions
 
-    n = task_partitions(spark)
-    return out.repartition(n, "fetch_id", "entry_no").dropDuplicates(["fetch_id", "entry_no"])
+    return out.repartition(task_partitions(spark), "fetch_id").dropDuplicates(["fetch_id", "entry_no"])
 
 
 def rated_filter() -> Column:
@@ -130,7 +129,12 @@ def rated_filter() -> Column:
 
 def rated_entries(spark: SparkSession, root: str) -> DataFrame:
     """Rated games with a JSON-string id and PGN, with their fetch's columns."""
-    return parsed_entries(spark, root).where(rated_filter())
+    return parsed_entries(spark, root, only_rated=True)
+
+
+def landed_rated_ids(spark: SparkSession, root: str) -> DataFrame:
+    """(year, month, uuid) of every landed rated game, repeats included; no game text is shuffled."""
+    return _landed_entries(spark, root, None).where(rated_filter()).select("year", "month", "uuid")
 
 
 def rated_games(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardstats.session import has_files
+
 # Writer options that keep values exactly: quote and escape are both the
 # double quote (a quote inside a value is doubled) and nothing is trimmed.
 _CSV_EXACT = {
@@ -31,12 +33,14 @@ def write_roster_csv(roster: DataFrame, path: str) -> None:
 
 
 def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
-    """First field of each line; blank lines are skipped by the CSV reader."""
+    """First field of each line; blank lines are skipped, a quoted empty name is kept."""
+    empty = "\u0001"  # how the reader reports a quoted empty field, which it would otherwise make null
     return (
         spark.read.schema(ROSTER_SCHEMA)
-        .options(multiLine="true", quote='"', escape='"', mode="PERMISSIVE")
+        .options(multiLine="true", quote='"', escape='"', mode="PERMISSIVE", emptyValue=empty)
         .csv(path)
         .where(F.col("username").isNotNull())
+        .select(F.when(F.col("username") == empty, "").otherwise(F.col("username")).alias("username"))
     )
 
 
@@ -83,7 +87,12 @@ def write_stats(stats: DataFrame, path: str) -> None:
 def read_stats(
     spark: SparkSession, path: str, first: tuple[int, int] | None = None, last: tuple[int, int] | None = None
 ) -> DataFrame:
-    """Rows of a partitioned statistics table in [first, last]; other months are pruned."""
+    """Rows of a partitioned statistics table in [first, last]; other months are pruned.
+
+    A table that has no month yet has no rows.
+    """
+    if not has_files(spark, f"{path}/year=*/month=*/*.parquet"):
+        return spark.createDataFrame([], "position string, total bigint, result double, year int, month int")
     df = spark.read.parquet(path)
     if first is not None:
         df = df.where((F.col("year") > first[0]) | ((F.col("year") == first[0]) & (F.col("month") >= first[1])))

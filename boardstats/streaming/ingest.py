@@ -27,41 +27,37 @@ from pyspark.sql import functions as F
 from boardstats.functions.tags import outcome
 from boardstats.operators.replay import positions_of, replay
 from boardstats.operators.stats import merge_stats, position_stats
+from boardstats.session import is_folder
 from boardstats.sources import archives as A
 from boardstats.sources import files as io
 
 ENTRY_SCHEMA = "fetch_id bigint, entry_no int, username string, game string"
 
 
-def entries_stream(spark: SparkSession, root: str, source_glob: str = "archive_entries*.parquet") -> DataFrame:
-    """archive_entries files under `root` as a stream, one file per micro-batch."""
-    return (
-        spark.readStream.schema(ENTRY_SCHEMA)
-        .option("pathGlobFilter", source_glob)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(root)
-    )
+def entries_stream(
+    spark: SparkSession, root: str, source_glob: str = "archive_entries*.parquet", files_per_batch: int | None = None
+) -> DataFrame:
+    """The archive_entries table under `root` as a stream, whether it is a folder of part files or single files.
+
+    A folder named archive_entries.parquet is read whole; otherwise every file
+    that matches `source_glob` counts. `files_per_batch` limits a micro-batch.
+    """
+    reader = spark.readStream.schema(ENTRY_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    table = f"{root.rstrip('/')}/archive_entries.parquet"
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", source_glob).parquet(root)
 
 
 def parse_stream(entries: DataFrame, fetches: DataFrame) -> DataFrame:
     """Typed game columns for streamed entries (stream-static join on fetch_id)."""
-    fetch = fetches.select("fetch_id", F.col("username").alias("owner"), "year", "month", "status")
-    parsed = entries.join(fetch, "fetch_id").withColumn("j", A.parse_game(F.col("game")))
-    is_object = F.col("j").isNotNull() & F.col("j._corrupt_record").isNull()
-    rated = F.when(
-        F.schema_of_variant(F.col("j.rated")) == "BOOLEAN", F.variant_get(F.col("j.rated"), "$", "boolean")
-    )
-    return parsed.select(
-        "fetch_id",
-        "entry_no",
-        F.col("owner").alias("username"),
-        "year",
-        "month",
-        "status",
-        is_object.alias("is_object"),
-        F.when(is_object, A._json_string(F.col("j.uuid"))).alias("uuid"),
-        F.when(is_object, A._json_string(F.col("j.pgn"))).alias("pgn"),
-        F.when(is_object, rated).alias("rated"),
+    fetch = fetches.select("fetch_id", "username", "year", "month", "status")
+    fields = A.game_fields(F.col("game"))
+    return entries.drop("username").join(fetch, "fetch_id").select(
+        "fetch_id", "entry_no", "username", "year", "month", "status",
+        *[fields[name].alias(name) for name in ("is_object", "uuid", "pgn", "rated")],
     )
 
 
