@@ -24,7 +24,7 @@ cloudpickle.register_pickle_by_value(boardstats.llm)
 
 # The ASCII white space that separates words: space and the controls 9 to 13.
 SPACE_CLASS = r"[\x20\x09-\x0D]"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 KEY_BUCKETS = 1 << 18
 
 

@@ -11,9 +11,16 @@ BLOCK = 4096
 
 
 def _named(values: DataFrame) -> DataFrame:
-    """Sort distinct rows into ascending integer names, one range of rows per task."""
+    """Sort distinct rows into integer names, one range of rows per task.
+
+    Rows are ordered by their first characters, then by a hash, then in full.
+    Range limits are chosen from the first two, which keeps their sample small
+    however long the rows are.
+    """
     cols = values.columns
-    ranged = values.distinct().repartitionByRange(*cols).sortWithinPartitions(*cols)
+    heads = [F.substring(c, 1, 64) if kind == "string" else F.col(c) for c, kind in values.dtypes]
+    order = [*heads, F.xxhash64(*cols)]
+    ranged = values.distinct().repartitionByRange(*order).sortWithinPartitions(*order, *cols)
     return stored(ranged.withColumn("name", F.monotonically_increasing_id()), "names")
 
 
