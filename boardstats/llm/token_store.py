@@ -25,6 +25,7 @@ from boardstats.session import new_work_dir
 
 FILE_BYTES = 32 << 20
 SAMPLE_ROWS = 1000
+SAMPLE_STEP = 16
 SAMPLE_CHARACTERS = 8192
 DICTIONARY_BYTES = 64 << 10
 _FOOTER = "<Q32s8s"
@@ -33,11 +34,14 @@ _MAGIC = b"TOKENS01"
 
 
 def trained_dictionary(documents: DataFrame, tokenizer: str) -> bytes:
-    """A zstandard dictionary from the id arrays of at most SAMPLE_ROWS short documents, chosen by a hash of the id."""
+    """A zstandard dictionary from the id arrays of the first SAMPLE_ROWS short documents that a hash of the id selects.
+
+    Reading stops once they are found. The dictionary affects the size of the files and nothing else.
+    """
     import zstandard
 
     short = documents.where(F.length("text").between(1, SAMPLE_CHARACTERS))
-    rows = short.select("text", F.xxhash64("doc_id").alias("h")).orderBy("h", "text").limit(SAMPLE_ROWS).collect()
+    rows = short.where(F.xxhash64("doc_id") % SAMPLE_STEP == 0).select("text").limit(SAMPLE_ROWS).collect()
     samples = BareWords(tokenizer)([r["text"] for r in rows])
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()

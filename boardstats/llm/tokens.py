@@ -7,7 +7,6 @@ are therefore its words' ids side by side, and most words repeat.
 
 from __future__ import annotations
 
-import json
 import re
 from array import array
 from collections.abc import Iterable
@@ -42,7 +41,7 @@ class SpacedWords:
 
         self.tokenizer = Tokenizer.from_str(file_text)
         self.tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
-        vocabulary = json.loads(file_text)["model"]["vocab"]
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.byte_length = np.zeros(max(vocabulary.values()) + 2, np.int64)
         for token, i in vocabulary.items():
             self.byte_length[i] = len(token.removesuffix(self.suffix) if self.suffix else token)
