@@ -307,15 +307,19 @@ def train(
     return model, losses
 
 
-def model_rows(model: dict[str, np.ndarray]) -> list[tuple[str, int, list[float]]]:
-    out = []
-    for name in K.TENSORS:
-        arr = model[name]
-        if arr.ndim == 1:
-            out.append((name, 0, arr.astype(float).tolist()))
-        else:
-            out.extend((name, i, arr[i].astype(float).tolist()) for i in range(arr.shape[0]))
-    return out
+def fit_output(spark: SparkSession, examples: DataFrame, model: dict[str, np.ndarray]) -> None:
+    """Scale and shift the last layer to the least squared error on `examples`.
+
+    The error then never exceeds the targets' variance, however few steps the
+    training had. One aggregate over the predictions gives both numbers.
+    """
+    p, t = F.col("prediction"), F.col("target").cast("double")
+    m = score(spark, examples, model, keep=("target",)).agg(
+        F.covar_pop(p, t).alias("cov"), F.var_pop(p).alias("var"), F.avg(p).alias("p"), F.avg(t).alias("t")
+    ).first()
+    slope = m["cov"] / m["var"] if m["var"] else 0.0
+    model["mlp.4.weight"] *= np.float32(slope)
+    model["mlp.4.bias"][:] = slope * (model["mlp.4.bias"] - m["p"]) + m["t"]
 
 
 WEIGHTS_SCHEMA = T.StructType(

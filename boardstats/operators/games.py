@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardstats.functions.tags import headers, outcome, tag
@@ -85,33 +85,35 @@ def player_results(first_copies: DataFrame) -> DataFrame:
     return agg.withColumn("score", (F.col("wins") + F.col("draws") / 2) / F.col("games"))
 
 
+def next_month_start() -> Column:
+    """The first instant (UTC) after the row's `year` and `month`."""
+    first = F.make_date("year", "month", F.lit(1))
+    following = F.add_months(first, 1)
+    return F.make_timestamp(F.year(following), F.month(following), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+
+
 def late_arrivals(rated: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Rated games only in a refetch of their player-month, or ending after the month."""
-    ok = fetches.where(F.col("status") == 200)
-    w = Window.partitionBy("username", "year", "month").orderBy("fetched_at", "fetch_id")
+    """Rated games only in a refetch of their player-month, or ending after the month.
+
+    Rows learn from the small fetch table whether theirs was the first good
+    fetch; a window over the few copies of a game in one player-month then
+    tells whether that fetch held it. The games are read and shuffled once,
+    and no player's games are gathered.
+    """
+    by_time = Window.partitionBy("username", "year", "month").orderBy("fetched_at", "fetch_id")
     earliest = (
-        ok.select("fetch_id", "username", "year", "month", F.row_number().over(w).alias("k"))
-        .where("k = 1")
-        .select(F.col("fetch_id").alias("first_fetch"), "username", "year", "month")
-    )
-    in_first = (
-        rated.join(earliest, ["username", "year", "month"])
-        .where(F.col("fetch_id") == F.col("first_fetch"))
-        .select("username", "year", "month", "uuid")
-        .distinct()
-    )
-    refetch_only = rated.join(in_first, ["username", "year", "month", "uuid"], "left_anti").select(
-        "fetch_id", "entry_no", F.lit("refetch_only").alias("reason"), "uuid"
-    )
-    next_month = F.make_timestamp(
-        F.when(F.col("month") == 12, F.col("year") + 1).otherwise(F.col("year")),
-        F.when(F.col("month") == 12, F.lit(1)).otherwise(F.col("month") + 1),
-        F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"),
-    )
-    after = rated.where(F.col("end_time") >= F.unix_seconds(next_month)).select(
-        "fetch_id", "entry_no", F.lit("after_month").alias("reason"), "uuid"
+        fetches.where(F.col("status") == 200).withColumn("k", F.row_number().over(by_time)).where("k = 1")
+        .select("fetch_id", F.lit(True).alias("is_first"))
+    )
+    copies = Window.partitionBy("username", "year", "month", "uuid")
+    held = F.coalesce(F.bool_or("is_first").over(copies), F.lit(False))
+    reasons = F.array(
+        F.when(~F.col("in_first"), F.lit("refetch_only")),
+        F.when(F.col("end_time") >= F.unix_seconds(next_month_start()), F.lit("after_month")),
     )
-    return refetch_only.unionByName(after)
+    slim = rated.select("fetch_id", "entry_no", "uuid", "username", "year", "month", "end_time")
+    marked = slim.join(earliest, "fetch_id", "left").withColumn("in_first", held)
+    return marked.select("fetch_id", "entry_no", F.explode(F.array_compact(reasons)).alias("reason"), "uuid")
 
 
 def roster_title_changes(listed: DataFrame) -> DataFrame:

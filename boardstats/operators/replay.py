@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boardstats.functions.fen import position_key
+from boardstats.functions.board import position_key as key_of
 from boardstats.functions.movetext import replay_pgn
 
 MAX_ROWS_PER_BATCH = 8192
@@ -37,6 +38,7 @@ def _replay_batches(
         lasts: list[int | None] = []
         fens: list[str | None] = []
         nexts: list[str | None] = []
+        firsts: list[bool] = []
         reasons: list[str | None] = []
 
         def flush() -> pa.RecordBatch:
@@ -48,8 +50,8 @@ def _replay_batches(
             ]
             names = list(keep) + ["ply", "plies", "fen"]
             if with_next:
-                arrays.append(pa.array(nexts, type=pa.string()))
-                names.append("next_fen")
+                arrays += [pa.array(nexts, type=pa.string()), pa.array(firsts, type=pa.bool_())]
+                names += ["next_fen", "first_time"]
             arrays.append(pa.array(reasons, type=pa.string()))
             names.append("reason")
             return pa.RecordBatch.from_arrays(arrays, names=names)
@@ -57,6 +59,12 @@ def _replay_batches(
         for i, pgn in enumerate(pgns):
             game_fens, reason = replay_pgn(pgn)
             last = len(game_fens) - 1
+            if with_next:
+                keys = [key_of(fen) for fen in game_fens]
+                seen: set[tuple[str, str | None]] = set()
+                for step in zip(keys, [*keys[1:], None]):
+                    firsts.append(step not in seen)
+                    seen.add(step)
             for ply, fen in enumerate(game_fens):
                 take.append(i)
                 plies.append(ply)
@@ -70,19 +78,22 @@ def _replay_batches(
                 lasts.append(last if game_fens else None)
                 fens.append(None)
                 nexts.append(None)
+                firsts.append(False)
                 reasons.append(reason)
             if len(take) >= MAX_ROWS_PER_BATCH:
                 yield flush()
-                take, plies, lasts, fens, nexts, reasons = [], [], [], [], [], []
+                take, plies, lasts, fens, nexts, firsts, reasons = [], [], [], [], [], [], []
         if take:
             yield flush()
 
 
 def replay(games: DataFrame, keep: Sequence[str], with_next: bool = False) -> DataFrame:
-    """Replay the `pgn` column; output `keep` columns plus ply, plies, fen, [next_fen,] reason.
+    """Replay the `pgn` column; output `keep` columns plus ply, plies, fen, [next_fen, first_time,] reason.
 
     `plies` is the game's last ply (its length); `next_fen` is the FEN of the
-    following ply, so consecutive pairs need no shuffle.
+    following ply, so consecutive pairs need no shuffle. `first_time` marks the
+    first occurrence of a pair of positions in its game, so games having a pair
+    are counted without gathering their ids.
 
     Rows with `ply` set are positions; rows with `ply` null record a game that
     was rejected (empty, no_game, variant, bad_fen) or cut short (truncated).
@@ -98,7 +109,7 @@ def replay(games: DataFrame, keep: Sequence[str], with_next: bool = False) -> Da
         T.StructField("fen", T.StringType()),
     ]
     if with_next:
-        fields.append(T.StructField("next_fen", T.StringType()))
+        fields += [T.StructField("next_fen", T.StringType()), T.StructField("first_time", T.BooleanType())]
     fields.append(T.StructField("reason", T.StringType()))
     schema = T.StructType(fields)
     return source.mapInArrow(lambda it: _replay_batches(it, keep, with_next), schema)
@@ -109,5 +120,11 @@ def positions_of(replayed: DataFrame) -> DataFrame:
     return replayed.where(F.col("ply").isNotNull()).withColumn("position", position_key(F.col("fen")))
 
 
+def transitions_of(replayed: DataFrame) -> DataFrame:
+    """One row per move: the positions before and after it (`position`, `next_position`)."""
+    moves = positions_of(replayed).where(F.col("next_fen").isNotNull())
+    return moves.withColumn("next_position", position_key(F.col("next_fen")))
+
+
 def rejects_of(replayed: DataFrame) -> DataFrame:
     return replayed.where(F.col("ply").isNull())

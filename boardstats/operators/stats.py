@@ -32,6 +32,15 @@ def position_stats(occurrences: DataFrame, keys: Sequence[str] = ("position",))
     )
 
 
+def transition_stats(transitions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Moves to (keys..., position, next_position, transitions, games, score)."""
+    return transitions.groupBy(*keys, "position", "next_position").agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.count_if("first_time").alias("games"),
+        F.avg(F.col("result").cast("double")).alias("score"),
+    )
+
+
 def merge_stats(stats: DataFrame, keys: Sequence[str] = ("position",)) -> DataFrame:
     """Combine statistics rows into one per key with a count-weighted mean."""
     merged = stats.groupBy(*keys).agg(

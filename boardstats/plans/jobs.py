@@ -21,7 +21,7 @@ from boardstats.operators import evaluator as E
 from boardstats.operators import games as G
 from boardstats.operators import stats as S
 from boardstats.operators.heavy_hitters import heavy_hitters
-from boardstats.operators.replay import positions_of, rejects_of, replay
+from boardstats.operators.replay import positions_of, rejects_of, replay, transitions_of
 from boardstats.plans import monthly as M
 from boardstats.plans import training as T
 from boardstats.session import ensure_checkpoint_dir, new_work_dir
@@ -204,19 +204,11 @@ def game_length_distribution(spark: SparkSession, root: str) -> DataFrame:
 def position_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Counts of (position, next position) pairs over one copy of each game.
 
-    The replay emits each ply's successor, so pairs need no self-join; a
-    first aggregate per (pair, game) keeps hot opening pairs from skewing
-    the per-pair aggregate.
+    The replay emits each ply's successor and marks a pair's first occurrence
+    in its game, so one aggregate, combined before its shuffle, counts both
+    transitions and games.
     """
-    pairs = positions_of(_first_copies_replayed(spark, root, with_next=True)).where(F.col("next_fen").isNotNull())
-    per_game = pairs.groupBy("position", position_key(F.col("next_fen")).alias("next_position"), "uuid").agg(
-        F.count(F.lit(1)).alias("t"), F.sum("result").alias("r")
-    )
-    return per_game.groupBy("position", "next_position").agg(
-        F.sum("t").alias("transitions"),
-        F.count(F.lit(1)).alias("games"),
-        (F.sum("r") / F.sum("t")).alias("score"),
-    )
+    return S.transition_stats(transitions_of(_first_copies_replayed(spark, root, with_next=True)))
 
 
 def opening_book(spark: SparkSession, root: str, per_position: int = 3) -> DataFrame:
@@ -458,7 +450,7 @@ def approx_result_quantiles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _labelled_csv(spark: SparkSession, root: str) -> DataFrame:
+def labelled_csv(spark: SparkSession, root: str) -> DataFrame:
     """labelled_positions through a header CSV and back, cast by column name."""
     path = f"{new_work_dir(spark, 'labelled')}/labelled"
     io.write_dataset_csv(_table(spark, root, "labelled_positions"), path)
@@ -473,7 +465,7 @@ def _labelled_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dataset_csv(spark: SparkSession, root: str) -> DataFrame:
-    return _labelled_csv(spark, root)
+    return labelled_csv(spark, root)
 
 
 def valid_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -481,7 +473,7 @@ def valid_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_training_set(spark: SparkSession, root: str) -> DataFrame:
-    train = _labelled_csv(spark, root).where(F.col("split") == "train")
+    train = labelled_csv(spark, root).where(F.col("split") == "train")
     kept = S.valid_positions(train).select("example_id", "position", "total", "result")
     path = f"{new_work_dir(spark, 'cleaned')}/cleaned"
     io.write_dataset_csv(kept, path)
@@ -543,13 +535,13 @@ def score_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def error_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return E.error_metrics(spark, _labelled_csv(spark, root), _model(spark, root)).select(
+    return E.error_metrics(spark, labelled_csv(spark, root), _model(spark, root)).select(
         "split", "n", "bad_rows", "mse", "mae"
     )
 
 
 def evaluate_evaluator(spark: SparkSession, root: str) -> DataFrame:
-    test = _labelled_csv(spark, root).where(F.col("split") == "test")
+    test = labelled_csv(spark, root).where(F.col("split") == "test")
     return E.error_metrics(spark, test, _model(spark, root), keys=()).select("n", "bad_rows", "mse", "mae")
 
 
