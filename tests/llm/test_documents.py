@@ -128,6 +128,26 @@ def test_word_baseline_and_held_out_gain(documents, texts):
     assert sum(got[i].score for i in held if held[i]) > sum(got[i].base_score for i in held if held[i])
 
 
+@pytest.mark.parametrize(("share", "sample"), [(2e-6, 16_000_000), (2e-3, 16_000_000), (2e-3, 3000), (1.0, 3000)])
+def test_rare_pairs_count_whatever_is_sent_to_all_tasks(documents, texts, monkeypatch, share, sample):
+    monkeypatch.setattr(ngram_lm, "SHARE", share)
+    monkeypatch.setattr(ngram_lm, "SAMPLE", sample)
+    monkeypatch.setattr(ngram_lm, "BUCKET_BYTES", 20_000)
+    read = {i: [None, *WORD.findall(lowered(t)), None] for i, t in texts.items()}
+    training = [read[i] for i in texts if zlib.crc32(str(i).encode()) % 7 != 2]
+    words = collections.Counter(w for t in training for w in t[1:])
+    pairs = collections.Counter(p for t in training for p in zip(t, t[1:], strict=False))
+    total, kinds = sum(words.values()), collections.Counter(words.values())
+    discount = min(max(kinds[1] / max(kinds[1] + 2 * kinds[2], 1), 0.1), 0.9)
+    got = by_id(ngram_lm.document_log_probabilities(documents))
+    for i, t in read.items():
+        expected = 0
+        for a, b in zip(t, t[1:], strict=False):
+            plain = (words[b] - discount if b in words else discount * len(words)) / total
+            expected += math.log10((pairs[a, b] + ngram_lm.PRIOR * plain) / (words[a] + ngram_lm.PRIOR))
+        assert got[i].score == pytest.approx(expected, rel=1e-6), i
+
+
 def test_backoff_weights_sum_to_one():
     words, counts = np.array([3, 5, 9]), np.array([50, 30, 20])
     pairs, pair_counts = np.array([1, 3, 5]), np.array([40, 20, 5])  # state * 3 + word
