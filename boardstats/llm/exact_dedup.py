@@ -2,42 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from boardstats.llm.common import SPACE_CLASS, possible, read_table, stored, without
+from boardstats.llm.common import SPACE_CLASS, read_table, stored, without
 
 BLOCK = 4096
 
 
-def _named(values: DataFrame) -> DataFrame:
-    """Sort distinct rows into integer names, one range of rows per task.
+def fingerprint(block: Column) -> Column:
+    return F.xxhash64(block)
 
-    Rows are ordered by their first characters, then by a hash, then in full.
-    Range limits are chosen from the first two, which keeps their sample small
-    however long the rows are.
-    """
-    cols = values.columns
-    heads = [F.substring(c, 1, 64) if kind == "string" else F.col(c) for c, kind in values.dtypes]
-    order = [*heads, F.xxhash64(*cols)]
-    ranged = values.distinct().repartitionByRange(*order).sortWithinPartitions(*order, *cols)
+
+def _named(pairs: DataFrame) -> DataFrame:
+    """Sort distinct pairs of integers into integer names, one range of pairs per task."""
+    ranged = pairs.distinct().repartitionByRange(*pairs.columns).sortWithinPartitions(*pairs.columns)
     return stored(ranged.withColumn("name", F.monotonically_increasing_id()), "names")
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Replace each `block` by two integers, `left` and `right`, that no other block has.
+
+    The first is its fingerprint, the second its place among the different
+    blocks with that fingerprint. All blocks are compared in full to find
+    those; where a fingerprint has one block only, the place is 0 and the text
+    need not be moved again.
+    """
+    rows = rows.withColumn("left", fingerprint(F.col("block")))
+    kinds = rows.select("left", "block").distinct()
+    clashes = stored(kinds.groupBy("left").agg(F.count("*").alias("n")).where("n > 1").select("left"), "clashes")
+    if clashes.isEmpty():
+        return rows.withColumn("right", F.lit(0).cast("long")).drop("block")
+    place = F.row_number().over(Window.partitionBy("left").orderBy("block")).cast("long")
+    places = kinds.join(clashes, "left", "left_semi").withColumn("right", place)
+    return rows.join(places, ["left", "block"], "left").withColumn("right", F.coalesce("right", F.lit(0))).drop("block")
+
+
 def text_identities(documents: DataFrame, block: int = BLOCK) -> DataFrame:
     """One (level, name) identity per (doc_id, text_sha256, normal); equal exactly when the texts are.
 
-    Texts are cut into blocks of `block` characters. Sorted distinct blocks
-    become integer names; then adjacent pairs of names are named in turn, until
+    Texts are cut into blocks of `block` characters. Distinct blocks become
+    integer names; then adjacent pairs of names are named in turn, until
     each text has one name. Texts of one name at one level spell the same
     blocks, so no hash decides.
     """
-    pieces = F.when(F.col("normal") == "", F.array(F.lit(""))).otherwise(
+    pieces = F.when(F.char_length("normal") <= block, F.array("normal")).otherwise(
         F.regexp_extract_all("normal", F.lit(f"(?s).{{1,{block}}}"), F.lit(0))
     )
     rows = documents.select("doc_id", "text_sha256", F.posexplode(pieces).alias("at", "block"))
-    rows = stored(rows.distinct(), "blocks")
-    current = stored(rows.join(_named(rows.select("block")), "block").drop("block"), "level")
+    rows = stored(_numbered(rows).distinct(), "blocks")
+    current = stored(rows.join(_named(rows.select("left", "right")), ["left", "right"]).drop("left", "right"), "level")
     done, level = [], 0
     while True:
         # A text is finished when only its name at place 0 is left.
@@ -68,9 +83,6 @@ def exact_duplicates(documents: DataFrame, block: int = BLOCK) -> DataFrame:
     the original text stays, then the smallest doc_id (a null id counts as
     smallest). A null text counts as empty, and all empty texts are one group.
     Rows repeated in full count as one document. Other columns are ignored.
-
-    Documents whose fingerprint nobody shares cannot have a copy and are their
-    own identity; the texts of all others are named block by block.
     """
     normal = F.regexp_replace("text", SPACE_CLASS + "+", "")
     base = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
@@ -78,23 +90,16 @@ def exact_duplicates(documents: DataFrame, block: int = BLOCK) -> DataFrame:
     )
     base = base.withColumn("text_sha256", F.sha2(F.col("normal").cast("binary"), 256))
     facts = stored(base.select("doc_id", "points", "text_sha256").groupBy("doc_id", "text_sha256").agg(F.max("points").alias("points")), "texts")
-    shared = facts.groupBy("text_sha256").agg(F.count("*").alias("n")).where("n > 1").select("text_sha256")
-    maybe, _ = possible(base, "text_sha256", shared)
-    names = text_identities(maybe.join(shared, "text_sha256", "left_semi"), block)
+    names = text_identities(base, block)
     names = names.select(F.col("doc_id").alias("d"), F.col("text_sha256").alias("s"), "level", "name")
     same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_sha256") == F.col("s"))
     copies = stored(facts.join(names, same).drop("d", "s"), "copies")
     groups = copies.groupBy("level", "name").agg(
         F.min(F.struct(-F.col("points"), "doc_id")).alias("best"), F.count("*").alias("group_size")
     )
-    grouped = copies.join(groups, ["level", "name"]).select(
-        "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", "text_sha256"
-    )
-    alone = facts.join(shared, "text_sha256", "left_anti").select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256"
-    )
-    return grouped.union(alone).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+    keep_id = F.col("best.doc_id")
+    return copies.join(groups, ["level", "name"]).select(
+        "doc_id", keep_id.alias("keep_id"), "group_size", F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256"
     )
 
 

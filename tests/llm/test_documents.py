@@ -52,6 +52,18 @@ def test_exact_duplicates_match_sql(documents, texts, block):
     assert {k: tuple(v) for k, v in got.items()} == {k: expected[k] for k in got}
 
 
+def test_every_text_gets_a_name_of_its_own(documents, texts, monkeypatch):
+    normal = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", "")
+    monkeypatch.setattr(exact_dedup, "fingerprint", lambda block: F.char_length(block).cast("long"))  # many blocks share one
+    seen = []
+    monkeypatch.setattr(exact_dedup, "text_identities", lambda *a, f=exact_dedup.text_identities: seen.append(f(*a)) or seen[0])
+    sizes = {r.doc_id: r.group_size for r in exact_dedup.exact_duplicates(documents, 100).collect()}
+    spelled = {r.doc_id: r.normal for r in documents.select("doc_id", normal.alias("normal")).collect()}
+    assert sizes == {i: list(spelled.values()).count(t) for i, t in spelled.items()}
+    names = {r.doc_id: (r.level, r.name) for r in seen[0].collect()}
+    assert names.keys() == texts.keys() and len(set(names.values())) == len(set(spelled.values()))
+
+
 def test_near_duplicates_match_brute_force(documents, texts):
     sets = {}
     for i, text in texts.items():
