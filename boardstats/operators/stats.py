@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardstats.functions.fen import is_valid_fen, position_key
+from boardstats.llm.common import running_total
 
 
 def outcome_sum(result: Column, total: Column) -> Column:
@@ -171,18 +172,35 @@ def check_batches(batches: DataFrame) -> DataFrame:
 
 
 def result_summary(df: DataFrame) -> DataFrame:
-    """n, mean, sample deviation, min, interpolated quartiles and max of `result`."""
+    """n, mean, sample deviation, min, interpolated quartiles and max of `result`.
+
+    Quartiles are picked by rank from running totals over the counts of
+    distinct values, so no task gathers all values.
+    """
     r = F.col("result")
-    return df.agg(
+    whole = df.agg(
         F.count(r).cast("bigint").alias("n"),
         F.avg(r).alias("mean"),
         F.stddev_samp(r).alias("stddev"),
         F.min(r).alias("min"),
-        F.percentile(r, 0.25).alias("q1"),
-        F.percentile(r, 0.5).alias("median"),
-        F.percentile(r, 0.75).alias("q3"),
         F.max(r).alias("max"),
     )
+    counts = df.where(r.isNotNull()).groupBy("result").agg(F.count(F.lit(1)).alias("copies"))
+    ranked = running_total(counts, ["result"], F.col("copies"), "before")
+    # One row with the number of values: small by construction.
+    ranked = ranked.crossJoin(F.broadcast(counts.agg(F.sum("copies").alias("n"))))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("before") <= rank) & (rank < F.col("before") + F.col("copies")), r))
+
+    picked = []
+    for name, share in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        place = (F.col("n") - 1) * share
+        low, high, part = at(F.floor(place)), at(F.ceil(place)), F.max(place - F.floor(place))
+        picked.append(F.when(low == high, low).otherwise((1 - part) * low + part * high).alias(name))
+    return whole.crossJoin(F.broadcast(ranked.agg(*picked))).select(
+        "n", "mean", "stddev", "min", "q1", "median", "q3", "max"
+    )
 
 
 def result_histogram(df: DataFrame, bins: int = 20) -> DataFrame:

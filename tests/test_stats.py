@@ -97,3 +97,15 @@ def test_check_batches_reasons(spark):
     assert (3, "8/8/8/8/8/8/8/8 b - -", "mixed_month") in got
     assert (3, "8/8/8/8/8/8/8/8 w - -", "bad_result") in got
     assert not any(r[0] == 1 and r[2] != "duplicate" for r in got)
+
+
+def test_quartiles_of_many_values_need_no_single_task(spark):
+    values = [((i * 7919) % 1003) / 1003 for i in range(3000)] + [None]
+    summary = S.result_summary(spark.createDataFrame([(v,) for v in values], "result double"))
+    assert "percentile" not in summary._jdf.queryExecution().toString()
+    ordered, row = sorted(values[:-1]), summary.first()
+    for name, place in (("q1", 749.75), ("median", 1499.5), ("q3", 2249.25)):
+        low, part = int(place), place % 1
+        assert abs(row[name] - (ordered[low] * (1 - part) + ordered[low + 1] * part)) < 1e-12
+    empty = S.result_summary(spark.createDataFrame([], "result double")).first()
+    assert (empty.n, empty.q1, empty.median, empty.q3) == (0, None, None, None)
