@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardstats.functions.fen import is_valid_fen, position_key
-from boardstats.llm.common import running_total
+from boardstats.operators.running import running_total
 
 
 def outcome_sum(result: Column, total: Column) -> Column:
-    """The integer sum of outcomes behind a (result, total) pair."""
-    return F.round(result * total).cast("bigint")
+    """The integer sum of outcomes behind a (result, total) pair; null when the result is not a number."""
+    return F.when(~F.isnan(result), F.round(result * total).cast("bigint"))
 
 
 def position_stats(occurrences: DataFrame, keys: Sequence[str] = ("position",)) -> DataFrame:
@@ -43,8 +43,12 @@ def transition_stats(transitions: DataFrame, keys: Sequence[str] = ()) -> DataFr
 
 
 def merge_stats(stats: DataFrame, keys: Sequence[str] = ("position",)) -> DataFrame:
-    """Combine statistics rows into one per key with a count-weighted mean."""
-    merged = stats.groupBy(*keys).agg(
+    """Combine statistics rows into one per key with a count-weighted mean.
+
+    Rows whose result is NaN say nothing about outcomes and are set aside, so
+    that one of them cannot spoil a position; `check_batches` lists them.
+    """
+    merged = stats.where(~F.isnan("result") | F.col("result").isNull()).groupBy(*keys).agg(
         F.sum("total").alias("total"), F.sum(outcome_sum(F.col("result"), F.col("total"))).alias("wins")
     )
     return merged.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED = False
 
@@ -56,6 +56,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/boardstats-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a table to the shared work folder and read it back, which cuts its lineage.
+
+    The files survive the loss of any executor, and later steps read the same
+    rows however often a task is repeated.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make `DataFrame.checkpoint()` usable, using the shared folder."""
     current = spark.sparkContext._jsc.sc().getCheckpointDir()

@@ -17,6 +17,8 @@ TITLES = ("GM", "WGM", "IM", "WIM", "FM", "WFM", "NM", "WNM", "CM", "WCM")
 
 # An archive response body, when it was landed whole.
 BODY_SCHEMA = "games variant, _corrupt_record string"
+# What is read of a game object, wrapped so that text after the object shows.
+GAME_SCHEMA = "game struct<uuid: variant, pgn: variant, rated: variant, end_time: variant>, whole int"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -58,25 +60,33 @@ def _json_string(field: Column) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", F.variant_get(field, "$", "string"))
 
 
-def game_fields(game: Column) -> dict[str, Column]:
-    """What the pipeline reads of a game object's JSON text, each null unless it has the right JSON type.
+def with_game_fields(entries: DataFrame) -> DataFrame:
+    """Replace the `game` JSON text by what the pipeline reads of it, each null unless it has the right JSON type.
 
-    A game is an object when its whole text is one JSON object; fields nobody
-    reads may hold anything. The text is parsed inside a wrapper whose second
-    field is lost when something follows the object.
+    Adds is_object, uuid, pgn, lacks_pgn, rated and end_time. A game is an
+    object when its whole text is one JSON object; fields nobody reads may hold
+    anything. The text is parsed inside a wrapper whose second field is lost
+    when something follows the object.
+
+    Each text is parsed once: the generator around the parsed value keeps Spark
+    from copying the parse into every field and into filters on them.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"game":'), game, F.lit(',"whole":1}')))
-    is_object = F.coalesce((F.try_variant_get(wrapped, "$.whole", "int") == 1) & game.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
-    uuid, pgn, rated = (F.try_variant_get(wrapped, f"$.game.{name}", "variant") for name in ("uuid", "pgn", "rated"))
+    text = F.col("game")
+    whole = F.from_json(
+        F.concat(F.lit('{"game":'), text, F.lit(',"whole":1}')), GAME_SCHEMA, {"allowSingleQuotes": "false"}
+    )
+    braced = text.rlike(r"^[ \t\r\n]*\{")
+    parts = F.struct(whole["game"].alias("_game"), F.coalesce((whole["whole"] == 1) & braced, F.lit(False)).alias("is_object"))
+    parsed = entries.select(*[c for c in entries.columns if c != "game"], F.inline(F.array(parts)))
+    known, (uuid, pgn, rated) = F.col("is_object"), (F.col(f"_game.{name}") for name in ("uuid", "pgn", "rated"))
     is_true_or_false = F.schema_of_variant(rated) == "BOOLEAN"
-    return {
-        "is_object": is_object,
-        "uuid": F.when(is_object, _json_string(uuid)),
-        "pgn": F.when(is_object, _json_string(pgn)),
-        "lacks_pgn": is_object & F.coalesce(F.schema_of_variant(pgn) == "VOID", F.lit(True)),
-        "rated": F.when(is_object & is_true_or_false, F.try_variant_get(rated, "$", "boolean")),
-        "end_time": F.when(is_object, F.try_variant_get(wrapped, "$.game.end_time", "bigint")),
-    }
+    return parsed.withColumns({
+        "uuid": F.when(known, _json_string(uuid)),
+        "pgn": F.when(known, _json_string(pgn)),
+        "lacks_pgn": known & F.coalesce(F.schema_of_variant(pgn) == "VOID", F.lit(True)),
+        "rated": F.when(known & is_true_or_false, F.try_variant_get(rated, "$", "boolean")),
+        "end_time": F.when(known, F.try_variant_get("_game.end_time", "$", "bigint")),
+    }).drop("_game")
 
 
 def fetches(spark: SparkSession, root: str) -> DataFrame:
@@ -87,10 +97,7 @@ def _landed_entries(spark: SparkSession, root: str, fetch_subset: DataFrame | No
     entries = read_table(spark, root, "archive_entries").select("fetch_id", "entry_no", "game")
     chosen = fetch_subset if fetch_subset is not None else fetches(spark, root)
     fetch = chosen.select("fetch_id", "username", "year", "month", "status", "fetched_at")
-    fields = [column.alias(name) for name, column in game_fields(F.col("game")).items()]
-    return entries.join(fetch, "fetch_id").select(
-        "fetch_id", "entry_no", "username", "year", "month", "status", "fetched_at", *fields
-    )
+    return with_game_fields(entries.join(fetch, "fetch_id"))
 
 
 def parsed_entries(

@@ -54,11 +54,7 @@ def entries_stream(
 def parse_stream(entries: DataFrame, fetches: DataFrame) -> DataFrame:
     """Typed game columns for streamed entries (stream-static join on fetch_id)."""
     fetch = fetches.select("fetch_id", "username", "year", "month", "status")
-    fields = A.game_fields(F.col("game"))
-    return entries.drop("username").join(fetch, "fetch_id").select(
-        "fetch_id", "entry_no", "username", "year", "month", "status",
-        *[fields[name].alias(name) for name in ("is_object", "uuid", "pgn", "rated")],
-    )
+    return A.with_game_fields(entries.drop("username").join(fetch, "fetch_id"))
 
 
 def _write_batch(df: DataFrame, ledger: str, batch_id: int) -> None:

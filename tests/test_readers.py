@@ -1,6 +1,9 @@
 """Odd input of the readers, with results worked out by hand. All games and names here are made up for the tests."""
 
 import json
+import subprocess
+import sys
+from pathlib import Path
 import shutil
 
 import numpy as np
@@ -33,8 +36,7 @@ GAME = {"uuid": "u", "pgn": "1. e4 1-0", "rated": True}
     ],
 )
 def test_game_objects_are_judged_by_the_fields_that_are_read(spark, text, is_object, pgn):
-    fields = A.game_fields(F.col("game"))
-    row = spark.createDataFrame([(text,)], "game string").select(*[c.alias(n) for n, c in fields.items()]).first()
+    row = A.with_game_fields(spark.createDataFrame([(text,)], "game string")).first()
     assert (row.is_object, row.pgn, row.lacks_pgn) == (is_object, pgn, False)
     assert row.rated is (True if is_object else None)
 
@@ -107,3 +109,17 @@ def test_streams_read_a_table_of_part_files(spark, sf0001):
         ingest.run_collect_games(spark, source, source, work)
         counts.append({tuple(r) for r in ingest.games_table(spark, work).select("uuid", "fetch_id", "entry_no", "copies").collect()})
     assert counts[0] == counts[1] and counts[0]
+
+
+def test_archive_games_are_parsed_once(spark, sf0001):
+    plan = A.rated_games(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count('{"game":') == 1
+
+
+def test_the_library_works_without_the_text_corpus_package():
+    code = (
+        "import sys, pkgutil, importlib, boardstats; sys.modules['boardstats.llm'] = None\n"
+        "for m in pkgutil.walk_packages(boardstats.__path__, 'boardstats.'):\n"
+        "    m.name.startswith('boardstats.llm') or importlib.import_module(m.name)"
+    )
+    subprocess.run([sys.executable, "-c", code], check=True, cwd=Path(__file__).resolve().parents[1])

@@ -109,3 +109,9 @@ def test_quartiles_of_many_values_need_no_single_task(spark):
         assert abs(row[name] - (ordered[low] * (1 - part) + ordered[low + 1] * part)) < 1e-12
     empty = S.result_summary(spark.createDataFrame([], "result double")).first()
     assert (empty.n, empty.q1, empty.median, empty.q3) == (0, None, None, None)
+
+
+def test_a_result_that_is_no_number_does_not_spoil_a_merge(spark):
+    rows = [("a", 2, 1.0), ("a", 2, float("nan")), ("a", 2, 0.0), ("b", 1, float("nan"))]
+    merged = S.merge_stats(spark.createDataFrame(rows, "position string, total bigint, result double"))
+    assert [tuple(r) for r in merged.collect()] == [("a", 4, 0.5)]
