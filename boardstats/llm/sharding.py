@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardstats.llm.common import read_table, running_total
+from boardstats.llm.common import read_table
+from boardstats.operators.running import running_total
 
 SHARDS = 8
 

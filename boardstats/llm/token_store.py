@@ -19,8 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardstats.llm.common import SharedFolder, read_table, running_total, slices, stored
+from boardstats.llm.common import SharedFolder, read_table, slices, stored
 from boardstats.llm.tokens import BareWords, read_file
+from boardstats.operators.running import running_total
 from boardstats.session import new_work_dir
 
 FILE_BYTES = 32 << 20
