@@ -76,17 +76,19 @@ def with_game_fields(entries: DataFrame) -> DataFrame:
         F.concat(F.lit('{"game":'), text, F.lit(',"whole":1}')), GAME_SCHEMA, {"allowSingleQuotes": "false"}
     )
     braced = text.rlike(r"^[ \t\r\n]*\{")
-    parts = F.struct(whole["game"].alias("_game"), F.coalesce((whole["whole"] == 1) & braced, F.lit(False)).alias("is_object"))
+    parts = F.struct(whole.alias("_json"), braced.alias("_braced"))
     parsed = entries.select(*[c for c in entries.columns if c != "game"], F.inline(F.array(parts)))
-    known, (uuid, pgn, rated) = F.col("is_object"), (F.col(f"_game.{name}") for name in ("uuid", "pgn", "rated"))
+    known = F.coalesce((F.col("_json.whole") == 1) & F.col("_braced"), F.lit(False))
+    uuid, pgn, rated = (F.col(f"_json.game.{name}") for name in ("uuid", "pgn", "rated"))
     is_true_or_false = F.schema_of_variant(rated) == "BOOLEAN"
     return parsed.withColumns({
+        "is_object": known,
         "uuid": F.when(known, _json_string(uuid)),
         "pgn": F.when(known, _json_string(pgn)),
         "lacks_pgn": known & F.coalesce(F.schema_of_variant(pgn) == "VOID", F.lit(True)),
         "rated": F.when(known & is_true_or_false, F.try_variant_get(rated, "$", "boolean")),
-        "end_time": F.when(known, F.try_variant_get("_game.end_time", "$", "bigint")),
-    }).drop("_game")
+        "end_time": F.when(known, F.try_variant_get("_json.game.end_time", "$", "bigint")),
+    }).drop("_json", "_braced")
 
 
 def fetches(spark: SparkSession, root: str) -> DataFrame:
