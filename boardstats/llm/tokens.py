@@ -7,9 +7,11 @@ are therefore its words' ids side by side, and most words repeat.
 
 from __future__ import annotations
 
+import gc
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 
@@ -30,6 +32,18 @@ def read_file(path: str) -> str:
         return f.read()
 
 
+@contextmanager
+def no_collection() -> Iterator[None]:
+    """Hold Python's cycle collector back: it would walk the many remembered words again and again and find nothing."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 class SpacedWords:
     """Encoder for byte-level BPE whose words carry the space before them."""
 
@@ -110,12 +124,13 @@ class SpacedWords:
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        if len(self.known) > KNOWN_WORDS:
-            self.forget()
-        cut = [self.words(t) if t else [] for t in texts]
-        self.learn(set().union(*cut) - self.known.keys())
-        ids = self.known.__getitem__
-        return [b"".join(map(ids, words)) for words in cut]
+        with no_collection():
+            if len(self.known) > KNOWN_WORDS:
+                self.forget()
+            cut = [self.words(t) if t else [] for t in texts]
+            self.learn(set().union(*cut) - self.known.keys())
+            ids = self.known.__getitem__
+            return [b"".join(map(ids, words)) for words in cut]
 
 
 class BareWords(SpacedWords):
