@@ -1,24 +1,15 @@
-"""Position evaluator jobs: load weights, score, measure error and train.
+"""Position evaluator jobs: load and save weights, score and measure error.
 
 Weights are a fixed-size model (two input_dim x H embedding tables and a
 small MLP); their size does not grow with the data. They are checked against
 `MAX_MODEL_BYTES` before being collected and broadcast once per job; each
 task then scores whole Arrow batches with NumPy.
-
-Training is data-parallel model averaging: examples are hashed into shards
-of bounded size; each epoch every shard runs local mini-batch Adam from the
-broadcast weights and emits the change of the rows it touched; Spark sums
-the changes per (tensor, row), weighted by shard size, and the driver adds
-them to the model it holds. The data never passes through the driver.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,182 +122,6 @@ def error_metrics(
     )
 
 
-# ---------------------------------------------------------------------- training
-
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("tensor", T.StringType()),
-        T.StructField("row", T.IntegerType()),
-        T.StructField("shard", T.IntegerType()),
-        T.StructField("values", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-
-def _rows_table(name: str, rows: np.ndarray, shard: int, values: np.ndarray) -> pa.Table:
-    """(tensor, row, shard, values) rows from a 2-D array, built column-wise."""
-    values = np.ascontiguousarray(values, dtype=np.float64)
-    width = values.shape[1] if values.ndim == 2 else 1
-    flat = pa.array(values.reshape(-1))
-    offsets = pa.array(np.arange(0, len(rows) * width + 1, width, dtype=np.int32))
-    return pa.table(
-        {
-            "tensor": pa.array([name] * len(rows), pa.string()),
-            "row": pa.array(np.asarray(rows, dtype=np.int32)),
-            "shard": pa.array(np.full(len(rows), shard, dtype=np.int32)),
-            "values": pa.ListArray.from_arrays(offsets, flat),
-        }
-    )
-
-
-def _train_group(table: pa.Table, model_bc, seed: int, epoch: int, batch_size: int, lr: float) -> pa.Table:
-    """Train one shard locally and return its size-weighted changes of touched rows."""
-    start = model_bc.value
-    model = {k: v.copy() for k, v in start.items()}
-    table = table.sort_by("example_id")
-    n = table.num_rows
-    shard = int(table.column("shard")[0].as_py())
-    white = [np.asarray(x, dtype=np.int64) for x in table.column("white_indices").to_pylist()]
-    black = [np.asarray(x, dtype=np.int64) for x in table.column("black_indices").to_pylist()]
-    target = np.asarray(table.column("target").to_numpy(), dtype=np.float32)
-    rng = np.random.default_rng([seed, epoch, shard])
-    order = rng.permutation(n)
-    sse, tw, tb = K.train_shard(model, white, black, target, order, batch_size, lr)
-    parts = []
-    for name in K.TENSORS:
-        new, old = model[name], start[name]
-        if name in K.EMBEDDINGS:
-            rows = np.asarray(sorted(tw if name == "white_embed.weight" else tb), dtype=np.int64)
-            delta = new[rows].astype(np.float64) - old[rows].astype(np.float64)
-        elif new.ndim == 1:
-            rows = np.zeros(1, dtype=np.int64)
-            delta = (new.astype(np.float64) - old.astype(np.float64)).reshape(1, -1)
-        else:
-            rows = np.arange(new.shape[0])
-            delta = new.astype(np.float64) - old.astype(np.float64)
-        # The last value is the weight: a row's changes are averaged over the shards that touched it.
-        parts.append(_rows_table(name, rows, shard, np.column_stack([delta * n, np.full(len(rows), n)])))
-    parts.append(_rows_table("__loss__", np.asarray([shard]), shard, np.asarray([[sse]])))
-    return pa.concat_tables(parts)
-
-
-def _partition_trainer(model_bc, seed: int, epoch: int, batch_size: int, lr: float):
-    """Train every shard found in one stored partition (shards never span partitions)."""
-
-    def run(batches):
-        filled = [batch for batch in batches if batch.num_rows]
-        if not filled:
-            return
-        table = pa.Table.from_batches(filled)
-        shard_ids = sorted(set(table.column("shard").to_pylist()))
-        for shard in shard_ids:
-            part = table.filter(pc.equal(table.column("shard"), shard))
-            yield from _train_group(part, model_bc, seed, epoch, batch_size, lr).to_batches()
-
-    return run
-
-
-SUM_SCHEMA = T.StructType(
-    [
-        T.StructField("tensor", T.StringType()),
-        T.StructField("row", T.IntegerType()),
-        T.StructField("values", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-
-def _sum_rows(table: pa.Table) -> pa.Table:
-    """Sum the shards' changes per row of one block, in (row, shard) order for repeatability."""
-    table = table.sort_by([("row", "ascending"), ("shard", "ascending")])
-    rows = table.column("row").to_numpy()
-    values = table.column("values").combine_chunks()
-    width = len(values[0]) if len(values) else 0
-    flat = np.asarray(values.flatten().to_numpy(zero_copy_only=False), dtype=np.float64).reshape(len(rows), width)
-    uniq, first = np.unique(rows, return_index=True)
-    sums = np.add.reduceat(flat, first, axis=0) if len(rows) else flat
-    offsets = pa.array(np.arange(0, len(uniq) * width + 1, width, dtype=np.int32))
-    return pa.table(
-        {
-            "tensor": pa.array([table.column("tensor")[0].as_py()] * len(uniq), pa.string()),
-            "row": pa.array(uniq.astype(np.int32)),
-            "values": pa.ListArray.from_arrays(offsets, pa.array(sums.reshape(-1))),
-        }
-    )
-
-
-def hidden_width(model: dict[str, np.ndarray]) -> int:
-    return int(model["white_embed.weight"].shape[1])
-
-
-def train(
-    spark: SparkSession,
-    examples: DataFrame,
-    hidden: int = 256,
-    epochs: int = 5,
-    batch_size: int = 32,
-    lr: float = 1e-3,
-    seed: int = 0,
-    rows_per_shard: int = 50_000,
-    model: dict[str, np.ndarray] | None = None,
-    first_epoch: int = 1,
-    on_epoch=None,
-) -> tuple[dict[str, np.ndarray], list[tuple[int, int, float]]]:
-    """Fit the evaluator to `examples` (example_id, white_indices, black_indices, target).
-
-    The sharded features are checkpointed once, so each epoch rereads them
-    without recomputing or reshuffling. Returns the model and
-    (epoch, examples, loss) per epoch; `on_epoch(epoch, model, losses)` is
-    called after each epoch, e.g. to save a resumable state.
-    """
-    from boardstats.session import ship_helpers
-
-    ship_helpers()
-    n_total = examples.count()
-    if n_total == 0:
-        raise ValueError("no training examples")
-    shards = max(1, math.ceil(n_total / rows_per_shard))
-    # Shard once and checkpoint: each stored partition holds whole shards, so
-    # every epoch trains partition by partition without reshuffling features.
-    from boardstats.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    shard = F.pmod(F.xxhash64("example_id", F.lit(seed)), F.lit(shards)).cast("int")
-    sharded = examples.withColumn("shard", shard).repartition(shards, "shard").checkpoint(eager=True)
-    if model is None:
-        model = K.init_model(hidden, seed)
-    losses: list[tuple[int, int, float]] = []
-    sc = spark.sparkContext
-    for epoch in range(first_epoch, epochs + 1):
-        bc = sc.broadcast(model)
-        deltas = sharded.mapInArrow(_partition_trainer(bc, seed, epoch, batch_size, lr), DELTA_SCHEMA)
-        # Rows of a block come from at most `shards` shards, so a group holds
-        # at most block_rows * shards rows of H values.
-        block_rows = max(1, (1 << 22) // (shards * max(hidden_width(model), 32)))
-        combined = deltas.groupBy("tensor", (F.col("row") / block_rows).cast("int").alias("block")).applyInArrow(
-            _sum_rows, SUM_SCHEMA
-        )
-        table = combined.toArrow()
-        sse = 0.0
-        for name in (*K.TENSORS, "__loss__"):
-            part = table.filter(pc.equal(table.column("tensor"), name)).combine_chunks()
-            if not part.num_rows:
-                continue
-            sums = part.column("values").combine_chunks().flatten().to_numpy().reshape(part.num_rows, -1)
-            if name == "__loss__":
-                sse = float(sums.sum())
-                continue
-            update = (sums[:, :-1] / sums[:, -1:]).astype(np.float32)
-            if model[name].ndim == 1:
-                model[name] += update[0]
-            else:
-                model[name][part.column("row").to_numpy()] += update
-        bc.unpersist()
-        losses.append((epoch, n_total, sse / n_total))
-        if on_epoch is not None:
-            on_epoch(epoch, model, losses)
-    return model, losses
-
-
 def fit_output(spark: SparkSession, examples: DataFrame, model: dict[str, np.ndarray]) -> None:
     """Scale and shift the last layer to the least squared error on `examples`.
 

@@ -73,24 +73,25 @@ def score_batches(batches: Iterator[pa.RecordBatch], model_bc, keep: list[str])
         )
 
 
-def init_model(hidden: int, seed: int, input_dim: int = INPUT_DIM) -> dict[str, np.ndarray]:
-    """Embeddings N(0, 1); linear layers uniform within 1/sqrt(fan_in)."""
-    rng = np.random.default_rng(seed)
-
-    def uniform(shape, fan_in):
-        bound = 1.0 / np.sqrt(fan_in)
-        return rng.uniform(-bound, bound, size=shape).astype(np.float32)
-
-    return {
-        "white_embed.weight": rng.standard_normal((input_dim, hidden)).astype(np.float32),
-        "black_embed.weight": rng.standard_normal((input_dim, hidden)).astype(np.float32),
-        "mlp.0.weight": uniform((32, 2 * hidden), 2 * hidden),
-        "mlp.0.bias": uniform((32,), 2 * hidden),
-        "mlp.2.weight": uniform((32, 32), 32),
-        "mlp.2.bias": uniform((32,), 32),
-        "mlp.4.weight": uniform((1, 32), 32),
-        "mlp.4.bias": uniform((1,), 32),
-    }
+def shapes(hidden: int) -> dict[str, tuple[int, int]]:
+    """Rows of each tensor and their length; a bias is one row."""
+    sizes = [(INPUT_DIM, hidden), (INPUT_DIM, hidden), (32, 2 * hidden), (1, 32), (32, 32), (1, 32), (1, 32), (1, 1)]
+    return dict(zip(TENSORS, sizes, strict=True))
+
+
+def initial_rows(tensor: str, rows: np.ndarray, hidden: int, seed: int) -> np.ndarray:
+    """Weights before training: embeddings N(0, 1), linear layers uniform within 1/sqrt(fan_in).
+
+    Each row has a random stream of its own, so any task can make any row.
+    """
+    width = shapes(hidden)[tensor][1]
+    streams = [np.random.default_rng([seed, TENSORS.index(tensor), int(r)]) for r in rows]
+    if tensor in EMBEDDINGS:
+        drawn = [s.standard_normal(width) for s in streams]
+    else:
+        bound = 1 / np.sqrt({"0": 2 * hidden, "2": 32, "4": 32}[tensor[4]])
+        drawn = [s.uniform(-bound, bound, width) for s in streams]
+    return np.array(drawn, np.float32).reshape(len(rows), width)
 
 
 class Adam:
@@ -131,13 +132,10 @@ class Adam:
         param[rows] -= self.lr * (m / bias1) / (np.sqrt(v / bias2) + self.eps)
 
 
-def train_shard(model: dict[str, np.ndarray], white: list[np.ndarray], black: list[np.ndarray],
-                target: np.ndarray, order: np.ndarray, batch_size: int, lr: float) -> tuple[float, set, set]:
-    """One local pass of mini-batch Adam over `order`; returns (sum of squared errors, touched rows)."""
-    opt = Adam(model, lr=lr)
+def train_pass(model: dict[str, np.ndarray], opt: Adam, white: list[np.ndarray], black: list[np.ndarray],
+               target: np.ndarray, order: np.ndarray, batch_size: int) -> float:
+    """One pass of mini-batch Adam over `order`, changing `model` and `opt`; returns the sum of squared errors."""
     sse = 0.0
-    touched_w: set[int] = set()
-    touched_b: set[int] = set()
     A, a = model["mlp.0.weight"], model["mlp.0.bias"]
     C, c = model["mlp.2.weight"], model["mlp.2.bias"]
     D, d = model["mlp.4.weight"], model["mlp.4.bias"]
@@ -175,9 +173,9 @@ def train_shard(model: dict[str, np.ndarray], white: list[np.ndarray], black: li
         for name, param, grad in (("mlp.0.weight", A, gA), ("mlp.0.bias", a, ga), ("mlp.2.weight", C, gC),
                                   ("mlp.2.bias", c, gc), ("mlp.4.weight", D, gD), ("mlp.4.bias", d, gd)):
             opt.step_dense(name, param, grad)
-        for name, table, seg, vals, dpart, touched in (
-            ("white_embed.weight", Ew, wseg, wv, dx[:, :h], touched_w),
-            ("black_embed.weight", Eb, bseg, bv, dx[:, h:], touched_b),
+        for name, table, seg, vals, dpart in (
+            ("white_embed.weight", Ew, wseg, wv, dx[:, :h]),
+            ("black_embed.weight", Eb, bseg, bv, dx[:, h:]),
         ):
             if vals.size == 0:
                 continue
@@ -185,5 +183,4 @@ def train_shard(model: dict[str, np.ndarray], white: list[np.ndarray], black: li
             by_row = np.argsort(inverse, kind="stable")
             g = segment_sum(dpart[seg][by_row], inverse[by_row], len(rows))
             opt.step_rows(name, table, rows, g)
-            touched.update(rows.tolist())
-    return sse, touched_w, touched_b
+    return sse

@@ -558,29 +558,21 @@ def evaluator_vs_statistics(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _persisted_examples(spark: SparkSession, root: str) -> DataFrame:
-    """Training features computed once and stored, so epochs reread them."""
-    path = f"{new_work_dir(spark, 'features')}/features"
-    _train_examples(spark, root).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def train_evaluator(spark: SparkSession, root: str, hidden: int = 256, epochs: int = 5, seed: int = 7) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    examples = _persisted_examples(spark, root)
-    model, losses = E.train(spark, examples, hidden=hidden, epochs=epochs, seed=seed)
-    E.save_weights(spark, model, f"{new_work_dir(spark, 'weights')}/weights")
+    """Train a new evaluator and store its weights; returns the loss of each epoch."""
+    _, losses = T.train(spark, _train_examples(spark, root), new_work_dir(spark, "training"), hidden=hidden, epochs=epochs, seed=seed)
     return spark.createDataFrame(losses, "epoch int, examples bigint, loss double")
 
 
 def train_evaluator_resume(
     spark: SparkSession, root: str, hidden: int = 256, epochs: int = 5, seed: int = 7, stop_after: int = 2
 ) -> DataFrame:
-    """Train, stop after `stop_after` epochs, then resume from the saved state."""
-    examples = _persisted_examples(spark, root)
-    state_dir = f"{new_work_dir(spark, 'train-state')}"
-    T.train_with_state(spark, examples, state_dir, hidden=hidden, epochs=stop_after, seed=seed)
-    return T.train_with_state(spark, examples, state_dir, hidden=hidden, epochs=epochs, seed=seed)
+    """Train, stop after `stop_after` epochs, then go on from the saved weights and optimizer state."""
+    state_dir = new_work_dir(spark, "training")
+    examples = _train_examples(spark, root)
+    T.train(spark, examples, state_dir, hidden=hidden, epochs=stop_after, seed=seed)
+    _, losses = T.train(spark, examples, state_dir, hidden=hidden, epochs=epochs, seed=seed)
+    return spark.createDataFrame(losses, "epoch int, examples bigint, loss double")
 
 
 # ---------------------------------------------------------------------- streaming

@@ -1,70 +1,190 @@
-"""Resumable evaluator training: weights and progress saved after every epoch."""
+"""Evaluator training in synchronised rounds over a stored table of parameters.
+
+One table holds the whole state of a run, keyed by tensor and row: weights,
+both moments of the Adam optimizer, its step counts, and the losses so far. In
+a round every worker gets its share of the examples and only the rows that they
+use, runs mini-batches, and hands the changed rows back; Spark averages them by
+tensor and row into the next table. Embedding rows that no example has used yet
+are not stored, as their first values follow from the seed. Nothing of the data
+or the state passes through the driver.
+"""
 
 from __future__ import annotations
 
 import json
+import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from boardstats.operators import evaluator as E
 from boardstats.operators import evaluator_kernels as K
-from boardstats.session import path_exists
-
-
-def _load_state(spark: SparkSession, state_dir: str):
-    """The newest saved (epoch, weights, losses), or None when nothing was saved."""
-    if not path_exists(spark, f"{state_dir}/epochs"):
-        return None
-    ledger = spark.read.parquet(f"{state_dir}/epochs").orderBy("epoch").collect()
-    if not ledger:
-        return None
-    last = ledger[-1]
-    model = E.load_weights(spark.read.parquet(f"{state_dir}/weights/epoch={int(last['epoch'])}"))
-    losses = [(int(r["epoch"]), int(r["examples"]), float(r["loss"])) for r in ledger]
-    return int(last["epoch"]), model, losses, json.loads(last["settings"])
-
-
-def train_with_state(
-    spark: SparkSession,
-    examples: DataFrame,
-    state_dir: str,
-    hidden: int = 256,
-    epochs: int = 5,
-    seed: int = 7,
-    batch_size: int = 32,
-    lr: float = 1e-3,
-) -> DataFrame:
-    """Train up to `epochs`, continuing from the last epoch saved in `state_dir`.
-
-    After each epoch the weights are written to `weights/epoch=N` and then the
-    epoch's row (with its loss and settings) is appended to `epochs`; a stop
-    between the two leaves the epoch unrecorded, so it is redone on resume.
-    Per-epoch shuffles are seeded by (seed, epoch, shard), so a resumed run
-    follows the same schedule as an uninterrupted one.
+from boardstats.session import newest_number, publish_text, read_text, remove_folder, ship_helpers
+
+STATE = "tensor string, row int, values array<float>, m array<float>, v array<float>, steps int"
+CHANGED = f"{STATE}, worker int, examples int"
+LEAST_WORKERS = 4
+EXAMPLES_PER_WORKER = 100_000
+_ARRAYS = ("values", "m", "v")
+
+
+def _table(name: str, rows: np.ndarray, arrays: list[np.ndarray], steps: np.ndarray, **extra: int) -> pa.Table:
+    """Rows of one tensor in the layout of the state table."""
+    count, width = arrays[0].shape
+    edges = pa.array(np.arange(0, count * width + 1, width), pa.int32())
+    lists = [pa.ListArray.from_arrays(edges, pa.array(np.ascontiguousarray(a, np.float32).ravel())) for a in arrays]
+    more = {k: pa.array(np.full(count, v, np.int32)) for k, v in extra.items()}
+    return pa.table({"tensor": [name] * count, "row": pa.array(rows, pa.int32()), **dict(zip(_ARRAYS, lists, strict=True)), "steps": pa.array(steps, pa.int32()), **more})
+
+
+def _matrix(table: pa.Table, column: str) -> np.ndarray:
+    return table.column(column).combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+
+
+def _train_share(examples: pa.Table, state: pa.Table, hidden: int, seed: int, turn: int, batch_size: int, lr: float) -> pa.Table:
+    """One worker's part of round `turn`: all rows that its examples use, after its mini-batches."""
+    if not examples.num_rows:
+        return pa.table({f: pa.array([], t) for f, t in _CHANGED_TYPES})
+    examples = examples.sort_by("example_id")
+    worker, count = examples.column("worker")[0].as_py(), examples.num_rows
+    rows, lists = {name: np.arange(n) for name, (n, _) in K.shapes(hidden).items() if name not in K.EMBEDDINGS}, {}
+    for name, column in zip(K.EMBEDDINGS, ("white_indices", "black_indices"), strict=True):
+        indices = examples.column(column).combine_chunks()
+        rows[name], places = np.unique(indices.flatten().to_numpy(), return_inverse=True)
+        lists[name] = np.split(places, np.cumsum(indices.value_lengths().to_numpy())[:-1])
+    model = {name: K.initial_rows(name, rows[name], hidden, seed) for name in K.TENSORS}
+    opt = K.Adam(model, lr=lr)
+    for name in K.TENSORS if state.num_rows else ():
+        held = state.filter(pc.equal(state.column("tensor"), name))
+        if held.num_rows:
+            at, steps = np.searchsorted(rows[name], held.column("row").to_numpy()), held.column("steps").to_numpy()
+            for target, column in zip((model, opt.m, opt.v), _ARRAYS, strict=True):
+                target[name][at] = _matrix(held, column)
+            opt.t[name][at if name in K.EMBEDDINGS else 0] = steps if name in K.EMBEDDINGS else steps[0]
+    flat = {name: model[name][0] if name.endswith("bias") else model[name] for name in K.TENSORS}  # views: changes reach `model`
+    for moments in (opt.m, opt.v):
+        moments.update({name: moments[name][0] for name in K.TENSORS if name.endswith("bias")})
+    order = np.random.default_rng([seed, turn, worker]).permutation(count)
+    loss = K.train_pass(flat, opt, *lists.values(), examples.column("target").to_numpy(), order, batch_size)
+    parts = []
+    for name in K.TENSORS:
+        arrays = [x[name].reshape(model[name].shape) for x in (model, opt.m, opt.v)]
+        steps = opt.t[name] if name in K.EMBEDDINGS else np.full(len(rows[name]), opt.t[name][0])
+        parts.append(_table(name, rows[name], arrays, steps, worker=worker, examples=count))
+    parts.append(_table("loss", np.array([turn]), [np.array([[x]]) for x in (loss / count, 0, 0)], np.zeros(1), worker=worker, examples=count))
+    return pa.concat_tables(parts)
+
+
+_CHANGED_TYPES = [
+    ("tensor", pa.string()), ("row", pa.int32()), *((a, pa.list_(pa.float32())) for a in _ARRAYS),
+    ("steps", pa.int32()), ("worker", pa.int32()), ("examples", pa.int32()),
+]
+
+
+def _merge_block(state: pa.Table, changed: pa.Table) -> pa.Table:
+    """Some rows of one tensor after a round: those that workers changed are averaged by their numbers of examples."""
+    columns = ["tensor", "row", *_ARRAYS, "steps"]
+    if not changed.num_rows:
+        return state.select(columns)
+    changed = changed.sort_by([("row", "ascending"), ("worker", "ascending")])
+    rows, first = np.unique(changed.column("row").to_numpy(), return_index=True)
+    weight = changed.column("examples").to_numpy().astype(np.float64)[:, None]
+    total = np.add.reduceat(weight, first)
+    means = [np.add.reduceat(_matrix(changed, a) * weight, first) / total for a in _ARRAYS]
+    new = _table(changed.column("tensor")[0].as_py(), rows, means, np.maximum.reduceat(changed.column("steps").to_numpy(), first))
+    if not state.num_rows:
+        return new
+    same = state.filter(pc.invert(pc.is_in(state.column("row"), pa.array(rows, pa.int32())))).select(columns)
+    return pa.concat_tables([same.cast(new.schema), new])
+
+
+def _round(examples: DataFrame, state: DataFrame, workers: int, hidden: int, seed: int, turn: int, batch_size: int, lr: float) -> DataFrame:
+    """The state table after one more round over `examples`."""
+
+    def rows_of(tensor: str, indices: str) -> Column:
+        return F.transform(indices, lambda r: F.struct(F.lit(tensor).alias("tensor"), r.cast("int").alias("row")))
+
+    pairs = map(rows_of, K.EMBEDDINGS, ("white_indices", "black_indices"))
+    used = examples.select(F.col("worker").alias("worker"), F.inline(F.concat(*pairs))).distinct()
+    # The layers after the embeddings have a fixed, small size and go to every worker.
+    layers = state.where(F.col("tensor").startswith("mlp.")).withColumn("worker", F.explode(F.sequence(F.lit(0), F.lit(workers - 1))))
+    needed = used.join(state, ["tensor", "row"]).unionByName(layers)
+    shares, needed = (df.repartition(workers, "worker").groupBy("worker") for df in (examples, needed))
+    changed = shares.cogroup(needed).applyInArrow(lambda e, s: _train_share(e, s, hidden, seed, turn, batch_size, lr), CHANGED)
+    block = F.floor(F.col("row") / max(1, (1 << 22) // (workers * hidden))).alias("block")  # bounds what one group can hold
+    old, new = (df.select("*", block).groupBy("tensor", "block") for df in (state, changed))
+    return old.cogroup(new).applyInArrow(_merge_block, STATE)
+
+
+def train(
+    spark: SparkSession, examples: DataFrame, state_dir: str, hidden: int = 256, epochs: int = 5, batch_size: int = 32,
+    lr: float = 1e-3, seed: int = 0, workers: int | None = None, rounds: int = 4,
+) -> tuple[DataFrame, list[tuple[int, int, float]]]:
+    """Train up to `epochs`, from the last finished round in `state_dir` when there is one.
+
+    `examples` has example_id, white_indices, black_indices and target. They are
+    dealt once to workers and to `rounds` parts, and stored; an epoch visits the
+    parts in an order of its own. The number of workers follows from the number
+    of examples, not from the cluster, so the same seed and settings give the
+    same weights everywhere, stopped and resumed or not. Returns the weights
+    (tensor, row, values), stored under `state_dir`, and (epoch, examples, loss)
+    for each epoch.
     """
-    settings = {"hidden": hidden, "seed": seed, "batch_size": batch_size, "lr": lr}
-    saved = _load_state(spark, state_dir)
-    model, first, losses = None, 1, []
-    if saved is not None:
-        done_epoch, model, losses, saved_settings = saved
-        if saved_settings != settings:
-            raise ValueError(f"saved run used {saved_settings}, not {settings}")
-        first = done_epoch + 1
-
-    def checkpoint(epoch: int, model: dict[str, np.ndarray], run_losses) -> None:
-        E.save_weights(spark, model, f"{state_dir}/weights/epoch={epoch}")
-        e, n, loss = run_losses[-1]
-        spark.createDataFrame(
-            [(e, n, loss, json.dumps(settings))], "epoch int, examples bigint, loss double, settings string"
-        ).write.mode("append").parquet(f"{state_dir}/epochs")
-
-    if first <= epochs:
-        if model is None:
-            model = K.init_model(hidden, seed)
-        _, new_losses = E.train(
-            spark, examples, hidden=hidden, epochs=epochs, batch_size=batch_size, lr=lr, seed=seed,
-            model=model, first_epoch=first, on_epoch=checkpoint,
-        )
-        losses = losses + new_losses
-    return spark.createDataFrame(losses, "epoch int, examples bigint, loss double")
+    ship_helpers()
+    settings = {"hidden": hidden, "batch_size": batch_size, "lr": lr, "seed": seed, "rounds": rounds}
+    done = newest_number(spark, f"{state_dir}/finished-")
+    if done < 0:
+        total = examples.count()
+        if not total:
+            raise ValueError("no training examples")
+        settings["workers"] = workers or max(LEAST_WORKERS, math.ceil(total / EXAMPLES_PER_WORKER))
+        place = F.xxhash64("example_id", F.lit(seed))
+        share = F.pmod(F.shiftright(place, 32), F.lit(settings["workers"])).cast("int")
+        dealt = examples.withColumns({"part": F.pmod(place, F.lit(rounds)).cast("int"), "worker": share})
+        dealt.write.mode("overwrite").partitionBy("part").parquet(f"{state_dir}/examples")
+        spark.createDataFrame([], STATE).write.mode("overwrite").parquet(f"{state_dir}/round-0")
+        publish_text(spark, f"{state_dir}/finished-0", json.dumps(settings))
+        done = 0
+    saved = json.loads(read_text(spark, f"{state_dir}/finished-{done}"))
+    if {k: saved[k] for k in settings if k != "workers"} != {k: v for k, v in settings.items() if k != "workers"} or workers not in (None, saved["workers"]):
+        raise ValueError(f"the saved run used {saved}, not {settings}")
+    stored = spark.read.parquet(f"{state_dir}/examples")
+    sizes = {r["part"]: r["count"] for r in stored.groupBy("part").count().collect()}
+    parts = [np.random.default_rng([seed, e]).permutation(rounds).tolist() for e in range(epochs)]
+    first = done
+    for turn in range(done, epochs * rounds):
+        state = spark.read.schema(STATE).parquet(f"{state_dir}/round-{turn}")
+        share = stored.where(F.col("part") == parts[turn // rounds][turn % rounds])
+        _round(share, state, saved["workers"], hidden, seed, turn, batch_size, lr).write.mode("overwrite").parquet(f"{state_dir}/round-{turn + 1}")
+        publish_text(spark, f"{state_dir}/finished-{turn + 1}", json.dumps(saved))
+        if turn > first:
+            remove_folder(spark, f"{state_dir}/round-{turn}")
+    last = max(done, epochs * rounds)
+    state = spark.read.schema(STATE).parquet(f"{state_dir}/round-{last}")
+    means = {r["row"]: float(r["values"][0]) for r in state.where("tensor = 'loss'").collect()}  # one row a round
+    total = sum(sizes.values())
+    losses = [
+        (e + 1, total, sum(means.get(e * rounds + k, 0.0) * sizes.get(p, 0) for k, p in enumerate(parts[e])) / total) for e in range(epochs)
+    ]
+    path = f"{state_dir}/weights-{last}"
+    all_weights(spark, state, hidden, seed).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path), losses
+
+
+def all_weights(spark: SparkSession, state: DataFrame, hidden: int, seed: int) -> DataFrame:
+    """Every row of every tensor: as trained, or as it was before when no example has used it."""
+    sizes = spark.createDataFrame([(t, n) for t, (n, _) in K.shapes(hidden).items()], "tensor string, n int")
+    index = sizes.select("tensor", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("row")).repartition(16, "tensor", "row")
+
+    def fill(batches):
+        for batch in batches:
+            names, rows, values = (batch.column(c) for c in ("tensor", "row", "values"))
+            values, missing = values.to_pylist(), np.flatnonzero(values.is_null().to_numpy(zero_copy_only=False))
+            for i in missing.tolist():
+                values[i] = K.initial_rows(names[i].as_py(), [rows[i].as_py()], hidden, seed)[0]
+            yield pa.RecordBatch.from_arrays([names, rows, pa.array(values, pa.list_(pa.float32()))], ["tensor", "row", "values"])
+
+    known = state.select("tensor", "row", "values")
+    return index.join(known, ["tensor", "row"], "left").mapInArrow(fill, "tensor string, row int, values array<float>")

@@ -26,8 +26,9 @@ def ship_helpers() -> None:
     import boardstats.operators.evaluator_kernels as kernels
     import boardstats.operators.heavy_hitters as heavy
     import boardstats.operators.replay as replay
+    import boardstats.plans.training as training
 
-    for module in (board, movetext, replay, kernels, evaluator, heavy):
+    for module in (board, movetext, replay, kernels, evaluator, heavy, training):
         cloudpickle.register_pickle_by_value(module)
     _SHIPPED = True
 
@@ -99,6 +100,43 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file in one step, so that readers see all of it or nothing; False when it is there already."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    temporary = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}.tmp")
+    out = files.create(temporary)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not files.exists(target) and files.rename(temporary, target):
+        return True
+    files.delete(temporary, False)
+    return False
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    source = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(source)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def newest_number(spark: SparkSession, prefix: str) -> int:
+    """The largest N for which a file `prefix`N exists, or -1."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{prefix}*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    start = len(prefix.rsplit("/", 1)[-1])
+    return max((int(f.getPath().getName()[start:]) for f in found or []), default=-1)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has made in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -150,34 +150,33 @@ def test_streaming_restart_counts_each_game_once(spark, sf0001):
     assert streamed == Counter(tuple(r) for r in batch.collect())
 
 
-def test_training_is_seeded(spark, sf0001):
-    examples = jobs._persisted_examples(spark, sf0001)
-    m1, l1 = E.train(spark, examples, hidden=8, epochs=2, seed=3)
-    m2, l2 = E.train(spark, examples, hidden=8, epochs=2, seed=3)
-    assert l1 == l2
-    assert all((m1[k] == m2[k]).all() for k in m1)
+def _weights(df):
+    return {(r.tensor, r.row): r["values"] for r in df.where("tensor like 'mlp%' or row % 512 = 5").collect()}
+
+
+def test_resumed_training_equals_an_uninterrupted_run(spark, sf0001):
+    examples = jobs._train_examples(spark, sf0001)
+    state = new_work_dir(spark, "test-resume")
+    T.train(spark, examples, state, hidden=8, epochs=1, seed=5, rounds=3)
+    resumed, losses = T.train(spark, examples, state, hidden=8, epochs=2, seed=5, rounds=3)
+    straight, expected = T.train(spark, examples, new_work_dir(spark, "test-straight"), hidden=8, epochs=2, seed=5, rounds=3)
+    assert losses == expected and len(losses) == 2
+    assert _weights(resumed) == _weights(straight)
+    with pytest.raises(ValueError, match="saved run"):
+        T.train(spark, examples, state, hidden=8, epochs=2, seed=6, rounds=3)
 
 
 def test_training_with_defaults_learns(spark, sf001):
-    examples = jobs._persisted_examples(spark, sf001)
-    m1, l1 = E.train(spark, examples, seed=3)
-    assert len(l1) == 5 and all(n == l1[0][1] for _, n, _ in l1)
-    assert all(loss >= 0 for _, _, loss in l1) and l1[-1][2] < l1[0][2]
-    preds = E.score(spark, examples, m1).join(examples, "example_id")
+    examples = jobs._train_examples(spark, sf001)
+    weights, losses = T.train(spark, examples, new_work_dir(spark, "test-defaults"), seed=3)
+    assert len(losses) == 5 and all(n == losses[0][1] for _, n, _ in losses)
+    assert all(loss >= 0 for _, _, loss in losses) and losses[-1][2] < losses[0][2]
+    preds = E.score(spark, examples, E.load_weights(weights)).join(examples, "example_id")
     mse = preds.agg(F.avg((F.col("prediction") - F.col("target")) ** 2)).first()[0]
     var = examples.agg(F.var_pop("target")).first()[0]
     assert mse < var
 
 
-def test_resumed_training_follows_the_same_schedule(spark, sf0001):
-    examples = jobs._persisted_examples(spark, sf0001)
-    state = new_work_dir(spark, "test-resume")
-    T.train_with_state(spark, examples, state, hidden=8, epochs=2, seed=5)
-    resumed = [tuple(r) for r in T.train_with_state(spark, examples, state, hidden=8, epochs=4, seed=5).collect()]
-    _, straight = E.train(spark, examples, hidden=8, epochs=4, seed=5)
-    assert [(e, n, round(x, 9)) for e, n, x in resumed] == [(e, n, round(x, 9)) for e, n, x in straight]
-
-
 def test_python_tasks_need_no_installed_package(data_dir, tmp_path):
     """Replay, scoring and training run when executors cannot import the package.
 
@@ -198,12 +197,10 @@ spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "fal
          .config("spark.checkpoint.dir", {str(tmp_path / "ckpt")!r})
          .config("spark.sql.warehouse.dir", {str(tmp_path / "wh")!r}).getOrCreate())
 from boardstats.plans import jobs
-from boardstats.operators import evaluator as E
 root = {str(data_dir / "sf0.001")!r}
 assert jobs.expand_positions(spark, root).count() > 0
 assert jobs.score_positions(spark, root).count() > 0
-_, losses = E.train(spark, jobs._persisted_examples(spark, root), hidden=4, epochs=1)
-assert len(losses) == 1
+assert jobs.train_evaluator(spark, root, hidden=4, epochs=1).count() == 1
 print("shipped-ok")
 """
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}

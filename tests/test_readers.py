@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from boardstats.functions import tags
 from boardstats.functions.movetext import mainline_moves, replay_pgn
-from boardstats.operators import evaluator as E
 from boardstats.plans import monthly as M
+from boardstats.plans import training as T
 from boardstats.session import new_work_dir
 from boardstats.sources import archives as A
 from boardstats.sources import files as io
@@ -90,13 +90,14 @@ def test_backfill_with_a_title_nobody_played_under(spark, sf0001):
     assert io.read_stats(spark, path).count() == sum(r.positions for r in reports)
 
 
-def test_training_in_many_shards_learns(spark):
+@pytest.mark.parametrize("workers", [1, 8])
+def test_training_learns_with_few_and_many_workers(spark, workers):
     rng = np.random.default_rng(3)
     white = rng.integers(0, 50, (1200, 3))
     rows = [(i, w.tolist(), [1000 + i % 7], float((w < 10).sum() / 2 - 0.3)) for i, w in enumerate(white)]
     data = spark.createDataFrame(rows, "example_id bigint, white_indices array<int>, black_indices array<int>, target double")
-    _, losses = E.train(spark, data, hidden=8, epochs=12, lr=5e-3, rows_per_shard=150)
-    assert losses[-1][2] < np.var([r[3] for r in rows])
+    _, losses = T.train(spark, data, new_work_dir(spark, "test-workers"), hidden=8, epochs=8, lr=1e-2, workers=workers, rounds=2)
+    assert losses[-1][2] < np.var([r[3] for r in rows]) / 2
 
 
 def test_streams_read_a_table_of_part_files(spark, sf0001):

@@ -59,7 +59,7 @@ def _constant_model(bias):
 
     from boardstats.operators import evaluator_kernels as K
 
-    model = {k: np.zeros_like(v) for k, v in K.init_model(2, 0, input_dim=40960).items()}
+    model = {k: np.zeros(shape[1:] if k.endswith("bias") else shape, np.float32) for k, shape in K.shapes(2).items()}
     model["mlp.4.bias"][:] = bias
     return model
 
