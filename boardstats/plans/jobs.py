@@ -27,6 +27,7 @@ from boardstats.plans import training as T
 from boardstats.session import ensure_checkpoint_dir, new_work_dir
 from boardstats.sources import archives as A
 from boardstats.sources import files as io
+from boardstats.sources.snapshots import fold_months, read_merged, read_months
 
 # Months the earlier statistics batches are merged over by default.
 MERGE_FIRST = (2024, 1)
@@ -247,9 +248,7 @@ def monthly_position_stats(
     work = new_work_dir(spark, "monthly")
     stats_path = f"{work}/stats"
     M.monthly_position_stats(spark, root, year, month, stats_path, titles, work_dir=work)
-    return io.read_stats(spark, stats_path, (year, month), (year, month)).select(
-        "year", "month", "position", "total", "result"
-    )
+    return read_months(spark, stats_path, (year, month), (year, month))
 
 
 def _backfilled(spark: SparkSession, root: str, titles: Iterable[str] | None = ("GM",)) -> str:
@@ -260,7 +259,7 @@ def _backfilled(spark: SparkSession, root: str, titles: Iterable[str] | None = (
 
 
 def backfill_monthly_stats(spark: SparkSession, root: str, titles: Iterable[str] | None = ("GM",)) -> DataFrame:
-    return io.read_stats(spark, _backfilled(spark, root, titles)).select("year", "month", "position", "total", "result")
+    return read_months(spark, _backfilled(spark, root, titles))
 
 
 def refresh_month_stats(
@@ -270,33 +269,17 @@ def refresh_month_stats(
     """Backfill every month, then recompute one month from all current landings."""
     stats_path = _backfilled(spark, root, titles)
     M.refresh_month(spark, root, year, month, stats_path, titles)
-    return io.read_stats(spark, stats_path).select("year", "month", "position", "total", "result")
+    return read_months(spark, stats_path)
 
 
 def stage_counts(
     spark: SparkSession, root: str, year: int = DEFAULT_MONTH[0], month: int = DEFAULT_MONTH[1],
     titles: Iterable[str] | None = ("GM",),
 ) -> DataFrame:
-    work = new_work_dir(spark, "stages")
-    stats_path = f"{work}/stats"
-    M.monthly_position_stats(spark, root, year, month, stats_path, titles, work_dir=work)
-    roster = io.read_roster_csv(spark, f"{work}/roster")
-    games = io.read_games_csv(spark, f"{work}/games")
-    stats = io.read_stats(spark, stats_path, (year, month), (year, month))
-    supported = S.min_support(stats, 10)
-    parts = [
-        roster.agg(F.lit("players").alias("stage"), F.count(F.lit(1)).alias("rows")),
-        games.agg(F.lit("games").alias("stage"), F.count(F.lit(1)).alias("rows")),
-        games.agg(F.lit("unique_games").alias("stage"), F.count_distinct("uuid").alias("rows")),
-        stats.agg(F.lit("occurrences").alias("stage"), F.coalesce(F.sum("total"), F.lit(0)).alias("rows")),
-        stats.agg(F.lit("positions").alias("stage"), F.count(F.lit(1)).alias("rows")),
-        supported.agg(F.lit("supported").alias("stage"), F.count(F.lit(1)).alias("rows")),
-        supported.agg(F.lit("valid").alias("stage"), F.count_if(is_valid_fen(F.col("position"))).alias("rows")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("stage", F.col("rows").cast("bigint").alias("rows"))
+    """Rows at each stage of a month, as counted while the monthly job wrote them."""
+    r = M.monthly_position_stats(spark, root, year, month, f"{new_work_dir(spark, 'stages')}/stats", titles)
+    stages = ("players", "games", "unique_games", "occurrences", "positions", "supported", "valid")
+    return spark.createDataFrame([(name, getattr(r, name)) for name in stages], "stage string, rows bigint")
 
 
 # ------------------------------------------------------- earlier statistics batches
@@ -345,10 +328,10 @@ def merge_monthly_stats(spark: SparkSession, root: str) -> DataFrame:
 def fold_month_into_merged(spark: SparkSession, root: str, month: tuple[int, int] = FOLD_MONTH) -> DataFrame:
     stats_path = _stored_batches(spark, root)
     merged_root = f"{new_work_dir(spark, 'folded')}/merged"
-    M.fold_months(spark, stats_path, merged_root, _month_range(MERGE_FIRST, MERGE_LAST))
-    M.fold_months(spark, stats_path, merged_root, [month])
-    M.fold_months(spark, stats_path, merged_root, [month])  # folding again changes nothing
-    return M.read_merged_version(spark, merged_root).select("position", "total", "result")
+    fold_months(spark, stats_path, merged_root, _month_range(MERGE_FIRST, MERGE_LAST))
+    fold_months(spark, stats_path, merged_root, [month])
+    fold_months(spark, stats_path, merged_root, [month])  # folding again changes nothing
+    return read_merged(spark, merged_root)
 
 
 def _month_range(first: tuple[int, int], last: tuple[int, int]) -> list[tuple[int, int]]:
@@ -395,7 +378,7 @@ def probe_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_time_stats(spark: SparkSession, root: str, titles: Iterable[str] | None = ("GM",)) -> DataFrame:
-    games_stats = io.read_stats(spark, _backfilled(spark, root, titles)).select("position", "total", "result")
+    games_stats = read_months(spark, _backfilled(spark, root, titles)).select("position", "total", "result")
     both = _batches(spark, root).select("position", "total", "result").unionByName(games_stats)
     path = f"{new_work_dir(spark, 'all-time')}/merged"
     io.write_merged(S.merge_stats(both), path)
@@ -602,4 +585,4 @@ def stream_monthly_stats(spark: SparkSession, root: str, titles: Iterable[str] |
     ensure_checkpoint_dir(spark)
     work = new_work_dir(spark, "stream-monthly")
     stats_path = ingest.run_monthly_stats(spark, root, root, work, titles)
-    return io.read_stats(spark, stats_path).select("year", "month", "position", "total", "result")
+    return read_months(spark, stats_path)

@@ -54,6 +54,14 @@ def read_games_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(GAMES_SCHEMA).options(multiLine="true", quote='"', escape='"').csv(path)
 
 
+def read_month_games_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Games of many months (uuid, pgn, year, month) from CSV files in folders by year and month, if there are any."""
+    schema = f"{GAMES_SCHEMA}, year int, month int"
+    if not has_files(spark, f"{path}/year=*/month=*/*.csv"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).options(multiLine="true", quote='"', escape='"').csv(path)
+
+
 def write_dataset_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """CSV with a header line, overwriting; one file only when asked."""
     out = df.repartition(1) if single_file else df

@@ -29,7 +29,7 @@ from boardstats.operators.replay import positions_of, replay
 from boardstats.operators.stats import merge_stats, position_stats
 from boardstats.session import is_folder
 from boardstats.sources import archives as A
-from boardstats.sources import files as io
+from boardstats.sources.snapshots import replace_months
 
 ENTRY_SCHEMA = "fetch_id bigint, entry_no int, username string, game string"
 
@@ -57,10 +57,10 @@ def parse_stream(entries: DataFrame, fetches: DataFrame) -> DataFrame:
     return A.with_game_fields(entries.drop("username").join(fetch, "fetch_id"))
 
 
-def _write_batch(df: DataFrame, ledger: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, ledger: str, batch_id: int, keys: tuple[str, ...] = ()) -> None:
     df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch").parquet(ledger)
+    ).partitionBy(*keys, "batch").parquet(ledger)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -138,18 +138,15 @@ def run_monthly_stats(
     def handle(batch: DataFrame, batch_id: int) -> None:
         counted = batch.withColumn("result", outcome(F.col("pgn"))).checkpoint()
         occ = positions_of(replay(counted, keep=("year", "month", "result")))
-        _write_batch(position_stats(occ, keys=("year", "month", "position")), ledger, batch_id)
+        _write_batch(position_stats(occ, keys=("year", "month", "position")), ledger, batch_id, keys=("year", "month"))
         # A handful of (year, month) pairs: the months this batch touched.
         touched = [(int(r["year"]), int(r["month"])) for r in counted.select("year", "month").distinct().collect()]
         if not touched:
             return
-        cond = None
-        for y, m in touched:
-            c = (F.col("year") == y) & (F.col("month") == m)
-            cond = c if cond is None else (cond | c)
-        month_rows = spark.read.parquet(ledger).where((F.col("batch") <= batch_id) & cond)
-        month_stats = merge_stats(month_rows, keys=("year", "month", "position"))
-        io.write_stats(month_stats.select("position", "total", "result", "year", "month"), stats_path)
+        # The ledger lies in folders by month, so only those of the touched months are read.
+        in_touched = F.struct("year", "month").isin([F.struct(F.lit(y), F.lit(m)) for y, m in touched])
+        month_rows = spark.read.parquet(ledger).where((F.col("batch") <= batch_id) & in_touched)
+        replace_months(merge_stats(month_rows, keys=("year", "month", "position")), stats_path, touched)
 
     _run(games, handle, f"{work}/checkpoint-monthly")
     return stats_path

@@ -14,6 +14,8 @@ from boardstats.plans import jobs
 from boardstats.plans import monthly as M
 from boardstats.plans import training as T
 from boardstats.session import new_work_dir
+from boardstats.sources import snapshots
+from boardstats.sources.snapshots import read_months
 from boardstats.streaming import ingest
 
 
@@ -42,11 +44,12 @@ def test_monthly_stats_ignore_duplicate_games(spark, sf001):
     games = spark.read.schema("uuid string, pgn string").options(multiLine="true", escape='"').csv(f"{work}/games")
     doubled = games.unionByName(games)
     other = f"{work}/stats-doubled"
-    M.write_month_stats(spark, doubled, 2025, 3, other, M.MonthReport(2025, 3))
-    a = {tuple(r) for r in spark.read.parquet(stats_path).collect()}
-    b = {tuple(r) for r in spark.read.parquet(other).collect()}
+    doubled = doubled.select("*", F.lit(2025).alias("year"), F.lit(3).alias("month"))
+    M.write_month_stats(spark, doubled, [M.MonthReport(2025, 3)], other)
+    a = {tuple(r) for r in read_months(spark, stats_path).collect()}
+    b = {tuple(r) for r in read_months(spark, other).collect()}
     assert a == b
-    total = spark.read.parquet(stats_path).agg(F.sum("total")).first()[0]
+    total = read_months(spark, stats_path).agg(F.sum("total")).first()[0]
     assert total == report.occurrences
     assert report.unique_games == games.select("uuid").distinct().count()
 
@@ -61,22 +64,28 @@ def test_backfill_resumes_without_recomputing(spark, sf0001):
     assert [(r.year, r.month) for r in rest] == months[3:]
     whole = f"{new_work_dir(spark, 'test-backfill-one')}/stats"
     M.backfill_monthly_stats(spark, sf0001, whole, months=months)
-    cols = ["year", "month", "position", "total", "result"]
-    a = Counter(tuple(r) for r in spark.read.parquet(stats_path).select(cols).collect())
-    b = Counter(tuple(r) for r in spark.read.parquet(whole).select(cols).collect())
+    a = Counter(tuple(r) for r in read_months(spark, stats_path).collect())
+    b = Counter(tuple(r) for r in read_months(spark, whole).collect())
     assert a == b
 
 
-def test_refresh_is_idempotent_and_keeps_other_months(spark, sf0001):
-    work = new_work_dir(spark, "test-refresh")
-    stats_path = f"{work}/stats"
-    M.backfill_monthly_stats(spark, sf0001, stats_path, work_dir=work)
-    cols = ["year", "month", "position", "total", "result"]
-    before = Counter(tuple(r) for r in spark.read.parquet(stats_path).select(cols).collect())
-    M.refresh_month(spark, sf0001, 2025, 3, stats_path)
-    M.refresh_month(spark, sf0001, 2025, 3, stats_path)
-    after = Counter(tuple(r) for r in spark.read.parquet(stats_path).select(cols).collect())
-    assert before == after
+def test_a_stopped_refresh_leaves_the_old_month(spark, sf0001, monkeypatch):
+    table = f"{new_work_dir(spark, 'test-refresh')}/stats"
+    M.backfill_monthly_stats(spark, sf0001, table)
+    before = Counter(tuple(r) for r in read_months(spark, table).collect())
+    empty = spark.createDataFrame([], snapshots.MONTHLY)
+    steps = [(snapshots, "switch"), (snapshots, "publish_text")]
+    for module, step in steps:  # the new rows are written, but the table never switches to them
+        with monkeypatch.context() as stop:
+            stop.setattr(module, step, lambda *a: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                snapshots.replace_months(empty, table, [(2025, 3)])
+        assert Counter(tuple(r) for r in read_months(spark, table).collect()) == before
+    snapshots.replace_months(empty, table, [(2025, 3)])
+    others = Counter({k: n for k, n in before.items() if k[:2] != (2025, 3)})
+    assert Counter(tuple(r) for r in read_months(spark, table).collect()) == others != before
+    M.refresh_month(spark, sf0001, 2025, 3, table)
+    assert Counter(tuple(r) for r in read_months(spark, table).collect()) == before
 
 
 def test_games_csv_round_trip_is_exact(spark, sf001):
@@ -239,18 +248,25 @@ def test_dataset_csv_reads_by_header_name(spark):
     assert (row.position, row.total, row.result) == ("8/8/8/8/8/8/8/8 w - -", "3", " 0.5 ")
 
 
-def test_interrupted_month_swap_is_repaired(spark, sf0001):
-    work = new_work_dir(spark, "test-swap")
-    stats_path = f"{work}/stats"
-    M.backfill_monthly_stats(spark, sf0001, stats_path, work_dir=work)
-    cols = ["year", "month", "position", "total", "result"]
-    before = Counter(tuple(r) for r in spark.read.parquet(stats_path).select(cols).collect())
-    # Stop a swap after its first rename: the live month is moved aside only.
-    fs, live = M._fs(spark, f"{stats_path}/year=2025/month=3")
-    _, backup = M._fs(spark, M._replaced_dir(stats_path, 2025, 3))
-    fs.rename(live, backup)
-    M.recover_month(spark, stats_path, 2025, 3, f"{work}/kept")
-    assert Counter(tuple(r) for r in spark.read.parquet(stats_path).select(cols).collect()) == before
-    fs.rename(live, backup)
-    M.refresh_month(spark, sf0001, 2025, 3, stats_path)
-    assert Counter(tuple(r) for r in spark.read.parquet(stats_path).select(cols).collect()) == before
+def test_folding_a_month_does_not_shuffle_the_merged_table(spark, sf001):
+    work = new_work_dir(spark, "test-fold")
+    path = jobs._stored_batches(spark, sf001)
+    snapshots.fold_months(spark, path, f"{work}/merged", [(2024, 1), (2024, 2)])
+    more = spark.read.parquet(path).where("year = 2024 and month = 3").select("position", "total", "result")
+    folded = snapshots.merged_with(snapshots.read_merged(spark, f"{work}/merged").hint("merge"), more)
+    plan = folded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+
+
+def test_stage_counts_by_hand(spark, tmp_path):
+    """Two players, one of them listed twice, and four made-up games; one is there twice, one is unrated."""
+    from datetime import datetime
+
+    at, root = datetime(2025, 4, 1), str(tmp_path)
+    game = '{"uuid": "%s", "pgn": "1. e4 e5 1-0", "rated": %s}'
+    spark.createDataFrame([(1, "GM", at, ["ann", "bob", "ann"])], "page_id bigint, title string, fetched_at timestamp, players array<string>").write.parquet(f"{root}/roster_pages.parquet")
+    spark.createDataFrame([(1, "ann", 2025, 3, at, 200, None), (2, "bob", 2025, 3, at, 200, None)], "fetch_id bigint, username string, year int, month int, fetched_at timestamp, status int, body string").write.parquet(f"{root}/archive_fetches.parquet")
+    games = [(1, 0, "ann", game % ("a", "true")), (1, 1, "ann", game % ("b", "false")), (2, 0, "bob", game % ("a", "true")), (2, 1, "bob", game % ("c", "true"))]
+    spark.createDataFrame(games, "fetch_id bigint, entry_no int, username string, game string").write.parquet(f"{root}/archive_entries.parquet")
+    counts = {r.stage: r.rows for r in jobs.stage_counts(spark, root).collect()}
+    assert counts == {"players": 3, "games": 3, "unique_games": 2, "occurrences": 6, "positions": 3, "supported": 0, "valid": 0}

@@ -17,6 +17,7 @@ from boardstats.plans import training as T
 from boardstats.session import new_work_dir
 from boardstats.sources import archives as A
 from boardstats.sources import files as io
+from boardstats.sources.snapshots import MONTHLY, read_months, replace_months
 from boardstats.streaming import ingest
 
 GAME = {"uuid": "u", "pgn": "1. e4 1-0", "rated": True}
@@ -73,21 +74,22 @@ def test_roster_keeps_the_empty_name(spark):
 
 
 def test_a_month_without_games_is_empty_and_loses_its_old_rows(spark):
-    work = new_work_dir(spark, "empty-month")
-    old = [("p", 1, 0.0, 2025, 1), ("p", 2, 0.0, 2025, 2)]
-    io.write_stats(spark.createDataFrame(old, "position string, total bigint, result double, year int, month int"), work)
-    none = spark.createDataFrame([], io.GAMES_SCHEMA)
-    report = M.write_month_stats(spark, none, 2025, 1, work, M.MonthReport(2025, 1))
+    table = f"{new_work_dir(spark, 'empty-month')}/stats"
+    old = spark.createDataFrame([(2025, 1, "p", 1, 0.0), (2025, 2, "p", 2, 0.0)], MONTHLY)
+    replace_months(old, table, [(2025, 1), (2025, 2)])
+    none = spark.createDataFrame([], f"{io.GAMES_SCHEMA}, year int, month int")
+    report = M.MonthReport(2025, 1)
+    M.write_month_stats(spark, none, [report], table)
     assert report.positions == 0
-    assert [(r.month, r.total) for r in io.read_stats(spark, work).collect()] == [(2, 2)]
-    assert io.read_stats(spark, f"{work}/none").columns == ["position", "total", "result", "year", "month"]
+    assert [(r.month, r.total) for r in read_months(spark, table).collect()] == [(2, 2)]
+    assert read_months(spark, f"{table}/none").columns == ["year", "month", "position", "total", "result"]
 
 
 def test_backfill_with_a_title_nobody_played_under(spark, sf0001):
     path = f"{new_work_dir(spark, 'backfill-title')}/stats"
     reports = M.backfill_monthly_stats(spark, sf0001, path, titles=["WCM"])
     assert len(reports) == len(M.landed_months(spark, sf0001))
-    assert io.read_stats(spark, path).count() == sum(r.positions for r in reports)
+    assert read_months(spark, path).count() == sum(r.positions for r in reports)
 
 
 @pytest.mark.parametrize("workers", [1, 8])
