@@ -22,7 +22,8 @@ import re
 
 from boardstats.functions.board import START_FEN, BadSetup, Board, IllegalMove
 
-TAG_RE = re.compile(r'^\s*\[([A-Za-z0-9][A-Za-z0-9_+#=:-]*)\s+"(.*)"\s*\]\s*$')
+# A name of letters, digits and underscores, and a string in which \ stands before a quote or another \.
+TAG_RE = re.compile(r'\s*\[\s*(\w+)\s*"((?:[^"\\]|\\.)*)"\s*\]\s*', re.ASCII)
 
 TOKEN_RE = re.compile(
     r"""
@@ -56,7 +57,7 @@ def split_tags(pgn: str) -> tuple[dict[str, str], str]:
             continue
         if not stripped.startswith("["):
             break
-        m = TAG_RE.match(line)
+        m = TAG_RE.fullmatch(line)
         if m:
             value = m.group(2).replace('\\"', '"').replace("\\\\", "\\")
             tags.setdefault(m.group(1), value)

@@ -126,3 +126,27 @@ def test_bad_setup_rejected():
         Board("8/8/8/8/8/8/8/8 w - - 0 1").check_setup()
     with pytest.raises(BadSetup):
         Board("rnbqkbnr/pppppppp/8/8/8/8/PPPPPPPP/RNBQKBN w KQkq - 0 1")
+
+
+@pytest.mark.parametrize(
+    ("fen", "move", "after"),
+    [
+        # An inner rook of a made-up Chess960 position still prints as a letter of KQkq.
+        ("1r2k1rr/8/8/8/8/8/8/1R2K1RR w KQkq - 0 1", "Rb7", "1r2k1rr/1R6/8/8/8/8/8/4K1RR b Kkq - 1 1"),
+        ("4k3/8/8/8/8/8/8/RR2K3 w B - 0 1", "Ra2", "4k3/8/8/8/8/8/R7/1R2K3 b Q - 1 1"),
+        ("4k3/P7/8/8/8/8/8/4K3 w - - 0 1", "a8=Q+", "Q3k3/8/8/8/8/8/8/4K3 b - - 0 1"),
+        ("4k3/8/8/8/8/8/8/R3K2R w KQ - 0 1", "Rad1", "4k3/8/8/8/8/8/8/3RK2R b K - 1 1"),  # more of the start than needed
+        ("4k3/8/8/8/8/8/8/R3K2R w KQ - 0 1", "Ra-d1", None),
+        ("4k3/P7/8/8/8/8/8/4K3 w - - 0 1", "a8=q", None),
+        ("4k3/P7/8/8/8/8/8/4K3 w - - 0 1", "a8", None),
+        ("4k3/8/8/3p4/4P3/8/8/4K3 w - - 0 1", "ed5", None),
+    ],
+)
+def test_only_standard_spellings_are_moves(fen, move, after):
+    board = Board(fen, chess960=True)
+    if after:
+        board.push_san(move)
+        assert board.fen() == after
+    else:
+        with pytest.raises(IllegalMove):
+            board.push_san(move)
