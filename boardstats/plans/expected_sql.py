@@ -179,6 +179,85 @@ select b.bin::integer as bin, r.lo + b.bin * ((r.hi - r.lo) / 20) as lower,
 from b, r
 """
 
+# The roster of one title as the name,0,0 rows of its file.
+COLLECT_TITLED_PLAYERS_SQL = f"""
+select username, 0 as zero_a, 0 as zero_b from ({TITLED_PLAYERS_SQL}) where title = 'GM' and username <> ''
+"""
+
+# Game objects in the archives of one month and title.
+ARCHIVE_GAMES_SQL = f"""
+with e as (select distinct fetch_id, entry_no, case when json_valid(game) then game end as game from archive_entries)
+select e.fetch_id, e.entry_no, f.username,
+  case when json_type(e.game, '$.uuid') = 'VARCHAR' then json_extract_string(e.game, '$.uuid') end as uuid,
+  case when json_type(e.game, '$.pgn') = 'VARCHAR' then json_extract_string(e.game, '$.pgn') end as pgn,
+  case when json_type(e.game, '$.rated') = 'BOOLEAN' then json_extract(e.game, '$.rated')::boolean end as rated
+from e join archive_fetches f using (fetch_id)
+where json_type(e.game) = 'OBJECT' and f.year = 2025 and f.month = 3 and f.status = 200
+  and f.username in (select username from ({TITLED_PLAYERS_SQL}) where title = 'GM')
+"""
+
+COLLECT_MONTH_GAMES_SQL = f"select uuid, pgn from ({ARCHIVE_GAMES_SQL}) where rated and uuid is not null and pgn is not null"
+
+# What is wrong with the body of a fetch: nothing, no JSON object, or no games in it.
+_BODIES = """
+select *, case when json_valid(body) then body end as parsed, case when body is null then null when not json_valid(body) then 'bad_json'
+  when json_type(body) <> 'OBJECT' then 'bad_json'
+  when coalesce(json_type(body, '$.games'), '') <> 'ARRAY' then 'no_games' end as fault
+from archive_fetches
+"""
+
+# Landed records that cannot yield games, with the first reason that applies.
+QUARANTINE_SQL = f"""
+with e as (select distinct fetch_id, entry_no, game from archive_entries), checked as (
+  select fetch_id, null::integer as entry_no, username, case when status <> 200 then 'http_status' else fault end as reason
+  from ({_BODIES})
+  union all
+  select e.fetch_id, e.entry_no, f.username, case when e.game is null or not json_valid(e.game) then 'bad_json'
+    when json_type(e.game) <> 'OBJECT' then 'bad_json'
+    when coalesce(json_type(e.game, '$.uuid'), '') <> 'VARCHAR' then 'no_uuid'
+    when coalesce(json_type(e.game, '$.pgn'), 'NULL') = 'NULL' then 'no_pgn' end
+  from e join archive_fetches f using (fetch_id) where f.status = 200
+)
+select * from checked where reason is not null
+"""
+
+# Fetches of each month by how they went.
+FETCH_HEALTH_SQL = f"""
+with f as (
+  select *, fetch_id in (select fetch_id from archive_entries) as has_games, count(*) over (partition by year, month, username) as tries
+  from ({_BODIES})
+)
+select year, month, count(*)::bigint as fetches, count(*) filter (where status <> 200)::bigint as failed,
+  count(*) filter (where status = 200 and fault is not null)::bigint as malformed,
+  count(*) filter (where status = 200 and fault is null and not has_games
+    and (body is null or json_array_length(parsed, '$.games') = 0))::bigint as empty,
+  count(*) filter (where status = 200 and fault is null and has_games)::bigint as with_games,
+  count(distinct username)::bigint as players, count(distinct username) filter (where tries > 1)::bigint as refetched
+from f group by year, month
+"""
+
+# Games that only a later fetch of their player-month holds, or that ended after their month.
+LATE_ARRIVALS_SQL = f"""
+with r as (
+  select g.*, json_extract(e.game, '$.end_time')::bigint as end_time
+  from ({_RATED_WITH_FETCH}) g join (select distinct fetch_id, entry_no, game from archive_entries) e using (fetch_id, entry_no)
+), first_fetch as (
+  select username, year, month, fetch_id from archive_fetches where status = 200
+  qualify row_number() over (partition by username, year, month order by fetched_at, fetch_id) = 1
+)
+select fetch_id, entry_no, 'after_month' as reason, uuid from r
+where end_time >= epoch(make_date(year, month, 1) + interval 1 month)
+union all
+select fetch_id, entry_no, 'refetch_only', uuid from r
+where (username, year, month, uuid) not in (select (r2.username, r2.year, r2.month, r2.uuid) from r r2 join first_fetch using (username, year, month, fetch_id))
+"""
+
+WRITE_STATS_SQL = "select batch_id, year, month, position, total, result from stats_batches"
+
+READ_STATS_SQL = f"{WRITE_STATS_SQL} where year = 2024 and month between 1 and 8"
+
+MERGE_MONTHLY_STATS_SQL = MERGE_STATS_SQL.replace("group by", "where year = 2024 and month between 1 and 8 group by")
+
 EXPECTED_BY_JOB: dict[str, str] = {
     "rated_games": RATED_GAMES_SQL,
     "game_outcome": GAME_OUTCOME_SQL,
@@ -199,4 +278,13 @@ EXPECTED_BY_JOB: dict[str, str] = {
     "export_training_set": EXPORT_TRAINING_SET_SQL,
     "result_summary": RESULT_SUMMARY_SQL,
     "result_histogram": RESULT_HISTOGRAM_SQL,
+    "collect_titled_players": COLLECT_TITLED_PLAYERS_SQL,
+    "archive_games": ARCHIVE_GAMES_SQL,
+    "collect_month_games": COLLECT_MONTH_GAMES_SQL,
+    "quarantine_bad_archives": QUARANTINE_SQL,
+    "fetch_health": FETCH_HEALTH_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+    "write_stats": WRITE_STATS_SQL,
+    "read_stats": READ_STATS_SQL,
+    "merge_monthly_stats": MERGE_MONTHLY_STATS_SQL,
 }

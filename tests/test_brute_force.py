@@ -172,23 +172,101 @@ def test_halfkp_against_board_walk(spark, sf001):
             assert got == expected, r.position
 
 
-def test_scores_against_numpy_forward(spark, sf001):
-    con = duckdb.connect()
-    weights = con.execute(f"select tensor, row, values from read_parquet('{sf001}/evaluator_weights.parquet')").fetchall()
+@pytest.fixture(scope="module")
+def predict(sf001):
+    """The stored evaluator, written out in NumPy."""
     tensors = defaultdict(dict)
-    for name, row, values in weights:
+    for name, row, values in duckdb.sql(f"select tensor, row, values from read_parquet('{sf001}/evaluator_weights.parquet')").fetchall():
         tensors[name][row] = np.asarray(values, dtype=np.float64)
     mats = {k: np.stack([v[i] for i in sorted(v)]) for k, v in tensors.items()}
-    feats = {r.example_id: r for r in jobs.halfkp_features(spark, sf001).collect()}
-    for r in jobs.score_positions(spark, sf001).collect():
-        f = feats[r.example_id]
-        x = np.concatenate(
-            [mats["white_embed.weight"][f.white_indices].sum(axis=0), mats["black_embed.weight"][f.black_indices].sum(axis=0)]
-        )
+
+    def forward(f):
+        x = np.concatenate([mats[f"{side}_embed.weight"][f[f"{side}_indices"]].sum(axis=0) for side in ("white", "black")])
         h1 = np.maximum(mats["mlp.0.weight"] @ x + mats["mlp.0.bias"][0], 0)
         h2 = np.maximum(mats["mlp.2.weight"] @ h1 + mats["mlp.2.bias"][0], 0)
-        pred = float((mats["mlp.4.weight"] @ h2)[0] + mats["mlp.4.bias"][0][0])
-        assert r.prediction == pytest.approx(pred, abs=1e-6)
+        return float((mats["mlp.4.weight"] @ h2)[0] + mats["mlp.4.bias"][0][0])
+
+    return forward
+
+
+@pytest.fixture(scope="module")
+def features(spark, sf001):
+    """Feature lists by example, as the walk over the board above confirms them."""
+    return {r.example_id: r for r in jobs.halfkp_features(spark, sf001).collect()}
+
+
+@pytest.fixture(scope="module")
+def labels(sf001):
+    """(split, position, label or None) by example."""
+
+    def number(text):
+        try:
+            return float(text)
+        except (TypeError, ValueError):
+            return None
+
+    rows = duckdb.sql(f"select example_id, split, position, total, result from read_parquet('{sf001}/labelled_positions.parquet')").fetchall()
+    return {i: (split, position, total, number(result)) for i, split, position, total, result in rows}
+
+
+def test_scores_against_numpy_forward(spark, sf001, predict, features):
+    for r in jobs.score_positions(spark, sf001).collect():
+        assert r.prediction == pytest.approx(predict(features[r.example_id]), abs=1e-6)
+
+
+def test_errors_on_the_test_split(spark, sf001, predict, features, labels):
+    tested = {i: y for i, (split, _, _, y) in labels.items() if split == "test"}
+    errors = np.array([predict(features[i]) - y for i, y in tested.items() if i in features and y is not None and np.isfinite(y)])
+    r = jobs.evaluate_evaluator(spark, sf001).first()
+    assert (r.n, r.bad_rows) == (len(errors), len(tested) - len(errors))
+    assert (r.mse, r.mae) == (pytest.approx((errors**2).mean()), pytest.approx(abs(errors).mean()))
+
+
+def test_trainable_rows_and_their_features(spark, sf001, features, labels):
+    both = {i: r for i, r in features.items() if len(r.white_indices) and len(r.black_indices)}
+    assert {r.example_id: r for r in jobs.trainable_rows(spark, sf001).collect()} == both
+    usage = Counter()
+    for i, r in both.items():
+        if labels[i][0] == "train" and labels[i][3] is not None and np.isfinite(labels[i][3]):
+            usage.update([("white", f) for f in set(r.white_indices)] + [("black", f) for f in set(r.black_indices)])
+    assert {(r.side, r.feature): r.examples for r in jobs.feature_usage(spark, sf001).collect()} == usage
+
+
+def test_cleaned_training_rows(spark, sf001, features, labels):
+    def same(y):
+        return "nan" if y is not None and np.isnan(y) else y
+
+    expected = {i: (p, t, same(y)) for i, (split, p, t, y) in labels.items() if split == "train" and i in features}
+    assert {r.example_id: (r.position, r.total, same(r.result)) for r in jobs.clean_training_set(spark, sf001).collect()} == expected
+
+
+def test_evaluator_against_statistics(spark, sf001, predict):
+    from boardstats.operators import evaluator as E
+
+    rows = E.halfkp_features(jobs.min_support(spark, sf001)).collect()
+    errors, weights = np.array([predict(r) - r.result for r in rows]), np.array([r.total for r in rows])
+    r = jobs.evaluator_vs_statistics(spark, sf001).first()
+    assert (r.positions, r.occurrences) == (len(rows), weights.sum())
+    assert (r.mse, r.mae, r.weighted_mse) == tuple(pytest.approx(x) for x in ((errors**2).mean(), abs(errors).mean(), (errors**2 * weights).sum() / weights.sum()))
+
+
+def test_deduplicated_games_are_copies_of_theirs(spark, sf001):
+    copies = defaultdict(set)
+    for r in jobs.collect_month_games(spark, sf001).collect():
+        copies[r.uuid].add(r.pgn)
+    games = jobs.dedup_games(spark, sf001).collect()
+    assert sorted(r.uuid for r in games) == sorted(copies) and all(r.pgn in copies[r.uuid] for r in games)
+
+
+def test_all_time_statistics_add_up(spark, sf001):
+    rows = [(r.position, r.total, r.result) for r in jobs.backfill_monthly_stats(spark, sf001).collect()]
+    rows += duckdb.sql(f"select position, total, result from read_parquet('{sf001}/stats_batches.parquet')").fetchall()
+    total, wins = Counter(), Counter()
+    for position, n, result in rows:
+        total[position] += n
+        wins[position] += round(n * result)
+    got = {r.position: (r.total, r.result) for r in jobs.all_time_stats(spark, sf001).collect()}
+    assert got == {p: (n, wins[p] / n) for p, n in total.items()}
 
 
 def test_approximations_within_bounds(spark, sf001, rated):
