@@ -10,9 +10,10 @@ read back, so the returned rows are the stored rows.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boardstats.functions.fen import is_valid_fen, position_key
@@ -29,6 +30,8 @@ from boardstats.sources import archives as A
 from boardstats.sources import files as io
 from boardstats.sources.snapshots import fold_months, read_merged, read_months
 
+log = logging.getLogger(__name__)
+
 # Months the earlier statistics batches are merged over by default.
 MERGE_FIRST = (2024, 1)
 MERGE_LAST = (2024, 8)
@@ -67,9 +70,13 @@ def roster_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def archive_games(
     spark: SparkSession, root: str, year: int = DEFAULT_MONTH[0], month: int = DEFAULT_MONTH[1],
-    titles: Iterable[str] | None = ("GM",),
+    titles: Iterable[str] | None = ("GM",), counts: Observation | None = None,
 ) -> DataFrame:
-    return A.archive_games_columns(A.archive_games(spark, root, year, month, titles))
+    """Game objects of a month's archives. `counts` gets `bad_records`, known once the rows were read."""
+    entries = A.archive_games(spark, root, year, month, titles)
+    if counts is not None:
+        entries = entries.observe(counts, F.count_if(~F.col("is_object")).alias("bad_records"))
+    return A.archive_games_columns(entries)
 
 
 def rated_games(spark: SparkSession, root: str) -> DataFrame:
@@ -178,8 +185,12 @@ def _replayed_rated(spark: SparkSession, root: str, with_next: bool = False) ->
     return replay(games, keep=("fetch_id", "entry_no", "uuid", "result"), with_next=with_next)
 
 
-def expand_positions(spark: SparkSession, root: str) -> DataFrame:
-    return positions_of(_replayed_rated(spark, root)).select(
+def expand_positions(spark: SparkSession, root: str, counts: Observation | None = None) -> DataFrame:
+    """Every position of every rated game. `counts` gets the rejected games by reason, known once the rows were read."""
+    replayed = _replayed_rated(spark, root)
+    if counts is not None:
+        replayed = replayed.observe(counts, *[F.count_if(F.col("reason") == reason).alias(reason) for reason in M.REASONS])
+    return positions_of(replayed).select(
         "fetch_id", "entry_no", "uuid", "ply", "fen", "position", "result"
     )
 
@@ -404,17 +415,26 @@ def approx_top_positions(spark: SparkSession, root: str, share: float = 0.005) -
 # ----------------------------------------------------------------- training sets
 
 
-def _training_set(spark: SparkSession, root: str) -> DataFrame:
+def _training_set(spark: SparkSession, root: str, single_file: bool = False, counts: Observation | None = None) -> DataFrame:
     stats_path = _stored_batches(spark, root)
     supported = S.min_support(S.merge_stats(io.read_stats(spark, stats_path, MERGE_FIRST, MERGE_LAST)), 10)
     path = f"{new_work_dir(spark, 'training-set')}/train"
-    io.write_dataset_csv(supported, path)
+    io.write_dataset_csv(supported, path, single_file, counts)
     raw = io.read_dataset_csv(spark, path, ["position", "total", "result"])
     return raw.select("position", F.col("total").cast("bigint").alias("total"), F.col("result").cast("double").alias("result"))
 
 
-def export_training_set(spark: SparkSession, root: str) -> DataFrame:
-    return _training_set(spark, root)
+def export_training_set(spark: SparkSession, root: str, single_file: bool = False, preview_rows: int = 5) -> DataFrame:
+    """Write the supported positions as a CSV training set and return what it holds.
+
+    Logs the number of rows and the first `preview_rows` of them.
+    """
+    counts = Observation("training-set")
+    written = _training_set(spark, root, single_file, counts)
+    log.info("training set: %d rows", counts.get["rows"])
+    for row in S.preview(written, preview_rows).collect() if preview_rows else ():
+        log.info("%s,%s,%s", row["position"], row["total"], row["result"])
+    return written
 
 
 def result_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -456,10 +476,12 @@ def valid_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Drop training rows whose position is no FEN, store the others as CSV and log their number."""
     train = labelled_csv(spark, root).where(F.col("split") == "train")
     kept = S.valid_positions(train).select("example_id", "position", "total", "result")
-    path = f"{new_work_dir(spark, 'cleaned')}/cleaned"
-    io.write_dataset_csv(kept, path)
+    path, counts = f"{new_work_dir(spark, 'cleaned')}/cleaned", Observation("cleaned")
+    io.write_dataset_csv(kept, path, counts=counts)
+    log.info("cleaned training set: %d rows kept", counts.get["rows"])
     raw = io.read_dataset_csv(spark, path, ["example_id", "position", "total", "result"])
     return raw.select(
         F.col("example_id").cast("bigint").alias("example_id"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from boardstats.session import has_files
@@ -62,9 +62,11 @@ def read_month_games_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).options(multiLine="true", quote='"', escape='"').csv(path)
 
 
-def write_dataset_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """CSV with a header line, overwriting; one file only when asked."""
+def write_dataset_csv(df: DataFrame, path: str, single_file: bool = False, counts: Observation | None = None) -> None:
+    """CSV with a header line, overwriting; one file only when asked. `counts` gets the number of `rows` written."""
     out = df.repartition(1) if single_file else df
+    if counts is not None:
+        out = out.observe(counts, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").option("header", "true").options(**_CSV_EXACT).csv(path)
 
 

@@ -4,21 +4,19 @@ Each job reads archive entries as a stream and joins the static fetch table.
 "Seen" sets live in Structured Streaming state: a stateful `dropDuplicates`
 on the job's key ((fetch_id, entry_no) for copies, uuid for games, or
 (year, month, uuid) for monthly games) passes each key once, however late or
-often it arrives, and its state is committed together with the batch. In
-`foreachBatch` the batch's contribution is written to a ledger folder keyed
-by batch id (`batch=k` is overwritten, never appended), so a batch re-run
-after a restart reproduces the same rows: no loss and no double counting.
-Per-batch work is proportional to the batch, not to the history.
+often it arrives, and its state is committed together with the batch. A batch
+that runs again after a restart changes nothing twice: the games table records
+the last batch it holds, and the other jobs write a batch's contribution to a
+ledger folder of its own (`batch=k` is overwritten, never appended).
 
-The current tables are aggregates over the ledgers:
-
-* `games_table`: one row per uuid (smallest copy, copies count);
+* `games_table`: one row per uuid (smallest copy, copies count), upserted;
 * `position_table`: per-position totals, each uuid counted once;
 * monthly statistics: per (year, month, position), rewritten month by month.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +25,9 @@ from pyspark.sql import functions as F
 from boardstats.functions.tags import outcome
 from boardstats.operators.replay import positions_of, replay
 from boardstats.operators.stats import merge_stats, position_stats
-from boardstats.session import is_folder
+from boardstats.session import is_folder, stored
 from boardstats.sources import archives as A
-from boardstats.sources.snapshots import replace_months
+from boardstats.sources.snapshots import current, replace_months, switch
 
 ENTRY_SCHEMA = "fetch_id bigint, entry_no int, username string, game string"
 
@@ -77,24 +75,47 @@ def _rated_stream(spark: SparkSession, root: str, source: str) -> DataFrame:
 # ------------------------------------------------------------------ games table
 
 
+GAMES = "uuid string, fetch_id bigint, entry_no int, year int, month int, pgn string, copies bigint"
+GAME_BUCKETS = 64
+
+
+def upsert_games(spark: SparkSession, copies: DataFrame, table: str, batch_id: int) -> None:
+    """Merge a batch of copies into the games table: its uuids are added or updated, other buckets stay as they are.
+
+    The table's rows lie in buckets by uuid. New versions of the touched ones and
+    the batch's number are published in one step, so a batch that runs again
+    after a restart finds itself done and counts nothing twice.
+    """
+    state = current(spark, table)
+    if state.get("batch", -1) >= batch_id:
+        return
+    bucket = F.pmod(F.xxhash64("uuid"), F.lit(GAME_BUCKETS)).cast("int")
+    new = stored(copies.select("uuid", "fetch_id", "entry_no", "year", "month", "pgn", F.lit(1).cast("bigint").alias("copies")), "copies")
+    touched = {str(r[0]) for r in new.select(bucket).distinct().collect()}  # at most GAME_BUCKETS
+    folders = [f for b, f in state.get("buckets", {}).items() if b in touched]
+    both = new.unionByName(spark.read.schema(GAMES).parquet(*folders)) if folders else new
+    first = F.min(F.struct("fetch_id", "entry_no", "year", "month", "pgn")).alias("c")
+    games = both.groupBy("uuid").agg(first, F.sum("copies").alias("copies")).select("uuid", "c.*", "copies", bucket.alias("bucket"))
+    folder = f"{table}/games-{batch_id}-{uuid.uuid4().hex[:12]}"
+    games.write.partitionBy("bucket").parquet(folder)
+    placed = {b: f"{folder}/bucket={b}" for b in touched}
+    switch(spark, table, lambda now: {"batch": batch_id, "buckets": now.get("buckets", {}) | placed})
+
+
 def run_collect_games(spark: SparkSession, root: str, source: str, work: str) -> None:
-    """Stream each rated copy once into the copies ledger under `work`."""
-    ledger = f"{work}/copies"
+    """Stream each rated copy once into the games table under `work`."""
     copies = _rated_stream(spark, root, source).select("uuid", "fetch_id", "entry_no", "year", "month", "pgn")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, ledger, batch_id)
+        upsert_games(spark, batch, f"{work}/games", batch_id)
 
     _run(copies.dropDuplicates(["fetch_id", "entry_no"]), handle, f"{work}/checkpoint-games")
 
 
 def games_table(spark: SparkSession, work: str) -> DataFrame:
     """One row per uuid: its smallest (fetch_id, entry_no) copy and the number of copies."""
-    copies = spark.read.parquet(f"{work}/copies")
-    first = F.min(F.struct("fetch_id", "entry_no", "year", "month", "pgn")).alias("c")
-    return copies.groupBy("uuid").agg(first, F.count(F.lit(1)).alias("copies")).select(
-        "uuid", "c.fetch_id", "c.entry_no", "c.year", "c.month", "c.pgn", "copies"
-    )
+    folders = list(current(spark, f"{work}/games").get("buckets", {}).values())
+    return spark.read.schema(GAMES).parquet(*folders) if folders else spark.createDataFrame([], GAMES)
 
 
 # -------------------------------------------------------------- position stats

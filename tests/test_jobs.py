@@ -6,6 +6,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from boardstats.functions.movetext import replay_pgn
@@ -270,3 +271,28 @@ def test_stage_counts_by_hand(spark, tmp_path):
     spark.createDataFrame(games, "fetch_id bigint, entry_no int, username string, game string").write.parquet(f"{root}/archive_entries.parquet")
     counts = {r.stage: r.rows for r in jobs.stage_counts(spark, root).collect()}
     assert counts == {"players": 3, "games": 3, "unique_games": 2, "occurrences": 6, "positions": 3, "supported": 0, "valid": 0}
+
+
+def test_jobs_count_what_they_leave_out(spark, sf001, caplog):
+    bad, rejects = Observation("bad"), Observation("rejects")
+    jobs.archive_games(spark, sf001, counts=bad).collect()
+    jobs.expand_positions(spark, sf001, counts=rejects).write.format("noop").mode("overwrite").save()
+    entries = {(r.fetch_id, r.entry_no): r.game for r in spark.read.parquet(f"{sf001}/archive_entries.parquet").collect()}
+    roster = {n for r in spark.read.parquet(f"{sf001}/roster_pages.parquet").where("title = 'GM' and players is not null").collect() for n in r.players}
+    month = {r.fetch_id for r in spark.read.parquet(f"{sf001}/archive_fetches.parquet").where("year = 2025 and month = 3 and status = 200").collect() if r.username in roster}
+    assert bad.get["bad_records"] == sum(f in month and not g.endswith("}") for (f, _), g in entries.items())
+    assert {k: n for k, n in rejects.get.items() if n} == {r.reason: r.games for r in jobs.replay_rejects(spark, sf001).collect()}
+    with caplog.at_level("INFO"):
+        n = jobs.export_training_set(spark, sf001, single_file=True).count()
+    assert f"training set: {n} rows" in caplog.text and len(caplog.records) == 1 + min(5, n)
+
+
+def test_a_repeated_batch_counts_no_game_twice(spark):
+    table = f"{new_work_dir(spark, 'test-upsert')}/games"
+    columns = "uuid string, fetch_id bigint, entry_no int, year int, month int, pgn string"
+    first = spark.createDataFrame([("a", 2, 0, 2025, 2, "x"), ("b", 2, 1, 2025, 2, "y")], columns)
+    second = spark.createDataFrame([("a", 1, 5, 2025, 1, "z")], columns)
+    for number, batch in ((0, first), (1, second), (1, second)):
+        ingest.upsert_games(spark, batch, table, number)
+    rows = ingest.games_table(spark, table.removesuffix("/games")).collect()
+    assert sorted(map(tuple, rows)) == [("a", 1, 5, 2025, 1, "z", 2), ("b", 2, 1, 2025, 2, "y", 1)]
