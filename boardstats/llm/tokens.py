@@ -15,7 +15,7 @@ from contextlib import contextmanager
 
 import numpy as np
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 _CUT = re.compile(r"(?<=\S) ")
 _RUN = re.compile(r"[\s\x85] ")
 # Latin letters, then ASCII symbols. The split pattern cuts between the two and nowhere else; it treats ' and digits
