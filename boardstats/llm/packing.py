@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardstats.llm.common import read_table, slices, stored
-from boardstats.llm.tokens import SpacedWords, read_file
+from boardstats.llm.tokens import SpacedWords, kept_encoder, read_file
 
 CAPACITY = 2048
 GROUP_ROWS = 100_000
@@ -32,7 +32,7 @@ def pieces(documents: DataFrame, tokenizer: str, end_id: int = 0, capacity: int
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SpacedWords(sent.value)
+        encoder = kept_encoder(SpacedWords, sent.value)
         for batch in slices(batches):
             rows: list[tuple] = []
             for i, ids in enumerate(encoder(batch.column("text").to_pylist())):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardstats.llm.common import SharedFolder, read_table, slices, stored
-from boardstats.llm.tokens import BareWords, read_file
+from boardstats.llm.tokens import BareWords, kept_encoder, read_file
 from boardstats.operators.running import running_total
 from boardstats.session import new_work_dir
 
@@ -91,7 +91,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, dictionary:
         import zstandard
 
         tokenizer, dictionary = sent.value
-        encoder, shared, end = BareWords(tokenizer), SharedFolder(folder), np.array([end_id], "<u4").tobytes()
+        encoder, shared, end = kept_encoder(BareWords, tokenizer), SharedFolder(folder), np.array([end_id], "<u4").tobytes()
         squeeze = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(dictionary)).compress
         part, number = TaskContext.get().partitionId(), 0
         ids, offsets, counts, body = [], [], [], bytearray()

@@ -8,10 +8,13 @@ are therefore its words' ids side by side, and most words repeat.
 from __future__ import annotations
 
 import gc
+import hashlib
 import re
+import sys
 from array import array
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from types import ModuleType
 
 import numpy as np
 
@@ -44,6 +47,20 @@ def no_collection() -> Iterator[None]:
             gc.enable()
 
 
+def kept_encoder(kind: type, file_text: str):
+    """The encoder of this worker process, made when the first of its tasks asks.
+
+    Spark gives one process many tasks in turn, and most words of a task were
+    known to those before it. Only the last encoder is kept. It hangs on a module
+    of its own, as this one is sent anew with every task.
+    """
+    held = vars(sys.modules.setdefault("boardstats_worker", ModuleType("boardstats_worker")))
+    name = kind.__name__, hashlib.sha256(file_text.encode()).digest()
+    if held.get("name") != name:
+        held.update(name=name, encoder=kind(file_text))
+    return held["encoder"]
+
+
 class SpacedWords:
     """Encoder for byte-level BPE whose words carry the space before them."""
 
