@@ -28,7 +28,7 @@ MAX_ROWS_PER_BATCH = 8192
 
 
 def _replay_batches(
-    batches: Iterator[pa.RecordBatch], keep: Sequence[str], with_next: bool
+    batches: Iterator[pa.RecordBatch], keep: Sequence[str], with_next: bool, once: bool
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pgns = batch.column("pgn").to_pylist()
@@ -59,6 +59,7 @@ def _replay_batches(
         for i, pgn in enumerate(pgns):
             game_fens, reason = replay_pgn(pgn)
             last = len(game_fens) - 1
+            reached: set[str] = set()
             if with_next:
                 keys = [key_of(fen) for fen in game_fens]
                 seen: set[tuple[str, str | None]] = set()
@@ -66,6 +67,11 @@ def _replay_batches(
                     firsts.append(step not in seen)
                     seen.add(step)
             for ply, fen in enumerate(game_fens):
+                if once:
+                    key = key_of(fen)
+                    if key in reached:
+                        continue
+                    reached.add(key)
                 take.append(i)
                 plies.append(ply)
                 lasts.append(last)
@@ -87,13 +93,15 @@ def _replay_batches(
             yield flush()
 
 
-def replay(games: DataFrame, keep: Sequence[str], with_next: bool = False) -> DataFrame:
+def replay(games: DataFrame, keep: Sequence[str], with_next: bool = False, once: bool = False) -> DataFrame:
     """Replay the `pgn` column; output `keep` columns plus ply, plies, fen, [next_fen, first_time,] reason.
 
     `plies` is the game's last ply (its length); `next_fen` is the FEN of the
     following ply, so consecutive pairs need no shuffle. `first_time` marks the
     first occurrence of a pair of positions in its game, so games having a pair
-    are counted without gathering their ids.
+    are counted without gathering their ids. With `once`, a game gives each
+    position only at the first ply that reached it (not to be combined with
+    `with_next`).
 
     Rows with `ply` set are positions; rows with `ply` null record a game that
     was rejected (empty, no_game, variant, bad_fen) or cut short (truncated).
@@ -112,7 +120,7 @@ def replay(games: DataFrame, keep: Sequence[str], with_next: bool = False) -> Da
         fields += [T.StructField("next_fen", T.StringType()), T.StructField("first_time", T.BooleanType())]
     fields.append(T.StructField("reason", T.StringType()))
     schema = T.StructType(fields)
-    return source.mapInArrow(lambda it: _replay_batches(it, keep, with_next), schema)
+    return source.mapInArrow(lambda it: _replay_batches(it, keep, with_next, once), schema)
 
 
 def positions_of(replayed: DataFrame) -> DataFrame:

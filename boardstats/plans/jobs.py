@@ -283,6 +283,15 @@ def refresh_month_stats(
     return read_months(spark, stats_path)
 
 
+def retract_players(
+    spark: SparkSession, root: str, players: Iterable[str | None] = ("midnight_zugzwang",), titles: Iterable[str] | None = ("GM",)
+) -> DataFrame:
+    """Backfill every month, then take all games of some players out of the stored table."""
+    stats_path = _backfilled(spark, root, titles)
+    M.retract_players(spark, root, stats_path, players, titles)
+    return read_months(spark, stats_path)
+
+
 def stage_counts(
     spark: SparkSession, root: str, year: int = DEFAULT_MONTH[0], month: int = DEFAULT_MONTH[1],
     titles: Iterable[str] | None = ("GM",),

@@ -79,7 +79,7 @@ def with_game_fields(entries: DataFrame) -> DataFrame:
     parts = F.struct(whole.alias("_json"), braced.alias("_braced"))
     parsed = entries.select(*[c for c in entries.columns if c != "game"], F.inline(F.array(parts)))
     known = F.coalesce((F.col("_json.whole") == 1) & F.col("_braced"), F.lit(False))
-    uuid, pgn, rated = (F.col(f"_json.game.{name}") for name in ("uuid", "pgn", "rated"))
+    uuid, pgn, rated, end_time = (F.col(f"_json.game.{name}") for name in ("uuid", "pgn", "rated", "end_time"))
     is_true_or_false = F.schema_of_variant(rated) == "BOOLEAN"
     return parsed.withColumns({
         "is_object": known,
@@ -87,7 +87,7 @@ def with_game_fields(entries: DataFrame) -> DataFrame:
         "pgn": F.when(known, _json_string(pgn)),
         "lacks_pgn": known & F.coalesce(F.schema_of_variant(pgn) == "VOID", F.lit(True)),
         "rated": F.when(known & is_true_or_false, F.try_variant_get(rated, "$", "boolean")),
-        "end_time": F.when(known, F.try_variant_get("_json.game.end_time", "$", "bigint")),
+        "end_time": F.when(known & (F.schema_of_variant(end_time) == "BIGINT"), F.try_variant_get(end_time, "$", "bigint")),
     }).drop("_json", "_braced")
 
 

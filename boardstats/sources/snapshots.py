@@ -20,6 +20,7 @@ from boardstats.session import newest_number, publish_text, read_text, task_part
 
 MONTHLY = "year int, month int, position string, total bigint, result double"
 MERGED = "position string, total bigint, result double"
+RETRACTED = "retracted"  # its entry stands beside those of the months
 
 
 def current(spark: SparkSession, table: str) -> dict:
@@ -46,7 +47,16 @@ def _key(year: int, month: int) -> str:
 
 def finished_months(spark: SparkSession, table: str) -> set[tuple[int, int]]:
     """Months that have been written, those without any position included."""
-    return {(int(k[:4]), int(k[5:])) for k in current(spark, table)}
+    return {(int(k[:4]), int(k[5:])) for k in current(spark, table) if k != RETRACTED}
+
+
+def retracted_players(spark: SparkSession, table: str) -> list[str]:
+    """Players whose games have no place in the table, now or when a month is computed again."""
+    return current(spark, table).get(RETRACTED, [])
+
+
+def record_retracted(spark: SparkSession, table: str, players: Iterable[str]) -> None:
+    switch(spark, table, lambda state: state | {RETRACTED: sorted({*state.get(RETRACTED, []), *players})})
 
 
 def replace_months(stats: DataFrame, table: str, months: Iterable[tuple[int, int]]) -> None:
@@ -60,7 +70,8 @@ def read_months(spark: SparkSession, table: str, first: tuple[int, int] = (0, 0)
     """Rows of the months in [first, last]; no folder of another month is listed or read."""
     from boardstats.session import path_exists
 
-    wanted = [folder for key, folder in sorted(current(spark, table).items()) if _key(*first) <= key <= _key(*last)]
+    months = {k: folder for k, folder in current(spark, table).items() if k != RETRACTED}
+    wanted = [folder for key, folder in sorted(months.items()) if _key(*first) <= key <= _key(*last)]
     folders = [f for f in wanted if path_exists(spark, f)]  # a month without positions has none
     return spark.read.schema(MONTHLY).parquet(*folders) if folders else spark.createDataFrame([], MONTHLY)
 
