@@ -7,7 +7,7 @@ package is pickled by value, so executors need only PySpark, PyArrow and NumPy
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,11 +78,32 @@ def possible(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, D
     return rows.join(buckets, same, "left_semi"), rows.join(buckets, same, "left_anti")
 
 
-def without(documents: DataFrame, gone: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not in the one-column table `gone`; a null id stays."""
-    gone = stored(gone.toDF("_gone"), "gone")
-    maybe, clear = possible(documents, "doc_id", gone)
-    return clear.union(maybe.join(gone, maybe["doc_id"] == gone["_gone"], "left_anti"))
+def _numbered(documents: DataFrame) -> DataFrame:
+    """Add `_row`, a number that no other row has: the row's doc_id, or one above all ids where that is null or shared."""
+    shared = documents.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null")
+    shared = stored(shared.select(F.col("doc_id").alias("_shared")), "shared-ids")
+    own = F.col("doc_id").cast("long")
+    if shared.isEmpty():
+        return documents.withColumn("_row", own)
+    maybe, clear = possible(documents, "doc_id", shared)
+    same = maybe["doc_id"].eqNullSafe(shared["_shared"])
+    above = (documents.agg(F.max("doc_id")).first()[0] or 0) + 1
+    renumbered = maybe.join(shared, same, "left_semi").withColumn("_row", F.monotonically_increasing_id() + above)
+    rest = clear.union(maybe.join(shared, same, "left_anti")).withColumn("_row", own)
+    return rest.union(stored(renumbered, "renumbered"))
+
+
+def without(documents: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that `judge` does not name, all columns unchanged.
+
+    `judge` gets the documents and returns a one-column table of ids. Each row
+    has a doc_id of its own there, so rows with a null or shared id are judged
+    apart, and one of them can go while another stays.
+    """
+    rows = _numbered(documents)
+    gone = stored(judge(rows.withColumn("doc_id", F.col("_row")).drop("_row")).toDF("_gone"), "gone")
+    maybe, clear = possible(rows, "_row", gone)
+    return clear.union(maybe.join(gone, maybe["_row"] == gone["_gone"], "left_anti")).drop("_row")
 
 
 class Texts:

@@ -104,8 +104,12 @@ def exact_duplicates(documents: DataFrame, block: int = BLOCK) -> DataFrame:
 
 
 def keep_one_copy(documents: DataFrame) -> DataFrame:
-    """The documents without their exact copies, all columns unchanged."""
-    return without(documents, exact_duplicates(documents).where("not kept").select("doc_id"))
+    """The documents without their exact copies, all columns unchanged.
+
+    Of rows repeated in full one stays. Different texts that share an id, or
+    have none, don't affect each other.
+    """
+    return without(documents, lambda rows: exact_duplicates(rows).where("not kept").select("doc_id"))
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -239,8 +239,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents without near duplicates of a smaller id, all columns unchanged."""
-    return without(documents, near_duplicates(documents).where("not kept").select("doc_id"))
+    """The documents without near duplicates of a smaller id, all columns unchanged.
+
+    Rows with a null or shared id count as having larger ids of their own, so
+    different texts under one id both stay, and of repeated rows one does. All
+    documents without words stay.
+    """
+    return without(documents, lambda rows: near_duplicates(rows).where("not kept").select("doc_id"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -225,5 +225,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_good(documents: DataFrame, labels: DataFrame, accepted: float = ACCEPTED) -> DataFrame:
-    """The documents that the classifier accepts, all columns unchanged."""
-    return without(documents, quality_scores(documents, labels, accepted).where("predicted = 0").select("doc_id"))
+    """The documents that the classifier accepts, all columns unchanged.
+
+    Every row is judged by its own text. The label of an id that several rows
+    share could mean any of them, so nothing is learnt from it.
+    """
+    return without(documents, lambda rows: quality_scores(rows, labels, accepted).where("predicted = 0").select("doc_id"))

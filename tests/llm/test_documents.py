@@ -211,3 +211,26 @@ def test_pipeline_keeps_one_clean_copy(spark, sf0001):
     kept = {r.doc_id for r in docs.collect()}
     assert near_dedup.near_duplicates(docs).where("not kept").count() == 0
     assert {r.doc_id for r in corpus_pipeline.run(spark, sf0001).select("doc_id").distinct().collect()} == kept
+
+
+def test_filters_judge_rows_that_share_an_id_apart(spark, sf0001):
+    """Real texts under made-up ids: shared ones, null ones and rows repeated in full."""
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    some = [r.text for r in corpus_pipeline.near_copies(spark, corpus_pipeline.exact_copies(spark, corpus_pipeline.good_quality(spark, docs, sf0001), sf0001), sf0001).orderBy("doc_id").limit(6).collect()]
+    a, b, c, d, e, f = some
+    rows = [(1, a), (2, b), (2, a), (3, c), (3, c), (None, d), (None, e), (None, d), (4, e), (5, f), (5, f + " more")]
+    mixed = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("lang", F.lit("x"))
+
+    def left(stage):
+        out = stage(spark, mixed, sf0001)
+        assert out.columns == mixed.columns
+        return collections.Counter(r.text for r in out.collect())
+
+    assert left(corpus_pipeline.exact_copies) == collections.Counter([*some, f + " more"])
+    near = left(corpus_pipeline.near_copies)
+    assert sum(near.values()) == 6 and set(some[:5]) < set(near)
+    labels = spark.read.parquet(f"{sf0001}/labels.parquet")
+    junk = docs.join(labels.where("quality = 0"), "doc_id").where("length(text) > 200").orderBy("doc_id").first().text
+    both = docs.unionByName(docs.limit(1).withColumns({"doc_id": F.lit(-1).cast("long"), "text": F.lit(junk)}))
+    both = both.unionByName(docs.limit(1).withColumns({"doc_id": F.lit(-1).cast("long"), "text": F.lit(a)}))
+    assert [r.text for r in corpus_pipeline.good_quality(spark, both, sf0001).where("doc_id = -1").collect()] == [a]

@@ -48,3 +48,24 @@ def test_search_matches_brute_force(spark):
     assert found == expected
     assert vector_search.top_vectors(table.where("false"), F.lit(True)).count() == 0
     assert vector_search.top_vectors(table.where("vec_id < 2"), F.lit(True)).count() == 2
+
+
+def test_search_with_large_values_and_repeated_rows(spark):
+    """Made-up vectors: scores near the limit of 64 bits, ids that occur twice, and clashing column names."""
+    rng = np.random.default_rng(2)
+    units = rng.integers(-40, 40, (300, 6)) * 10 ** rng.integers(0, 8, (300, 1))
+    rows = [(i, v.tolist()) for i, v in enumerate(units)]
+    rows += [*rows[:50], (7, [-(10**9)] * 6), (21, [-(10**9)] * 6)]  # repeats, and smaller vectors under used ids
+    table = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>").withColumns({n: F.lit(0) for n in ("shard", "tree", "rank", "to")})
+    got = vector_search.top_vectors(table, F.col("vec_id") % 20 == 0, k=5, shard_rows=60)
+    found = sorted((r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in got.collect())
+    exact = [[int(a) for a in v] for v in units]
+    expected = []
+    for q in range(0, 300, 20):
+        scores = {i: sum(a * b for a, b in zip(v, exact[q], strict=True)) for i, v in enumerate(exact) if i != q}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:5]
+        expected += [(q, k + 1, i, scores[i]) for k, i in enumerate(best)]
+    assert found == expected
+    large = spark.createDataFrame([(0, [3.5e7, 1.0]), (1, [-3.5e7, 2.0])], "vec_id bigint, embedding array<double>")
+    units = large.select("vec_id", vector_search.whole_units(F.col("embedding")).alias("vector"))
+    assert vector_search.top_vectors(units, F.col("vec_id") == 0).first().score == -((64 * 35_000_000) ** 2) + 64 * 128
