@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardstats.operators.running import running_total
-from boardstats.session import stored
+from boardstats.session import ship_helpers, stored
 
 STEPS = "from_prediction double, to_prediction double, positions long, occurrences long, wins long"
 RANGE_ROWS = 1 << 20
@@ -38,6 +38,7 @@ def calibration_steps(scored: DataFrame, range_rows: int = RANGE_ROWS) -> DataFr
     by a task each; then ranges that begin half a range earlier take in the
     old borders, until neither kind finds anything to join.
     """
+    ship_helpers()
     steps = scored.where("prediction is not null and total > 0 and wins is not null").groupBy("prediction").agg(
         F.count("*").alias("positions"), F.sum("total").alias("occurrences"), F.sum("wins").alias("wins")
     )

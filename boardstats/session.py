@@ -25,10 +25,11 @@ def ship_helpers() -> None:
     import boardstats.operators.evaluator as evaluator
     import boardstats.operators.evaluator_kernels as kernels
     import boardstats.operators.heavy_hitters as heavy
+    import boardstats.operators.isotonic as isotonic
     import boardstats.operators.replay as replay
     import boardstats.plans.training as training
 
-    for module in (board, movetext, replay, kernels, evaluator, heavy, training):
+    for module in (board, movetext, replay, kernels, evaluator, heavy, isotonic, training):
         cloudpickle.register_pickle_by_value(module)
     _SHIPPED = True
 

@@ -188,7 +188,7 @@ def test_training_with_defaults_learns(spark, sf001):
 
 
 def test_python_tasks_need_no_installed_package(data_dir, tmp_path):
-    """Replay, scoring and training run when executors cannot import the package.
+    """Replay, scoring, training and calibration run when executors cannot import the package.
 
     A fresh driver process runs from an unrelated folder, so Python workers only
     see what the session ships to them.
@@ -206,11 +206,12 @@ spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "fal
          .config("spark.sql.shuffle.partitions", "2")
          .config("spark.checkpoint.dir", {str(tmp_path / "ckpt")!r})
          .config("spark.sql.warehouse.dir", {str(tmp_path / "wh")!r}).getOrCreate())
-from boardstats.plans import jobs
+from boardstats.plans import analysis, jobs
 root = {str(data_dir / "sf0.001")!r}
 assert jobs.expand_positions(spark, root).count() > 0
 assert jobs.score_positions(spark, root).count() > 0
 assert jobs.train_evaluator(spark, root, hidden=4, epochs=1).count() == 1
+assert analysis.calibrate_evaluator(spark, root).count() > 0
 print("shipped-ok")
 """
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
