@@ -1,10 +1,10 @@
 """Replay games into position occurrences with one Arrow-batched Python pass.
 
 Each input game row fans out to one row per position it passes through. The
-move logic needs the board before each move, so it runs as a per-game Python
-helper inside `mapInArrow`; Spark spreads the games over tasks. Pass-through
-columns are repeated with one Arrow `take` per output batch instead of per
-row, and output batches are capped so a long game cannot blow up a batch.
+move logic needs the board before each move, so it runs inside `mapInArrow`,
+where the games of a batch are played side by side; Spark spreads the games
+over tasks. Pass-through columns are repeated with one Arrow `take` per output
+batch, and batches are cut by the length of their games.
 
 The replay output carries one extra row per rejected or cut-short game
 (`ply` null, `reason` set), so a single pass feeds both the positions and the
@@ -15,82 +15,115 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from boardstats.functions.boards import can_join, move_codes, play
 from boardstats.functions.fen import position_key
-from boardstats.functions.board import position_key as key_of
-from boardstats.functions.movetext import replay_pgn
-
-MAX_ROWS_PER_BATCH = 8192
+from boardstats.functions.movetext import STANDARD, mainline_moves, read_start, replay_moves
+
+POSITIONS_AT_ONCE = 1 << 17
+
+
+def _read(pgn: str | None) -> tuple:
+    """Start board, moves, whether there are tags, and reason; `play` takes codes as moves, a Board texts."""
+    board, movetext, tagged, reason = read_start(pgn)
+    if board is None:
+        return None, [], tagged, reason
+    together = board is STANDARD or can_join(board)
+    return board, (move_codes if together else mainline_moves)(movetext), tagged, together
+
+
+def _replayed(games: Sequence[tuple]) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array, list[tuple[int, int | None, str]]]:
+    """Game number, ply, key and clocks of every position, and (game, last ply, reason) of games rejected or cut short."""
+    together: dict[bool, list] = {True: [], False: []}  # by whether White begins
+    parts, rejected = [], []
+    for i, (board, moves, tagged, how) in enumerate(games):
+        if board is None:
+            rejected.append((i, None, how))
+        elif how is True:
+            together[board.white_to_move].append((i, board, moves, tagged))
+        else:
+            fens, reason = replay_moves(board, moves)
+            fields = [fen.rsplit(" ", 2) for fen in fens]
+            keys, clocks = [f[0] for f in fields], [f"{f[1]} {f[2]}" for f in fields]
+            parts.append((np.full(len(fens), i), np.arange(len(fens)), pa.array(keys, pa.string()), pa.array(clocks, pa.string())))
+            if reason:
+                rejected.append((i, len(fens) - 1, reason))
+    for group in filter(None, together.values()):
+        numbers, boards, moves, tagged = zip(*group, strict=True)
+        played, plies, keys, clocks = play(boards, moves)
+        unread = (played == 0) & ~np.array(tagged)  # neither tags nor moves
+        at = np.repeat(np.arange(len(group)), played + 1)
+        if unread.any():
+            kept = ~unread[at]
+            at, plies, keys, clocks = at[kept], plies[kept], keys.filter(pa.array(kept)), clocks.filter(pa.array(kept))
+        parts.append((np.array(numbers)[at], plies, keys, clocks))
+        for k in np.flatnonzero(unread | (played < [len(m) for m in moves])).tolist():
+            rejected.append((numbers[k], None, "no_game") if unread[k] else (numbers[k], int(played[k]), "truncated"))
+    if not parts:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), pa.array([], pa.string()), pa.array([], pa.string()), rejected
+    number, plies, keys, clocks = zip(*parts, strict=True)
+    return np.concatenate(number), np.concatenate(plies), pa.concat_arrays(keys), pa.concat_arrays(clocks), rejected
+
+
+def _first_times(*columns: np.ndarray) -> np.ndarray:
+    """Marks the first row of each combination of small numbers."""
+    key = columns[0].astype(np.int64)
+    for c in columns[1:]:
+        key = np.unique(key, return_inverse=True)[1] * (int(c.max(initial=0)) + 1) + c
+    first = np.zeros(len(key), bool)
+    first[np.unique(key, return_index=True)[1]] = True
+    return first
 
 
 def _replay_batches(
     batches: Iterator[pa.RecordBatch], keep: Sequence[str], with_next: bool, once: bool
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pgns = batch.column("pgn").to_pylist()
-        kept = batch.select(list(keep))
-        take: list[int] = []
-        plies: list[int | None] = []
-        lasts: list[int | None] = []
-        fens: list[str | None] = []
-        nexts: list[str | None] = []
-        firsts: list[bool] = []
-        reasons: list[str | None] = []
-
-        def flush() -> pa.RecordBatch:
-            cols = kept.take(pa.array(take, type=pa.int64()))
-            arrays = list(cols.columns) + [
-                pa.array(plies, type=pa.int32()),
-                pa.array(lasts, type=pa.int32()),
-                pa.array(fens, type=pa.string()),
-            ]
-            names = list(keep) + ["ply", "plies", "fen"]
-            if with_next:
-                arrays += [pa.array(nexts, type=pa.string()), pa.array(firsts, type=pa.bool_())]
-                names += ["next_fen", "first_time"]
-            arrays.append(pa.array(reasons, type=pa.string()))
-            names.append("reason")
-            return pa.RecordBatch.from_arrays(arrays, names=names)
-
-        for i, pgn in enumerate(pgns):
-            game_fens, reason = replay_pgn(pgn)
-            last = len(game_fens) - 1
-            reached: set[str] = set()
-            if with_next:
-                keys = [key_of(fen) for fen in game_fens]
-                seen: set[tuple[str, str | None]] = set()
-                for step in zip(keys, [*keys[1:], None]):
-                    firsts.append(step not in seen)
-                    seen.add(step)
-            for ply, fen in enumerate(game_fens):
-                if once:
-                    key = key_of(fen)
-                    if key in reached:
-                        continue
-                    reached.add(key)
-                take.append(i)
-                plies.append(ply)
-                lasts.append(last)
-                fens.append(fen)
-                nexts.append(game_fens[ply + 1] if ply < last else None)
-                reasons.append(None)
-            if reason is not None:
-                take.append(i)
-                plies.append(None)
-                lasts.append(last if game_fens else None)
-                fens.append(None)
-                nexts.append(None)
-                firsts.append(False)
-                reasons.append(reason)
-            if len(take) >= MAX_ROWS_PER_BATCH:
-                yield flush()
-                take, plies, lasts, fens, nexts, firsts, reasons = [], [], [], [], [], [], []
-        if take:
-            yield flush()
+        low, positions, read = 0, 0, []
+        for pgn in batch.column("pgn"):
+            read.append(_read(pgn.as_py()))
+            positions += len(read[-1][1]) + 1
+            if positions >= POSITIONS_AT_ONCE:
+                yield _replay_games(batch.slice(low, len(read)), read, keep, with_next, once)
+                low, positions, read = low + len(read), 0, []
+        if read:
+            yield _replay_games(batch.slice(low), read, keep, with_next, once)
+
+
+def _replay_games(games: pa.RecordBatch, read: Sequence[tuple], keep: Sequence[str], with_next: bool, once: bool) -> pa.RecordBatch:
+    number, plies, keys, clocks, rejected = _replayed(read)
+    lasts = np.zeros(games.num_rows, np.int64)
+    np.maximum.at(lasts, number, plies)
+    fens = pc.binary_join_element_wise(keys, clocks, " ")
+    columns = {"ply": pa.array(plies, pa.int32()), "plies": pa.array(lasts[number], pa.int32()), "fen": fens}
+    if with_next or once:
+        ids = keys.dictionary_encode().indices.to_numpy()
+    if with_next:
+        ends = plies == lasts[number]
+        following = np.arange(1, len(plies) + 1)
+        columns["next_fen"] = fens.take(pa.array(following, pa.int64(), mask=ends))
+        reached = np.where(ends, 0, np.append(ids[1:], 0) + 1)
+        columns["first_time"] = pa.array(_first_times(number, ids, reached))
+    rows = pa.RecordBatch.from_pydict({"game": pa.array(number), **columns})
+    if once:
+        rows = rows.filter(pa.array(_first_times(number, ids)))
+    out = pa.Table.from_batches([rows])
+    if rejected:
+        which, last, reasons = zip(*rejected, strict=True)
+        extra = {"game": which, "plies": pa.array(last, pa.int32()), "reason": reasons}
+        extra |= {"first_time": [False] * len(which)} if with_next else {}
+        out = pa.concat_tables([out, pa.table(extra)], promote_options="default")
+    else:
+        out = out.append_column("reason", pa.nulls(len(out), pa.string()))
+    kept = games.select(list(keep)).take(out.column("game").combine_chunks())
+    names = [*columns, "reason"]
+    return pa.RecordBatch.from_arrays([*kept.columns, *(out.column(c).combine_chunks() for c in names)], names=[*keep, *names])
 
 
 def replay(games: DataFrame, keep: Sequence[str], with_next: bool = False, once: bool = False) -> DataFrame:
