@@ -1,6 +1,7 @@
 """Book solving, game search, reviews and work lists against plain-Python versions."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -123,3 +124,13 @@ def test_positions_score_like_their_features(spark):
     h = np.maximum(np.array(x) @ model["mlp.0.weight"].T + model["mlp.0.bias"], 0)
     h = np.maximum(h @ model["mlp.2.weight"].T + model["mlp.2.bias"], 0) @ model["mlp.4.weight"].T + model["mlp.4.bias"]
     assert want == pytest.approx({r.example_id: v for r, v in zip(features, h[:, 0])}, rel=1e-9)
+
+
+def test_games_of_one_position_are_spread(spark, sf0001):
+    """Every game passes the start position, so the join must not gather the rows of a position."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = analysis.find_games(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(position#" in plan and not re.search(r"hashpartitioning\(position#\d+, \d+\)", plan.split("LeftSemi", 1)[1].split("Scan parquet")[0])
