@@ -28,6 +28,7 @@ CHANGED = f"{STATE}, worker int, examples int"
 LEAST_WORKERS = 4
 EXAMPLES_PER_WORKER = 100_000
 _ARRAYS = ("values", "m", "v")
+ROWS_AT_ONCE = 2048
 
 
 def _table(name: str, rows: np.ndarray, arrays: list[np.ndarray], steps: np.ndarray, **extra: int) -> pa.Table:
@@ -54,15 +55,20 @@ def _train_share(examples: pa.Table, state: pa.Table, hidden: int, seed: int, tu
         indices = examples.column(column).combine_chunks()
         rows[name], places = np.unique(indices.flatten().to_numpy(), return_inverse=True)
         lists[name] = np.split(places, np.cumsum(indices.value_lengths().to_numpy())[:-1])
-    model = {name: K.initial_rows(name, rows[name], hidden, seed) for name in K.TENSORS}
-    opt = K.Adam(model, lr=lr)
-    for name in K.TENSORS if state.num_rows else ():
-        held = state.filter(pc.equal(state.column("tensor"), name))
-        if held.num_rows:
+    model = {name: np.empty((len(rows[name]), width), np.float32) for name, (_, width) in K.shapes(hidden).items()}
+    opt, known = K.Adam(model, lr=lr), {name: np.zeros(len(rows[name]), bool) for name in K.TENSORS}
+    for block in state.to_batches(max_chunksize=ROWS_AT_ONCE):  # copies of a few rows at a time
+        for name in pc.unique(block.column("tensor")).to_pylist():
+            held = pa.Table.from_batches([block.filter(pc.equal(block.column("tensor"), name))])
             at, steps = np.searchsorted(rows[name], held.column("row").to_numpy()), held.column("steps").to_numpy()
             for target, column in zip((model, opt.m, opt.v), _ARRAYS, strict=True):
                 target[name][at] = _matrix(held, column)
             opt.t[name][at if name in K.EMBEDDINGS else 0] = steps if name in K.EMBEDDINGS else steps[0]
+            known[name][at] = True
+    for name in K.TENSORS:
+        new = np.flatnonzero(~known[name])
+        for at in (new[i : i + ROWS_AT_ONCE] for i in range(0, len(new), ROWS_AT_ONCE)):
+            model[name][at] = K.initial_rows(name, rows[name][at], hidden, seed)
     flat = {name: model[name][0] if name.endswith("bias") else model[name] for name in K.TENSORS}  # views: changes reach `model`
     for moments in (opt.m, opt.v):
         moments.update({name: moments[name][0] for name in K.TENSORS if name.endswith("bias")})
