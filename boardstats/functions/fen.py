@@ -69,34 +69,35 @@ def with_halfkp(df: DataFrame, position: str = "position") -> DataFrame:
     opp 1 for the other side's pieces, rel the square for White and
     square XOR 56 for Black; Black's king square is not mirrored.
 
-    The 64-square board, the occupied squares and both king squares are
-    projected once as columns, so the array lambdas only read them.
+    Each value that the features share (the board, its occupied squares) is the
+    variable of a lambda, and the result leaves a generator. So Spark works it
+    out once for a row and copies it neither into the lambdas nor into filters
+    on the features.
     """
-    board = F.col("_hk_board")
-    staged = df.withColumn("_hk_board", board64(F.col(position)))
-    staged = staged.withColumns(
-        {
-            "_hk_squares": F.filter(
-                F.sequence(F.lit(0), F.lit(63)), lambda s: F.substring(board, s + 1, 1).isin(*"PNBRQpnbrq")
-            ),
-            "_hk_white_king": _king_square(board, "K"),
-            "_hk_black_king": _king_square(board, "k"),
-        }
-    )
 
-    def side(king: str, order: str, mirror: int) -> Column:
-        k = F.col(king)
-        idx = F.transform(
-            F.col("_hk_squares"),
-            lambda s: (
-                k * 640 + (F.instr(F.lit(order), F.substring(board, s + 1, 1)) - 1) * 64 + s.bitwiseXOR(F.lit(mirror))
-            ).cast("int"),
+    def features(board: Column) -> Column:
+        def piece(s: Column) -> Column:
+            return F.substring(board, s + 1, 1)
+
+        men = F.filter(
+            F.transform(F.sequence(F.lit(0), F.lit(63)), lambda s: F.struct(s.alias("square"), piece(s).alias("piece"))),
+            lambda m: m["piece"].isin(*"PNBRQpnbrq"),
         )
-        return F.when(k >= 0, idx).otherwise(F.array().cast("array<int>"))
-
-    return staged.withColumns(
-        {
-            "white_indices": side("_hk_white_king", "PpNnBbRrQq", 0),
-            "black_indices": side("_hk_black_king", "pPnNbBrRqQ", 56),
-        }
-    ).drop("_hk_board", "_hk_squares", "_hk_white_king", "_hk_black_king")
+
+        def side(men: Column, king: Column, order: str, mirror: int) -> Column:
+            def index(m: Column) -> Column:
+                return king * 640 + (F.instr(F.lit(order), m["piece"]) - 1) * 64 + m["square"].bitwiseXOR(F.lit(mirror))
+
+            return F.when(king >= 0, F.transform(men, lambda m: index(m).cast("int"))).otherwise(F.array().cast("array<int>"))
+
+        def both(known: Column) -> Column:
+            return F.struct(
+                side(known["men"], known["white_king"], "PpNnBbRrQq", 0).alias("white_indices"),
+                side(known["men"], known["black_king"], "pPnNbBrRqQ", 56).alias("black_indices"),
+            )
+
+        known = F.struct(men.alias("men"), _king_square(board, "K").alias("white_king"), _king_square(board, "k").alias("black_king"))
+        return F.transform(F.array(known), both)[0]
+
+    kept = [c for c in df.columns if c not in ("white_indices", "black_indices")]
+    return df.select(*kept, F.inline(F.transform(F.array(board64(F.col(position))), features)))

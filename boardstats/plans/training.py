@@ -106,6 +106,11 @@ def _merge_block(state: pa.Table, changed: pa.Table) -> pa.Table:
     return pa.concat_tables([same.cast(new.schema), new])
 
 
+def by_worker(df: DataFrame, workers: int) -> DataFrame:
+    """One partition for each worker; hashing their numbers would put several into one task."""
+    return df.repartitionById(workers, F.col("worker"))
+
+
 def _round(examples: DataFrame, state: DataFrame, workers: int, hidden: int, seed: int, turn: int, batch_size: int, lr: float) -> DataFrame:
     """The state table after one more round over `examples`."""
 
@@ -117,7 +122,7 @@ def _round(examples: DataFrame, state: DataFrame, workers: int, hidden: int, see
     # The layers after the embeddings have a fixed, small size and go to every worker.
     layers = state.where(F.col("tensor").startswith("mlp.")).withColumn("worker", F.explode(F.sequence(F.lit(0), F.lit(workers - 1))))
     needed = used.join(state, ["tensor", "row"]).unionByName(layers)
-    shares, needed = (df.repartition(workers, "worker").groupBy("worker") for df in (examples, needed))
+    shares, needed = (by_worker(df, workers).groupBy("worker") for df in (examples, needed))
     changed = shares.cogroup(needed).applyInArrow(lambda e, s: _train_share(e, s, hidden, seed, turn, batch_size, lr), CHANGED)
     block = F.floor(F.col("row") / max(1, (1 << 22) // (workers * hidden))).alias("block")  # bounds what one group can hold
     old, new = (df.select("*", block).groupBy("tensor", "block") for df in (state, changed))
@@ -140,30 +145,30 @@ def train(
     """
     ship_helpers()
     settings = {"hidden": hidden, "batch_size": batch_size, "lr": lr, "seed": seed, "rounds": rounds}
+    place = F.xxhash64("example_id", F.lit(seed))
     done = newest_number(spark, f"{state_dir}/finished-")
     if done < 0:
-        total = examples.count()
+        dealt = examples.withColumn("part", F.pmod(place, F.lit(rounds)).cast("int"))
+        dealt.write.mode("overwrite").partitionBy("part").parquet(f"{state_dir}/examples")
+        total = spark.read.schema(dealt.schema).parquet(f"{state_dir}/examples").count()
         if not total:
             raise ValueError("no training examples")
         settings["workers"] = workers or max(LEAST_WORKERS, math.ceil(total / EXAMPLES_PER_WORKER))
-        place = F.xxhash64("example_id", F.lit(seed))
-        share = F.pmod(F.shiftright(place, 32), F.lit(settings["workers"])).cast("int")
-        dealt = examples.withColumns({"part": F.pmod(place, F.lit(rounds)).cast("int"), "worker": share})
-        dealt.write.mode("overwrite").partitionBy("part").parquet(f"{state_dir}/examples")
         spark.createDataFrame([], STATE).write.mode("overwrite").parquet(f"{state_dir}/round-0")
         publish_text(spark, f"{state_dir}/finished-0", json.dumps(settings))
         done = 0
     saved = json.loads(read_text(spark, f"{state_dir}/finished-{done}"))
     if {k: saved[k] for k in settings if k != "workers"} != {k: v for k, v in settings.items() if k != "workers"} or workers not in (None, saved["workers"]):
         raise ValueError(f"the saved run used {saved}, not {settings}")
-    stored = spark.read.parquet(f"{state_dir}/examples")
+    share = F.pmod(F.shiftright(place, 32), F.lit(saved["workers"])).cast("int")
+    stored = spark.read.parquet(f"{state_dir}/examples").withColumn("worker", share)
     sizes = {r["part"]: r["count"] for r in stored.groupBy("part").count().collect()}
     parts = [np.random.default_rng([seed, e]).permutation(rounds).tolist() for e in range(epochs)]
     first = done
     for turn in range(done, epochs * rounds):
         state = spark.read.schema(STATE).parquet(f"{state_dir}/round-{turn}")
-        share = stored.where(F.col("part") == parts[turn // rounds][turn % rounds])
-        _round(share, state, saved["workers"], hidden, seed, turn, batch_size, lr).write.mode("overwrite").parquet(f"{state_dir}/round-{turn + 1}")
+        dealt = stored.where(F.col("part") == parts[turn // rounds][turn % rounds])
+        _round(dealt, state, saved["workers"], hidden, seed, turn, batch_size, lr).write.mode("overwrite").parquet(f"{state_dir}/round-{turn + 1}")
         publish_text(spark, f"{state_dir}/finished-{turn + 1}", json.dumps(saved))
         if turn > first:
             remove_folder(spark, f"{state_dir}/round-{turn}")

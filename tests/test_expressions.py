@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from boardstats.functions.fen import is_valid_fen, position_key, with_halfkp
 from boardstats.functions.tags import headers, outcome, tag
-from boardstats.operators.evaluator import parse_result_text
+from boardstats.operators.evaluator import parse_result_text, trainable_rows
 
 START = "rnbqkbnr/pppppppp/8/8/8/8/PPPPPPPP/RNBQKBNR w KQkq -"
 
@@ -75,3 +75,11 @@ def test_result_text_parsing(spark):
     got = [r.v for r in df.select(parse_result_text(F.col("t")).alias("v")).collect()]
     assert got[0] == 0.5 and got[1] == -1.0 and math.isnan(got[2]) and math.isnan(got[3])
     assert got[4] is None and got[5] is None and got[6] is None and got[7] == 0.1 and got[8] is None
+
+
+def test_features_are_worked_out_once_for_a_row(spark):
+    rows = spark.createDataFrame([("8/8/8/8/4k3/8/4P3/4K3 w - -",), ("8/8/8/8/8/8/8/8 w - -",), (None,)], "position string")
+    found = trainable_rows(with_halfkp(rows))
+    assert [(r.white_indices, r.black_indices) for r in found.collect()] == [([4 * 640 + 12], [28 * 640 + 64 + 52])]
+    # The filter on the features must not work out the board again.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("array_join") == 1

@@ -1,8 +1,9 @@
-"""One worker's part of a training round."""
+"""Training rounds: how examples are dealt to workers, and one worker's part."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
 from boardstats.operators import evaluator_kernels as K
 from boardstats.plans import training as T
@@ -22,3 +23,10 @@ def test_saved_rows_are_not_made_again(monkeypatch):
     monkeypatch.setattr(T, "ROWS_AT_ONCE", 7)
     assert T._train_share(examples, state.take(rng.permutation(len(state))), 4, 7, 1, 8, 1e-3).equals(whole)
     assert whole.column("steps").to_pylist() != first.column("steps").to_pylist()
+
+
+def test_every_worker_trains_in_a_task_of_its_own(spark):
+    workers = 15
+    dealt = spark.range(workers).select(F.col("id").cast("int").alias("worker"))
+    tasks = T.by_worker(dealt, workers).select("worker", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.task for r in tasks) == list(range(workers))
