@@ -186,20 +186,39 @@ class Adam:
         vhat = v / (1 - self.b2**t)
         param -= (self.lr * mhat / (np.sqrt(vhat) + self.eps)).astype(param.dtype)
 
-    def step_rows(self, name: str, param: np.ndarray, rows: np.ndarray, grad: np.ndarray) -> None:
+    def step_rows(self, name: str, param: np.ndarray, rows: np.ndarray, grad: np.ndarray, held: np.ndarray) -> None:
+        """Update some rows of `param`, of which `held` is a copy that may be overwritten."""
         self.t[name][rows] += 1
         t = self.t[name][rows]
         bias1 = (1 - self.b1**t).astype(np.float32)[:, None]
         bias2 = (1 - self.b2**t).astype(np.float32)[:, None]
-        m = self.m[name][rows]
+        m, v, part = self.m[name].take(rows, axis=0), self.v[name].take(rows, axis=0), np.multiply(grad, 1 - self.b1)
         m *= self.b1
-        m += (1 - self.b1) * grad
-        v = self.v[name][rows]
+        m += part
         v *= self.b2
-        v += (1 - self.b2) * grad * grad
+        np.multiply(grad, 1 - self.b2, out=part)
+        part *= grad
+        v += part
         self.m[name][rows] = m
         self.v[name][rows] = v
-        param[rows] -= self.lr * (m / bias1) / (np.sqrt(v / bias2) + self.eps)
+        m /= bias1
+        m *= self.lr
+        v /= bias2
+        np.sqrt(v, out=v)
+        v += self.eps
+        m /= v
+        held -= m
+        param[rows] = held
+
+
+def used_rows(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that lists of row numbers name, and how often each list names each of them.
+
+    With these small counts, sums by list and sums by row are matrix products.
+    """
+    rows, inverse = np.unique(np.concatenate(lists), return_inverse=True)
+    cells = inverse * len(lists) + np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    return rows, np.bincount(cells, minlength=len(rows) * len(lists)).astype(np.float32).reshape(len(rows), len(lists))
 
 
 def train_pass(model: dict[str, np.ndarray], opt: Adam, white: list[np.ndarray], black: list[np.ndarray],
@@ -216,13 +235,10 @@ def train_pass(model: dict[str, np.ndarray], opt: Adam, white: list[np.ndarray],
         b = len(idx)
         wl = [white[i] for i in idx]
         bl = [black[i] for i in idx]
-        wseg = np.repeat(np.arange(b), [len(x) for x in wl])
-        bseg = np.repeat(np.arange(b), [len(x) for x in bl])
-        wv = np.concatenate(wl) if b else np.zeros(0, dtype=np.int64)
-        bv = np.concatenate(bl) if b else np.zeros(0, dtype=np.int64)
-        xw = segment_sum(Ew[wv], wseg, b)
-        xb = segment_sum(Eb[bv], bseg, b)
-        x = np.concatenate([xw, xb], axis=1)
+        wrows, wuses = used_rows(wl)
+        brows, buses = used_rows(bl)
+        wheld, bheld = Ew.take(wrows, axis=0), Eb.take(brows, axis=0)
+        x = np.concatenate([wuses.T @ wheld, buses.T @ bheld], axis=1)
         z1 = x @ A.T + a
         h1 = np.maximum(z1, 0)
         z2 = h1 @ C.T + c
@@ -243,14 +259,6 @@ def train_pass(model: dict[str, np.ndarray], opt: Adam, white: list[np.ndarray],
         for name, param, grad in (("mlp.0.weight", A, gA), ("mlp.0.bias", a, ga), ("mlp.2.weight", C, gC),
                                   ("mlp.2.bias", c, gc), ("mlp.4.weight", D, gD), ("mlp.4.bias", d, gd)):
             opt.step_dense(name, param, grad)
-        for name, table, seg, vals, dpart in (
-            ("white_embed.weight", Ew, wseg, wv, dx[:, :h]),
-            ("black_embed.weight", Eb, bseg, bv, dx[:, h:]),
-        ):
-            if vals.size == 0:
-                continue
-            rows, inverse = np.unique(vals, return_inverse=True)
-            by_row = np.argsort(inverse, kind="stable")
-            g = segment_sum(dpart[seg][by_row], inverse[by_row], len(rows))
-            opt.step_rows(name, table, rows, g)
+        opt.step_rows("white_embed.weight", Ew, wrows, wuses @ dx[:, :h], wheld)
+        opt.step_rows("black_embed.weight", Eb, brows, buses @ dx[:, h:], bheld)
     return sse

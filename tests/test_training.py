@@ -30,3 +30,9 @@ def test_every_worker_trains_in_a_task_of_its_own(spark):
     dealt = spark.range(workers).select(F.col("id").cast("int").alias("worker"))
     tasks = T.by_worker(dealt, workers).select("worker", F.spark_partition_id().alias("task")).collect()
     assert sorted(r.task for r in tasks) == list(range(workers))
+
+
+def test_rows_named_twice_count_twice():
+    rows, uses = K.used_rows([np.array([7, 3, 7]), np.array([], np.int64), np.array([3])])
+    assert rows.tolist() == [3, 7]
+    assert uses.tolist() == [[1, 0, 1], [2, 0, 0]]
