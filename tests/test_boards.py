@@ -7,7 +7,7 @@ import pyarrow as pa
 from boardstats.functions.board import SQUARES, Board, IllegalMove
 from boardstats.functions.boards import move_code, move_codes
 from boardstats.functions.movetext import mainline_moves, replay_pgn
-from boardstats.operators.replay import _replay_batches
+from boardstats.operators.replay import _replay_batches, replay
 
 SPELLINGS = [
     "O-O", "O-O-O", *SQUARES, *(f"{p}{x}{s}" for p in "NBRQK" for x in ("", "x") for s in SQUARES),
@@ -73,3 +73,10 @@ def test_next_positions_and_first_times():
 def test_codes_follow_the_mainline():
     for text in ("1.e4 e5{x}2.Nf3!? $1 Nc6 1-0 d4", "1 e4 12{x} e5", "e4}e5 Nf3", "e4 (d4 (c4)) e5", "1. e4 {[%clk 0:01]} 1... c5 0-1", "e4 ;rest 1-0\ne5"):
         assert move_codes(text) == [move_code(m) for m in mainline_moves(text)]
+
+
+def test_positions_come_without_clocks_unless_asked_for(spark):
+    games = spark.createDataFrame([("a", "1. e4 e5 *")], "id string, pgn string")
+    whole, keys = replay(games, ["id"], with_next=True, clocks=True), replay(games, ["id"], with_next=True)
+    assert keys.columns == ["id", "ply", "plies", "position", "next_position", "first_time", "reason"]
+    assert [r.position for r in keys.collect()] == [" ".join(r.fen.split(" ")[:4]) for r in whole.collect()]
