@@ -247,11 +247,14 @@ class _Games:
             pawns ^= low
 
 
-def play(boards: Sequence[Board], moves: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
+def play(
+    boards: Sequence[Board], moves: Sequence[Sequence[int]], packed: bool = False
+) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
     """Replay games from `boards` in which the same side begins, by their `move_codes`.
 
     Returns the number of moves played in each game before an illegal one, and
     for every position, game by game, its ply, its key (four FEN fields) and clocks.
+    With `packed`, keys are those of `pack` and there are no clocks.
     """
     white, lengths = int(boards[0].white_to_move), np.array([len(m) for m in moves])
     order = np.argsort(-lengths, kind="stable")  # games that go on are always the first ones
@@ -285,7 +288,45 @@ def play(boards: Sequence[Board], moves: Sequence[Sequence[int]]) -> tuple[np.nd
     plies = (np.arange(total) - np.repeat(first_row, lengths + 1))[there]
     done = np.empty(len(order), np.int64)
     done[order] = played
-    return done, plies, *_texts(ranks[there], fields[there], clocks[there])
+    if packed:
+        return done, plies, pack(ranks[there], fields[there]), pa.nulls(len(plies), pa.string())
+    clocks = clocks[there, 0] << 32 | clocks[there, 1]
+    return done, plies, _keys(ranks[there], fields[there]), _spelled(clocks, lambda cs: [f"{c >> 32} {c & 0xFFFFFFFF}" for c in cs])
+
+
+# A packed position: four bits a cell in four numbers, then the side to move, castling rights and en-passant square.
+PACKED_BYTES = 40
+_HALVES = ((4, 0x00FF00FF00FF00FF), (8, 0x0000FFFF0000FFFF), (16, 0x00000000FFFFFFFF))
+_CODES = str.maketrans({c: chr(i) for i, c in enumerate(CELLS)} | {str(n): chr(0) * n for n in range(1, 9)})
+
+
+def pack(ranks: np.ndarray, fields: np.ndarray) -> pa.Array:
+    """Position keys of a fixed size; they are equal where the texts are."""
+    for shift, mask in _HALVES:
+        ranks = (ranks | ranks >> np.uint64(shift)) & np.uint64(mask)
+    out = np.empty((len(ranks), 5), np.uint64)
+    out[:, :4] = ranks[:, ::2] | ranks[:, 1::2] << np.uint64(32)
+    out[:, 4] = fields
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(PACKED_BYTES), len(out), [None, pa.py_buffer(out)])
+
+
+def pack_texts(keys: Sequence[str]) -> pa.Array:
+    cells, fields = [], []
+    for key in keys:
+        placement, side, rights, ep = key.split(" ")
+        cells += reversed(placement.translate(_CODES).split("/"))
+        castling = sum(bit for c, (bit, _, _) in zip("KQkq", RIGHTS) if c in rights)
+        fields.append((SQUARES.get(ep, -1) + 1) << 5 | castling << 1 | (side == "w"))
+    return pack(np.frombuffer("".join(cells).encode(), np.uint64).reshape(-1, 8), np.array(fields, np.int64))
+
+
+def unpack(numbers: np.ndarray) -> pa.Array:
+    """The texts of packed positions, given as rows of five numbers."""
+    pairs = numbers[:, :4].astype(np.uint64)
+    ranks = np.stack([pairs & np.uint64(0xFFFFFFFF), pairs >> np.uint64(32)], axis=2).reshape(-1, 8)
+    for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F)):
+        ranks = (ranks | ranks << np.uint64(shift)) & np.uint64(mask)
+    return _keys(ranks, numbers[:, 4])
 
 
 def _rank_texts(ranks: list[int]) -> list[str]:
@@ -308,9 +349,8 @@ def _spelled(values: np.ndarray, spell: Callable[[list[int]], list[str]]) -> pa.
     return pa.array(spell(found.dictionary.to_pylist()), pa.string()).take(found.indices)
 
 
-def _texts(ranks: np.ndarray, fields: np.ndarray, clocks: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """Position keys and clocks as in a FEN."""
+def _keys(ranks: np.ndarray, fields: np.ndarray) -> pa.Array:
+    """Position keys as in a FEN."""
     rows = _spelled(np.ascontiguousarray(ranks[:, ::-1].T).ravel(), _rank_texts)
     placement = pc.binary_join_element_wise(*[rows.slice(i * len(ranks), len(ranks)) for i in range(8)], "/")
-    keys = pc.binary_join_element_wise(placement, _spelled(fields, lambda fs: [_field_text(f) for f in fs]), "")
-    return keys, _spelled(clocks[:, 0] << 32 | clocks[:, 1], lambda cs: [f"{c >> 32} {c & 0xFFFFFFFF}" for c in cs])
+    return pc.binary_join_element_wise(placement, _spelled(fields, lambda fs: [_field_text(f) for f in fs]), "")

@@ -18,9 +18,9 @@ def tag(pgn: Column, name: str) -> Column:
     counts. A backslash in the value escapes a quote or another backslash.
     """
     pattern = r'(?m)^[ \t]*\[' + name + r'[ \t]+"((?:[^"\\\r\n]|\\.)*+)"[ \t]*\][ \t]*\r?$'
-    section = tag_section(pgn)
-    value = F.regexp_replace(F.regexp_extract(section, pattern, 1), r'\\(["\\])', "$1")
-    return F.when(section.rlike(pattern), value)
+    # Taken from a list of matches, an absent tag is null without a second search.
+    value = F.get(F.regexp_extract_all(tag_section(pgn), F.lit(pattern), F.lit(1)), F.lit(0))
+    return F.regexp_replace(value, r'\\(["\\])', "$1")
 
 
 def final_result_token(pgn: Column) -> Column:
@@ -31,22 +31,14 @@ def final_result_token(pgn: Column) -> Column:
 
 def outcome(pgn: Column) -> Column:
     """+1 White won, -1 Black won, 0 otherwise, from the Result tag or the final token."""
-    result_tag = tag(pgn, "Result")
-    effective = F.when(
-        result_tag.isNull() | (result_tag == "*"), F.coalesce(final_result_token(pgn), result_tag)
-    ).otherwise(result_tag)
-    return (
-        F.when(effective == "1-0", F.lit(1))
-        .when(effective == "0-1", F.lit(-1))
-        .otherwise(F.lit(0))
-        .cast("int")
-    )
+    decided = F.coalesce(F.nullif(tag(pgn, "Result"), F.lit("*")), final_result_token(pgn))
+    points = F.create_map(F.lit("1-0"), F.lit(1), F.lit("0-1"), F.lit(-1))
+    return F.coalesce(points[decided], F.lit(0))
 
 
 def elo(pgn: Column, name: str) -> Column:
     """An Elo tag as an integer; null when absent or not an integer."""
-    value = tag(pgn, name)
-    return F.when(value.rlike(r"^[+-]?\d{1,9}$"), value.cast("int"))
+    return F.regexp_extract(tag(pgn, name), r"^[+-]?\d{1,9}$", 0).try_cast("int")
 
 
 def headers(pgn: Column) -> list[Column]:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from boardstats.functions.tags import headers
 from boardstats.operators import games as G
 from boardstats.operators.ratings import ratings
-from boardstats.operators.replay import positions_of, replay
-from boardstats.session import stored
+from boardstats.operators.replay import NUMBERS, positions_of, replay, spelled
+from boardstats.session import stored, task_partitions
 from boardstats.sources import archives as A
 
 
@@ -56,18 +56,25 @@ def find_novelties(spark: SparkSession, root: str) -> DataFrame:
 
     A position belongs to the earliest game that reached it, and all other
     games with it are followers. So one aggregate by position finds both, and a
-    second one picks each game's first such position.
+    second one picks each game's first such position. Games are numbered in
+    order of time, and positions stay packed, so that both aggregates compare
+    nothing but numbers and need no sorting.
     """
-    games = G.first_copy_per_uuid(A.rated_entries(spark, root), extra=("end_time",)).where("end_time is not null")
-    games = stored(games.select("uuid", "end_time", "pgn", *headers(F.col("pgn"))), "games")
-    reached = positions_of(replay(games, keep=("uuid", "end_time"), once=True))
+    games = G.first_copy_per_uuid(A.landed_rated_games(spark, root), extra=("end_time",)).where("end_time is not null")
+    games = stored(games.select("uuid", "end_time", "pgn", *headers(F.col("pgn"))[:2]), "games")
+    in_time = games.select("uuid", "end_time", "white", "black").orderBy("end_time", "uuid")
+    names = stored(in_time.withColumn("game", F.monotonically_increasing_id()).drop("end_time"), "order")
+    texts = games.select("uuid", "pgn").repartition(task_partitions(spark), "uuid")  # even tasks for the replay
+    reached = positions_of(replay(texts.join(names.select("uuid", "game"), "uuid"), keep=("game",), once=True, packed=True))
     first = reached.groupBy("position").agg(
-        F.min(F.struct("end_time", "uuid", "ply")).alias("first"), (F.count("*") - 1).alias("followers")
+        F.min("game").alias("game"), F.min_by("ply", "game").alias("ply"), (F.count("*") - 1).alias("followers")
     )
-    own = first.groupBy("first.uuid").agg(F.min(F.struct("first.ply", "position", "followers")).alias("new")).select("uuid", "new.*")
+    position = [F.min_by(f"position.{n}", "ply").alias(n) for n in NUMBERS]
+    new = first.groupBy("game").agg(F.min("ply").alias("ply"), F.min_by("followers", "ply").alias("followers"), *position)
+    own = spelled(new.where("ply > 0").select("game", "ply", F.struct(*NUMBERS).alias("position"), "followers"))
     white_moved = F.split("position", " ")[1] == "b"
     player = F.when(white_moved, F.col("white")).otherwise(F.col("black")).alias("player")
-    return own.where("ply > 0").join(games, "uuid").select("uuid", "ply", player, "position", "followers")
+    return own.join(names, "game").select("uuid", "ply", player, "position", "followers")
 
 
 def rate_players(spark: SparkSession, root: str) -> DataFrame:
@@ -75,6 +82,6 @@ def rate_players(spark: SparkSession, root: str) -> DataFrame:
 
     Games that name "?" or one player on both sides are left out.
     """
-    games = G.first_copy_per_uuid(A.rated_games(spark, root).where("pgn <> ''")).select(*headers(F.col("pgn")))
+    games = G.first_copy_per_uuid(A.landed_rated_games(spark, root).where("pgn <> ''")).select(*headers(F.col("pgn")))
     named = games.where("white <> '?' and black <> '?' and white <> black")
     return ratings(named.select("white", "black", ((F.col("result") + 1) / 2).alias("points")))

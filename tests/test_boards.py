@@ -7,7 +7,7 @@ import pyarrow as pa
 from boardstats.functions.board import SQUARES, Board, IllegalMove
 from boardstats.functions.boards import move_code, move_codes
 from boardstats.functions.movetext import mainline_moves, replay_pgn
-from boardstats.operators.replay import _replay_batches, replay
+from boardstats.operators.replay import _replay_batches, replay, spelled
 
 SPELLINGS = [
     "O-O", "O-O-O", *SQUARES, *(f"{p}{x}{s}" for p in "NBRQK" for x in ("", "x") for s in SQUARES),
@@ -80,3 +80,11 @@ def test_positions_come_without_clocks_unless_asked_for(spark):
     whole, keys = replay(games, ["id"], with_next=True, clocks=True), replay(games, ["id"], with_next=True)
     assert keys.columns == ["id", "ply", "plies", "position", "next_position", "first_time", "reason"]
     assert [r.position for r in keys.collect()] == [" ".join(r.fen.split(" ")[:4]) for r in whole.collect()]
+
+
+def test_packed_positions_stand_for_the_same_keys(spark):
+    chess960 = '[Variant "Chess960"]\n[FEN "1r2k1rr/8/8/8/8/8/P7/1R2K1RR w KQkq - 0 1"]\n\n1. a4 Ke7 *'
+    games = spark.createDataFrame(enumerate([*made_up_games(8), chess960, "1. e4 d5 2. e5 f5 *", None]), "id int, pgn string")
+    for how in ({"once": True}, {"with_next": True}):
+        texts, packed = (replay(games, ["id"], packed=p, **how).where("ply < plies") for p in (False, True))
+        assert sorted(spelled(packed).collect()) == sorted(texts.collect())

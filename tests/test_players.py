@@ -187,3 +187,9 @@ def test_retraction(spark, sf0001):
             cell = totals[year, month, position_key(fen)]
             cell[0], cell[1] = cell[0] + 1, cell[1] + found[0].result
     assert rows(together) == {k: (n, pytest.approx(s / n)) for k, (n, s) in totals.items()}
+
+
+def test_novelties_are_found_without_sorting_positions(spark, sf0001, capsys):
+    players.find_novelties(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate(keys=[position" in plan and "SortAggregate" not in plan
