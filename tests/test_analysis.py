@@ -134,3 +134,8 @@ def test_games_of_one_position_are_spread(spark, sf0001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "hashpartitioning(position#" in plan and not re.search(r"hashpartitioning\(position#\d+, \d+\)", plan.split("LeftSemi", 1)[1].split("Scan parquet")[0])
+
+
+def test_games_are_shuffled_once_before_their_moves_are_counted(spark, sf0001, capsys):
+    jobs.opening_book(spark, sf0001).explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 1
