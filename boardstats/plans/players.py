@@ -30,7 +30,7 @@ def scout_players(spark: SparkSession, root: str, threshold: int = 10) -> DataFr
     no more games than that can't give a row, so it is set aside before the
     replay, and games without any other side are not replayed.
     """
-    rated = A.rated_games(spark, root).where("pgn <> ''")
+    rated = A.landed_rated_games(spark, root).where("pgn <> ''")
     games = G.first_copy_per_uuid(rated).select("pgn", *headers(F.col("pgn"))).where("white_elo is not null and black_elo is not null")
     games = stored(games.withColumn("game", F.monotonically_increasing_id()), "games")
     points = (F.col("result") + 1) / 2
@@ -40,15 +40,17 @@ def scout_players(spark: SparkSession, root: str, threshold: int = 10) -> DataFr
         F.struct(F.lit("black").alias("side"), F.col("black").alias("player"), (1 - points).alias("points"),
                  expected_score(F.col("black_elo"), F.col("white_elo")).alias("expected")),
     )).alias("s")).select("game", "s.*").where("player <> '?'")
-    often = sides.groupBy("player", "side").agg(F.count("*").alias("n")).where(F.col("n") > threshold).select("player", "side")
-    sides = sides.join(often, ["player", "side"], "left_semi").groupBy("game").agg(
-        F.collect_list(F.struct("player", "side", "points", "expected")).alias("sides")  # two at most
+    often = sides.groupBy("player", "side").agg(F.count("*").alias("n")).where(F.col("n") > threshold)
+    often = stored(often.select("player", "side", F.monotonically_increasing_id().alias("seat")), "often")
+    sides = sides.join(often, ["player", "side"]).groupBy("game").agg(
+        F.collect_list(F.struct("seat", "points", "expected")).alias("sides")  # two at most
     )
-    reached = positions_of(replay(games.select("game", "pgn").join(sides, "game"), keep=("sides",), once=True))
-    per_side = reached.select("position", F.inline("sides"))
-    return per_side.groupBy("player", "side", "position").agg(
+    texts = games.select("game", "pgn").repartition(task_partitions(spark), "game")  # even tasks for the replay
+    reached = positions_of(replay(texts.join(sides, "game"), keep=("sides",), once=True, packed=True))
+    found = reached.select("position", F.inline("sides")).groupBy("seat", "position").agg(
         F.count("*").alias("games"), F.sum("points").alias("points"), F.sum("expected").alias("expected")
     ).where(F.col("games") > threshold)
+    return spelled(found).join(often, "seat").select("player", "side", "position", "games", "points", "expected")
 
 
 def find_novelties(spark: SparkSession, root: str) -> DataFrame:

@@ -193,3 +193,9 @@ def test_novelties_are_found_without_sorting_positions(spark, sf0001, capsys):
     players.find_novelties(spark, sf0001).explain()
     plan = capsys.readouterr().out
     assert "HashAggregate(keys=[position" in plan and "SortAggregate" not in plan
+
+
+def test_no_names_are_shuffled_with_scouted_positions(spark, sf0001, capsys):
+    players.scout_players(spark, sf0001).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line and "position" in line]
+    assert shuffles and not any("player" in line for line in shuffles)
